@@ -42,3 +42,25 @@ def clamp_below(c: str | Column, floor: object) -> Column:
     """Raise values below ``floor`` to ``floor``; NULL stays NULL (``greatest`` would not)."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(c < F.lit(floor), F.lit(floor)).otherwise(c)
+
+
+def change_images(before: DataFrame, after: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Diff two snapshots into a change feed: ``op`` (I, U, D), the key and the old and new
+    images as structs. Values are compared NULL-safely; identical rows give no change."""
+    image = [*keys, *columns]
+    b = before.select(*keys, F.struct(*image).alias("antes"))
+    a = after.select(*keys, F.struct(*image).alias("despues"))
+    joined = b.join(a, keys, "full")
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col("antes")[c].eqNullSafe(F.col("despues")[c])
+    op = (F.when(F.col("antes").isNull(), F.lit("I")).when(F.col("despues").isNull(), F.lit("D"))
+          .otherwise(F.lit("U")))
+    return (joined.where(F.col("antes").isNull() | F.col("despues").isNull() | ~same)
+            .select(op.alias("op"), *keys, "antes", "despues"))
+
+
+def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
+    """Rewrite the given columns of the rows matching ``cond`` (a NULL condition matches none)."""
+    hit = F.coalesce(cond, F.lit(False))
+    return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
