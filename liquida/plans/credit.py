@@ -16,12 +16,14 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liquida.functions.expressions import money
 from liquida.operators.changes import change_images, clamp_below, update_where
 from liquida.operators.dedup import latest_per_key
+from liquida.operators.intervals import interval_min
+from liquida.session import cut_lineage
 from liquida.sources.sinks import append_new, replace_table
 from liquida.sources.tables import Tables
 
@@ -217,3 +219,56 @@ def credit_cap_batch(spark: SparkSession, data_dir: str, day: dt.date | None = N
     return (after.join(touched, "id_cliente", "left_semi")
             .select("id_cliente", money(F.when(over, cap).otherwise(F.col("limite_credito")))
                     .alias("limite_credito"), over.alias("recortado")))
+
+
+def _daily_last(changes: DataFrame, base: dt.date) -> DataFrame:
+    """Per (customer, day): the day's last change, which alone decides the end-of-day state."""
+    daily = changes.select("id_cliente", F.datediff(F.to_date("cambiado"), F.lit(base)).alias("dia"),
+                           "seq", "op", F.col("despues.nombre").alias("nombre"),
+                           F.col("despues.limite_credito").alias("limite"))
+    return latest_per_key(daily, ["id_cliente", "dia"], ["seq"])
+
+
+def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed day by day: after each day's changes, customers inserted or updated that
+    day and still present with a limit above five times the smallest positive limit get that
+    cap; capped values carry into later days. Returns the final state.
+
+    A customer's value only changes on days it is touched, so the state is a set of segments
+    ``[day set, next own change)`` whose value is the raw limit, capped with the smallest
+    positive limit ``m`` of its start day. ``m`` per day is the minimum over the segments
+    active that day (the cap never lowers the day's own minimum), so the series is the unique
+    fixpoint of "minimum over segments capped with the series". Starting from the uncapped
+    minimum, each round is one distributed aggregation and fixes at least the earliest wrong
+    day; the series is bounded by the day span and lives on the driver."""
+    changes = _changes(spark, data_dir)
+    first_day = changes.agg(F.to_date(F.min("cambiado"))).first()[0]
+    if first_day is None:
+        return spark.createDataFrame([], "id_cliente bigint, nombre string, limite_credito decimal(18,2)")
+    daily = _daily_last(changes, first_day)
+    days = daily.agg(F.max("dia")).first()[0] + 1
+    following = Window.partitionBy("id_cliente").orderBy("dia")
+    segments = (daily.withColumn("fin", F.coalesce(F.lead("dia").over(following), F.lit(days)))
+                .where(F.col("op") != "D"))
+    segments = cut_lineage(segments)
+
+    def capped(series: list) -> F.Column:
+        literal = F.array(*[F.lit(v).cast("decimal(18,2)") for v in series])
+        cap = F.element_at(literal, F.col("dia") + 1) * F.lit(CAP_FACTOR)
+        return F.when(cap.isNotNull() & (F.col("limite") > cap), cap).otherwise(F.col("limite"))
+
+    series: list = [None] * days
+    for _ in range(days + 1):
+        positive = segments.where(F.col("limite") > 0)
+        intervals = (positive.select(F.col("dia").alias("a"), (F.col("dia") + 1).alias("b"),
+                                     F.col("limite").alias("v"))
+                     .unionByName(positive.select((F.col("dia") + 1).alias("a"), F.col("fin").alias("b"),
+                                                  capped(series).alias("v"))))
+        updated = interval_min(intervals, "a", "b", "v", days)
+        if updated == series:
+            break
+        series = updated
+    last = latest_per_key(segments.select("id_cliente", "dia", "fin", "nombre", "limite"),
+                          ["id_cliente"], ["dia"])
+    final = last.where(F.col("fin") == F.lit(days))
+    return final.select("id_cliente", "nombre", money(capped(series)).alias("limite_credito"))
