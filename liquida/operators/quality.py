@@ -54,21 +54,38 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: list[tuple[str, s
     return present.join(keys, [c for c, _ in on], "left_anti")
 
 
+def mark_winners(rows: DataFrame, winners: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether the row equals its key's winner in every column (NULL-safe).
+    ``winners`` holds at most one row per key."""
+    w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns])
+    on = [rows[k].eqNullSafe(w[f"_w_{k}"]) for k in keys]
+    joined = rows.join(w, on, "left")
+    same = F.lit(True)
+    for c in winners.columns:
+        same = same & joined[c].eqNullSafe(joined[f"_w_{c}"])
+    present = joined[f"_w_{keys[0]}"].isNotNull() if winners.columns else F.lit(False)
+    for k in keys[1:]:
+        present = present | joined[f"_w_{k}"].isNotNull()
+    return joined.withColumn(flag, F.coalesce(same & present, F.lit(False))).drop(
+        *[f"_w_{c}" for c in winners.columns])
+
+
 def insert_or_reject(rows: DataFrame, keys: list[str], order: list[str],
                      target: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Insert ``rows`` into a table keyed by ``keys``: per key the first row in ``order`` is
     accepted unless ``target`` already holds the key; every other row, exact copies included,
-    is rejected. Returns ``(accepted, rejected)``; accepted + rejected equals the input."""
-    fresh = rows if target is None else rows.join(target.select(*keys).distinct(), keys, "left_anti")
-    already = None if target is None else rows.join(target.select(*keys).distinct(), keys, "left_semi")
+    is rejected. Returns ``(accepted, rejected)``; accepted + rejected equals the input.
+
+    Rows are reduced to distinct rows with copy counts before anything is compared, so a
+    key or row repeated many times costs one aggregate row, never a task of its own."""
+    cols = rows.columns
+    stored = None if target is None else target.select(*keys).distinct()
+    fresh = rows if stored is None else rows.join(stored, keys, "left_anti")
     winners = first_per_key(fresh, keys, order)
-    copies = row_copies(fresh, "_copies")
-    marked = copies.join(winners.withColumn("_won", F.lit(True)), fresh.columns, "left")
-    won = F.coalesce(F.col("_won"), F.lit(False))
-    accepted = marked.where(won).select(*fresh.columns)
-    rejected_rest = repeat_rows(
-        marked.withColumn("_times", F.col("_copies") - F.when(won, 1).otherwise(0)), "_times")
-    rejected = rejected_rest.select(*fresh.columns)
-    if already is not None:
-        rejected = rejected.unionByName(already)
+    marked = mark_winners(row_copies(fresh, "_copies"), winners, keys, "_won")
+    accepted = marked.where(F.col("_won")).select(*cols)
+    rest = marked.withColumn("_times", F.col("_copies") - F.when(F.col("_won"), 1).otherwise(0))
+    rejected = repeat_rows(rest, "_times").select(*cols)
+    if stored is not None:
+        rejected = rejected.unionByName(rows.join(stored, keys, "left_semi"))
     return accepted, rejected

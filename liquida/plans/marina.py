@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liquida.functions.expressions import concat_text, tenure_years
-from liquida.operators.dedup import first_per_key, latest_per_key
+from liquida.operators.dedup import latest_per_key
 from liquida.operators.errors import max_id, number_errors
 from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code
+from liquida.operators.quality import insert_or_reject
 from liquida.session import cut_lineage, run_dir
 from liquida.sources.tables import Tables
 
@@ -192,29 +193,29 @@ def duplicate_message(rut: Column, period: Column) -> Column:
                        F.lit(" ya ha sido emitido"), sep="")
 
 
+def grade_faults(graded: DataFrame) -> DataFrame:
+    """Summaries whose usage matches no grade band or several, as unnumbered error rows."""
+    return graded.where(F.col("_n") != 1).select(
+        F.lit("usage_grade").alias("rutina"), "rut_socio", "periodo_consulta",
+        match_code("_n").alias("codigo"),
+        concat_text(F.lit("Consumo "), F.col("total_consumo_agua_luz"),
+                    F.lit(" sin tramo de calificación único"), sep="").alias("mensaje"))
+
+
 def report_run(summary: DataFrame, bands: DataFrame, prior: ReportState) -> ReportRun:
     """Insert ``summary`` rows into ``prior``: new (member, period) keys are stored and graded,
     keys already stored (or repeated in the batch) become ``DUPLICATE_KEY`` errors."""
     key = ["rut_socio", "periodo_consulta"]
-    stored_keys = prior.summary.select(*key).distinct()
-    fresh = summary.join(stored_keys, key, "left_anti")
-    accepted = first_per_key(fresh, key, ["total_consumo_agua_luz"])
-    repeated = fresh.exceptAll(accepted)
-    rejected = summary.join(stored_keys, key, "left_semi").unionByName(repeated)
+    accepted, rejected = insert_or_reject(summary, key, ["total_consumo_agua_luz"], prior.summary)
     graded = band_lookup(accepted, "total_consumo_agua_luz", bands, ["etiqueta"], "_n")
     grades = graded.where(F.col("_n") == 1).select(
         "rut_socio", "periodo_consulta", F.col("total_consumo_agua_luz").alias("total_consumo"),
         F.col("etiqueta").alias("calificacion"))
-    grade_faults = graded.where(F.col("_n") != 1).select(
-        F.lit("usage_grade").alias("rutina"), "rut_socio", "periodo_consulta",
-        match_code("_n").alias("codigo"),
-        concat_text(F.lit("Consumo "), F.col("total_consumo_agua_luz"),
-                    F.lit(" sin tramo de calificación único"), sep="").alias("mensaje"))
     duplicates = rejected.select(
         F.lit("member_report").alias("rutina"), "rut_socio", "periodo_consulta",
         F.lit(DUPLICATE_KEY).alias("codigo"),
         duplicate_message(F.col("rut_socio"), F.col("periodo_consulta")).alias("mensaje"))
-    errors = number_errors(grade_faults.unionByName(duplicates),
+    errors = number_errors(grade_faults(graded).unionByName(duplicates),
                            ["rut_socio", "periodo_consulta", "rutina"], after=max_id(prior.errors))
     return ReportRun(accepted.select(SUMMARY_COLUMNS), grades, errors)
 
@@ -284,6 +285,13 @@ def member_report_errors(spark: SparkSession, data_dir: str, period: str = DEFAU
     return _first_run(spark, data_dir, period, as_of).errors
 
 
+def first_run_faults(t: Tables, period: str = DEFAULT_PERIOD, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Unnumbered errors of a first run of ``period`` (every member is new)."""
+    graded = band_lookup(member_summary(t, period, as_of), "total_consumo_agua_luz",
+                         t.band_set(USAGE_BANDS), ["etiqueta"], "_n")
+    return grade_faults(graded)
+
+
 def member_report_rerun(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Errors added by a second run of an already reported period (one duplicate per member)."""

@@ -108,8 +108,8 @@ def paid(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("_n_com") == 1).withColumn("total_haberes", money(total)).select(PAY_COLUMNS)
 
 
-def pay_errors(rows: DataFrame) -> DataFrame:
-    """One error per (employee, routine) fault, numbered by employee then routine."""
+def pay_faults(rows: DataFrame) -> DataFrame:
+    """One row per (employee, routine) fault: rutina, run_empleado, codigo, mensaje."""
     faults = F.array(
         F.struct(F.lit("education_rate").alias("rutina"), match_code("_n_edu").alias("codigo")),
         F.struct(F.lit("sales_commission").alias("rutina"), match_code("_n_com").alias("codigo")),
@@ -120,7 +120,12 @@ def pay_errors(rows: DataFrame) -> DataFrame:
     errors = errors.withColumn("mensaje", concat_text(F.lit("Empleado "), F.col("run_empleado"),
                                                       F.lit(": "), F.col("rutina"),
                                                       F.lit(" sin fila única"), sep=""))
-    return number_errors(errors, ["run_empleado", "rutina"])
+    return errors
+
+
+def pay_errors(rows: DataFrame) -> DataFrame:
+    """Payroll faults numbered by employee then routine."""
+    return number_errors(pay_faults(rows), ["run_empleado", "rutina"])
 
 
 def grades(pay_rows: DataFrame) -> DataFrame:

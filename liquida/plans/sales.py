@@ -91,8 +91,8 @@ def settle(t: Tables, period: str | None = DEFAULT_PERIOD) -> DataFrame:
             .withColumn("total", money(F.col("asignacion") + F.col("comision"))))
 
 
-def settlement_errors(settled: DataFrame) -> DataFrame:
-    """One error per (order, routine) fault, numbered by order id then routine."""
+def settlement_faults(settled: DataFrame) -> DataFrame:
+    """One row per (order, routine) fault: rutina, clave (order id), codigo, mensaje."""
     faults = F.array(
         F.struct(F.lit("order_allowance").alias("rutina"), match_code("_n_band").alias("codigo")),
         F.struct(F.lit("status_commission").alias("rutina"),
@@ -103,7 +103,12 @@ def settlement_errors(settled: DataFrame) -> DataFrame:
               .select("f.rutina", "clave", "f.codigo"))
     errors = errors.withColumn("mensaje", concat_text(F.lit("Orden "), F.col("clave"), F.lit(": "),
                                                       F.col("rutina"), F.lit(" sin fila única"), sep=""))
-    return number_errors(errors, ["clave", "rutina"])
+    return errors
+
+
+def settlement_errors(settled: DataFrame) -> DataFrame:
+    """Settlement faults numbered by order id then routine."""
+    return number_errors(settlement_faults(settled), ["clave", "rutina"])
 
 
 def seller_totals_from(settled: DataFrame, totals: DataFrame | None = None) -> DataFrame:
