@@ -272,3 +272,46 @@ def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["id_cliente"], ["dia"])
     final = last.where(F.col("fin") == F.lit(days))
     return final.select("id_cliente", "nombre", money(capped(series)).alias("limite_credito"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations, used by the tests as an oracle.
+
+CREDIT_STATE_SQL = """
+SELECT id_cliente, despues.nombre AS nombre, despues.limite_credito AS limite_credito,
+       seq AS ultimo_seq, cambiado AS ultimo_cambio
+FROM (SELECT *, row_number() OVER (PARTITION BY id_cliente ORDER BY seq DESC) AS rn
+      FROM (SELECT DISTINCT * FROM cambio_credito))
+WHERE rn = 1 AND op <> 'D'
+"""
+
+CREDIT_LIMIT_AUDIT_SQL = """
+SELECT DISTINCT seq, id_cliente, despues.nombre AS nombre, antes.limite_credito AS limite_anterior,
+       despues.limite_credito AS limite_nuevo, cambiado
+FROM cambio_credito WHERE op = 'U'
+"""
+
+CUSTOMER_INSERT_AUDIT_SQL = """
+SELECT DISTINCT seq, id_cliente, despues.nombre AS nombre, cambiado FROM cambio_credito WHERE op = 'I'
+"""
+
+CUSTOMER_DELETE_AUDIT_SQL = """
+SELECT DISTINCT seq, id_cliente, antes.nombre AS nombre, cambiado FROM cambio_credito WHERE op = 'D'
+"""
+
+CREDIT_FLOOR_SQL = """
+SELECT DISTINCT seq, id_cliente,
+       CASE WHEN despues.limite_credito < 1000 THEN 1000.00 ELSE despues.limite_credito END AS limite_credito
+FROM cambio_credito WHERE op = 'I'
+"""
+
+CREDIT_TOTAL_SQL = f"""
+SELECT CAST(coalesce(sum(limite_credito), 0) AS DECIMAL(18,2)) AS total_limites, count(*) AS clientes
+FROM ({CREDIT_STATE_SQL})
+"""
+
+CREDIT_AUDIT_STREAM_SQL = """
+SELECT DISTINCT op, seq, id_cliente, CASE WHEN op = 'D' THEN antes.nombre ELSE despues.nombre END AS nombre,
+       antes.limite_credito AS limite_anterior, despues.limite_credito AS limite_nuevo, cambiado
+FROM cambio_credito
+"""

@@ -123,3 +123,32 @@ def store_receipts(t: Tables, out_dir: str) -> None:
 def receipts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid receipts of known employees, one per receipt number."""
     return ingest_receipts(Tables(spark, data_dir))[0]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations, used by the tests as an oracle.
+
+READINGS_INGEST_SQL = """
+WITH ok AS (SELECT DISTINCT c.* FROM consumo c
+            WHERE consumo_agua IS NOT NULL AND consumo_luz IS NOT NULL
+              AND coalesce(regexp_full_match(periodo, '(0[1-9]|1[0-2])-[0-9]{4}'), false)
+              AND numero_amarre IN (SELECT numero_amarre FROM amarre)
+              AND rut_socio IN (SELECT rut_socio FROM socio))
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY numero_amarre, rut_socio, periodo
+                               ORDER BY registrado DESC, consumo_agua DESC, consumo_luz DESC) AS rn FROM ok)
+WHERE rn = 1
+"""
+
+FIRST_READING_PER_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY numero_amarre, rut_socio, periodo
+                               ORDER BY registrado, consumo_agua, consumo_luz NULLS FIRST) AS rn
+  FROM (SELECT DISTINCT * FROM consumo))
+WHERE rn = 1
+"""
+
+RECEIPTS_INGEST_SQL = """
+SELECT DISTINCT b.* FROM boleta b
+WHERE b.monto_total_boleta IS NOT NULL AND b.run_empleado IN (SELECT run_empleado FROM empleado)
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from liquida.functions.expressions import concat_text, tenure_years
 from liquida.operators.dedup import latest_per_key
-from liquida.operators.errors import max_id, number_errors
+from liquida.operators.errors import number_errors
 from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code
 from liquida.operators.quality import insert_or_reject
 from liquida.session import cut_lineage, run_dir
@@ -181,11 +181,15 @@ class ReportState:
 
 @dataclass
 class ReportRun:
-    """What one run adds to the stored tables."""
+    """What one run adds to the stored tables; ``faults`` are its error rows before numbering."""
 
     summary: DataFrame
     grades: DataFrame
-    errors: DataFrame
+    faults: DataFrame
+
+    def errors(self, after: int | Column = 0) -> DataFrame:
+        """The faults numbered after id ``after``, in ascending member order."""
+        return number_errors(self.faults, ["rut_socio", "periodo_consulta", "rutina"], after=after)
 
 
 def duplicate_message(rut: Column, period: Column) -> Column:
@@ -202,11 +206,13 @@ def grade_faults(graded: DataFrame) -> DataFrame:
                     F.lit(" sin tramo de calificación único"), sep="").alias("mensaje"))
 
 
-def report_run(summary: DataFrame, bands: DataFrame, prior: ReportState) -> ReportRun:
-    """Insert ``summary`` rows into ``prior``: new (member, period) keys are stored and graded,
-    keys already stored (or repeated in the batch) become ``DUPLICATE_KEY`` errors."""
+def report_run(summary: DataFrame, bands: DataFrame, prior: ReportState | None) -> ReportRun:
+    """Insert ``summary`` rows into ``prior`` (``None``: nothing stored yet): new (member,
+    period) keys are stored and graded, keys already stored (or repeated in the batch) become
+    ``DUPLICATE_KEY`` errors."""
     key = ["rut_socio", "periodo_consulta"]
-    accepted, rejected = insert_or_reject(summary, key, ["total_consumo_agua_luz"], prior.summary)
+    stored = None if prior is None else prior.summary
+    accepted, rejected = insert_or_reject(summary, key, ["total_consumo_agua_luz"], stored)
     graded = band_lookup(accepted, "total_consumo_agua_luz", bands, ["etiqueta"], "_n")
     grades = graded.where(F.col("_n") == 1).select(
         "rut_socio", "periodo_consulta", F.col("total_consumo_agua_luz").alias("total_consumo"),
@@ -215,14 +221,7 @@ def report_run(summary: DataFrame, bands: DataFrame, prior: ReportState) -> Repo
         F.lit("member_report").alias("rutina"), "rut_socio", "periodo_consulta",
         F.lit(DUPLICATE_KEY).alias("codigo"),
         duplicate_message(F.col("rut_socio"), F.col("periodo_consulta")).alias("mensaje"))
-    errors = number_errors(grade_faults(graded).unionByName(duplicates),
-                           ["rut_socio", "periodo_consulta", "rutina"], after=max_id(prior.errors))
-    return ReportRun(accepted.select(SUMMARY_COLUMNS), grades, errors)
-
-
-def apply_run(prior: ReportState, run: ReportRun) -> ReportState:
-    return ReportState(prior.summary.unionByName(run.summary), prior.grades.unionByName(run.grades),
-                       prior.errors.unionByName(run.errors))
+    return ReportRun(accepted.select(SUMMARY_COLUMNS), grades, grade_faults(graded).unionByName(duplicates))
 
 
 class ReportStore:
@@ -244,20 +243,23 @@ class ReportStore:
                 tables[name] = getattr(empty, name)
         return ReportState(**tables)
 
-    def append(self, run: ReportRun) -> None:
-        # errors last: their ids depend on the stored error log
-        for name in self.NAMES:
-            getattr(run, name).write.mode("append").parquet(f"{self.root}/{name}")
+    def append(self, summary: DataFrame, grades: DataFrame, errors: DataFrame) -> None:
+        for name, df in (("summary", summary), ("grades", grades), ("errors", errors)):
+            df.write.mode("append").parquet(f"{self.root}/{name}")
 
 
 def run_member_report(t: Tables, store: ReportStore, period: str = DEFAULT_PERIOD,
-                      as_of: dt.date = DEFAULT_AS_OF, consumo: DataFrame | None = None) -> ReportRun:
-    """Run the report for ``period`` against ``store`` and append what it adds."""
+                      as_of: dt.date = DEFAULT_AS_OF, consumo: DataFrame | None = None) -> ReportState:
+    """Run the report for ``period`` against ``store`` and append what it adds.
+
+    Everything the run adds is computed against the stored state as it was before the run
+    (materialised in the checkpoint folder) before anything is appended."""
     prior = store.load()
     run = report_run(member_summary(t, period, as_of, consumo), t.band_set(USAGE_BANDS), prior)
-    run = ReportRun(cut_lineage(run.summary), cut_lineage(run.grades), run.errors)
-    store.append(run)
-    return run
+    last_id = prior.errors.agg(F.coalesce(F.max("id_error"), F.lit(0))).first()[0]
+    added = ReportState(cut_lineage(run.summary), cut_lineage(run.grades), run.errors(after=last_id))
+    store.append(added.summary, added.grades, added.errors)
+    return added
 
 
 # ---------------------------------------------------------------- queries over a table folder
@@ -270,7 +272,7 @@ def member_report(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERI
 
 def _first_run(spark, data_dir, period, as_of) -> ReportRun:
     t = Tables(spark, data_dir)
-    return report_run(member_summary(t, period, as_of), t.band_set(USAGE_BANDS), ReportState.empty(spark))
+    return report_run(member_summary(t, period, as_of), t.band_set(USAGE_BANDS), None)
 
 
 def member_usage_grades(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
@@ -282,7 +284,7 @@ def member_usage_grades(spark: SparkSession, data_dir: str, period: str = DEFAUL
 def member_report_errors(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Errors of a first run: members whose usage matches no grade band or several."""
-    return _first_run(spark, data_dir, period, as_of).errors
+    return _first_run(spark, data_dir, period, as_of).errors()
 
 
 def first_run_faults(t: Tables, period: str = DEFAULT_PERIOD, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -340,3 +342,65 @@ def member_period_usage_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_boat_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boat-count class per member, with the band lookup outcome."""
     return boat_class(Tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations at the default parameters, used by the tests as an oracle.
+
+COUNTED_READINGS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY numero_amarre, rut_socio, periodo
+                               ORDER BY registrado DESC, consumo_agua DESC, consumo_luz DESC NULLS LAST) AS rn
+  FROM consumo) WHERE rn = 1
+"""
+
+MEMBER_REPORT_SQL = f"""
+WITH r AS (SELECT * FROM ({COUNTED_READINGS_SQL}) WHERE periodo = '02-2024'),
+u AS (SELECT rut_socio, coalesce(sum(consumo_agua + consumo_luz), 0) AS uso FROM r GROUP BY rut_socio),
+m AS (SELECT count(consumo_agua + consumo_luz) AS n, coalesce(sum(consumo_agua + consumo_luz), 0) AS s FROM r),
+b AS (SELECT rut_socio, count(*) AS c FROM embarcacion GROUP BY rut_socio),
+a AS (SELECT rut_socio, count(*) AS c FROM amarre GROUP BY rut_socio)
+SELECT s.rut_socio, '02-2024' AS periodo_consulta,
+       CAST(trunc(((2024 - year(s.fecha_ingreso)) * 12 + (7 - month(s.fecha_ingreso))
+                   + (1 - day(s.fecha_ingreso)) / 31.0) / 12) AS BIGINT) AS antiguedad,
+       coalesce(b.c, 0) AS total_embarcaciones, coalesce(a.c, 0) AS total_amarres,
+       CAST(coalesce(u.uso, 0) AS BIGINT) AS total_consumo_agua_luz,
+       CASE WHEN coalesce(u.uso, 0) * m.n > m.s THEN 'Mayor al promedio'
+            WHEN coalesce(u.uso, 0) * m.n < m.s THEN 'Menor al promedio'
+            ELSE 'Igual al promedio' END AS relacion_consumo_promedio
+FROM socio s LEFT JOIN b USING (rut_socio) LEFT JOIN a USING (rut_socio) LEFT JOIN u USING (rut_socio), m
+"""
+
+MEMBER_USAGE_GRADES_SQL = f"""
+WITH rep AS ({MEMBER_REPORT_SQL}),
+g AS (SELECT rep.rut_socio, rep.total_consumo_agua_luz AS uso, count(t.id_tramo) AS n, min(t.etiqueta) AS etiqueta
+      FROM rep LEFT JOIN tramo t ON t.tabla = 'consumo_socio'
+           AND rep.total_consumo_agua_luz BETWEEN t.minimo AND t.maximo
+      GROUP BY rep.rut_socio, rep.total_consumo_agua_luz)
+SELECT rut_socio, '02-2024' AS periodo_consulta, uso AS total_consumo, etiqueta AS calificacion FROM g WHERE n = 1
+"""
+
+PERIOD_USAGE_AVERAGE_SQL = f"""
+SELECT periodo, count(consumo_agua + consumo_luz) AS lecturas,
+       CAST(coalesce(sum(consumo_agua + consumo_luz), 0) AS BIGINT) AS suma,
+       CASE WHEN count(consumo_agua + consumo_luz) > 0
+            THEN sum(consumo_agua + consumo_luz) / count(consumo_agua + consumo_luz) ELSE 0.0 END AS promedio
+FROM ({COUNTED_READINGS_SQL}) GROUP BY periodo
+"""
+
+MEMBER_PERIOD_USAGE_SQL = f"""
+SELECT rut_socio, periodo, CAST(coalesce(sum(consumo_agua + consumo_luz), 0) AS BIGINT) AS consumo_total,
+       count(*) AS lecturas
+FROM ({COUNTED_READINGS_SQL}) GROUP BY rut_socio, periodo
+"""
+
+MEMBER_BOAT_CLASS_SQL = """
+WITH b AS (SELECT s.rut_socio, count(e.matricula_embarcacion) AS embarcaciones
+           FROM socio s LEFT JOIN embarcacion e ON e.rut_socio = s.rut_socio GROUP BY s.rut_socio),
+g AS (SELECT b.rut_socio, b.embarcaciones, count(t.id_tramo) AS n, min(t.etiqueta) AS etiqueta
+      FROM b LEFT JOIN tramo t ON t.tabla = 'embarcaciones_socio' AND b.embarcaciones BETWEEN t.minimo AND t.maximo
+      GROUP BY b.rut_socio, b.embarcaciones)
+SELECT rut_socio, embarcaciones, CASE WHEN n = 1 THEN etiqueta END AS clase,
+       CASE WHEN n = 0 THEN 'NO_DATA_FOUND' WHEN n > 1 THEN 'TOO_MANY_ROWS' END AS codigo
+FROM g
+"""

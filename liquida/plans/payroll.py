@@ -284,3 +284,74 @@ def store_headcount_purge(t: Tables, out_dir: str) -> None:
 def employee_headcount_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count after removing employees without a positive base salary."""
     return purge_headcount(Tables(spark, data_dir).empleado)[1]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations at the default parameters, used by the tests as an oracle.
+
+_YEARS_OF_SERVICE = ("CAST(trunc(((2024 - year(fecha_contrato)) * 12 + (7 - month(fecha_contrato))"
+                     " + (1 - day(fecha_contrato)) / 31.0) / 12) AS BIGINT)")
+
+PAYROLL_SQL = f"""
+WITH rec AS (SELECT DISTINCT nro_boleta, run_empleado, monto_total_boleta FROM boleta
+             WHERE fecha >= DATE '2024-06-01' AND fecha < DATE '2024-07-01'),
+sales AS (SELECT run_empleado, coalesce(sum(monto_total_boleta), 0) AS ventas FROM rec GROUP BY run_empleado),
+e AS (SELECT e.*, s.ventas, {_YEARS_OF_SERVICE} AS y FROM empleado e JOIN sales s USING (run_empleado)),
+sen AS (SELECT e.run_empleado, count(t.id_tramo) AS n, min(t.valor) AS v FROM e
+        LEFT JOIN tramo t ON t.tabla = 'antiguedad' AND e.y BETWEEN t.minimo AND t.maximo GROUP BY e.run_empleado),
+edu AS (SELECT e.run_empleado, count(c.codigo) AS n, min(c.tasa) AS v FROM e
+        LEFT JOIN catalogo c ON c.tabla = 'escolaridad' AND c.codigo = e.cod_escolaridad GROUP BY e.run_empleado),
+com AS (SELECT e.run_empleado, count(t.id_tramo) AS n, min(t.valor) AS v FROM e
+        LEFT JOIN tramo t ON t.tabla = 'comision_venta' AND e.ventas BETWEEN t.minimo AND t.maximo
+        GROUP BY e.run_empleado),
+p AS (SELECT e.run_empleado,
+             concat_ws(' ', coalesce(e.nombre, ''), coalesce(e.paterno, ''), coalesce(e.materno, '')) AS nombre,
+             e.sueldo_base,
+             CAST(round(e.ventas * CASE WHEN sen.n = 1 THEN sen.v * 0.01 ELSE 0 END) AS DECIMAL(18,2)) AS aa,
+             CAST(round(e.sueldo_base * CASE WHEN edu.n = 1 THEN edu.v * 0.01 ELSE 0 END) AS DECIMAL(18,2)) AS ae,
+             CAST(round(e.ventas * com.v * 0.01) AS DECIMAL(18,2)) AS cm
+      FROM e JOIN sen USING (run_empleado) JOIN edu USING (run_empleado) JOIN com USING (run_empleado)
+      WHERE com.n = 1)
+SELECT 6 AS mes, 2024 AS anno, run_empleado, nombre, sueldo_base, 75000 AS colacion, 60000 AS movilizacion,
+       aa AS asig_antiguedad, ae AS asig_escolaridad, cm AS comision,
+       sueldo_base + 75000 + 60000 + aa + ae + cm AS total_haberes
+FROM p
+"""
+
+EMPLOYEE_MONTHLY_SALES_SQL = """
+SELECT run_empleado, year(fecha) AS anno, month(fecha) AS mes,
+       CAST(coalesce(sum(monto_total_boleta), 0) AS DECIMAL(18,2)) AS ventas, count(*) AS boletas
+FROM (SELECT DISTINCT nro_boleta, run_empleado, fecha, monto_total_boleta FROM boleta) GROUP BY ALL
+"""
+
+EMPLOYEE_SENIORITY_RATE_SQL = f"""
+WITH e AS (SELECT run_empleado, {_YEARS_OF_SERVICE} AS y FROM empleado),
+g AS (SELECT e.run_empleado, e.y, count(t.id_tramo) AS n, min(t.valor) AS v FROM e
+      LEFT JOIN tramo t ON t.tabla = 'antiguedad' AND e.y BETWEEN t.minimo AND t.maximo GROUP BY e.run_empleado, e.y)
+SELECT run_empleado, y AS anios, CAST(CASE WHEN n = 1 THEN v * 0.01 ELSE 0 END AS DECIMAL(9,6)) AS tasa,
+       CASE WHEN n = 0 THEN 'NO_DATA_FOUND' WHEN n > 1 THEN 'TOO_MANY_ROWS' END AS codigo
+FROM g
+"""
+
+EMPLOYEE_EDUCATION_RATE_SQL = """
+SELECT e.run_empleado,
+       CAST(CASE WHEN count(c.codigo) = 1 THEN min(c.tasa) * 0.01 ELSE 0 END AS DECIMAL(9,6)) AS tasa,
+       CASE WHEN count(c.codigo) = 0 THEN 'NO_DATA_FOUND' WHEN count(c.codigo) > 1 THEN 'TOO_MANY_ROWS' END AS codigo
+FROM empleado e LEFT JOIN catalogo c ON c.tabla = 'escolaridad' AND c.codigo = e.cod_escolaridad
+GROUP BY e.run_empleado
+"""
+
+EMPLOYEE_CODES_SQL = """
+SELECT run_empleado, 100 + 10 * (row_number() OVER (ORDER BY run_empleado) - 1) AS codigo_empleado FROM empleado
+"""
+
+RECEIPT_SEQUENCE_SQL = """
+SELECT nro_boleta, fecha, row_number() OVER (ORDER BY fecha, nro_boleta) AS correlativo
+FROM (SELECT DISTINCT nro_boleta, fecha FROM boleta)
+"""
+
+EMPLOYEE_HEADCOUNT_PURGE_SQL = """
+SELECT count(*) FILTER (WHERE sueldo_base > 0) AS empleados,
+       count(*) FILTER (WHERE sueldo_base IS NULL OR sueldo_base <= 0) AS eliminados
+FROM empleado
+"""

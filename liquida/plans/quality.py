@@ -110,3 +110,51 @@ def constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations, used by the tests as an oracle.
+
+READING_KEY_CHECK_SQL = """
+SELECT numero_amarre, rut_socio, periodo, count(*) AS filas,
+       CASE WHEN numero_amarre IS NULL OR rut_socio IS NULL OR periodo IS NULL THEN 'NULL_KEY' ELSE 'DUPLICATE' END
+         AS motivo
+FROM consumo GROUP BY numero_amarre, rut_socio, periodo
+HAVING count(*) > 1 OR numero_amarre IS NULL OR rut_socio IS NULL OR periodo IS NULL
+"""
+
+READING_NOT_NULL_CHECK_SQL = """
+SELECT numero_amarre, rut_socio, periodo, registrado, columna FROM (
+  SELECT *, 'numero_amarre' AS columna FROM consumo WHERE numero_amarre IS NULL UNION ALL
+  SELECT *, 'rut_socio' FROM consumo WHERE rut_socio IS NULL UNION ALL
+  SELECT *, 'periodo' FROM consumo WHERE periodo IS NULL UNION ALL
+  SELECT *, 'consumo_agua' FROM consumo WHERE consumo_agua IS NULL UNION ALL
+  SELECT *, 'consumo_luz' FROM consumo WHERE consumo_luz IS NULL)
+"""
+
+MEMBER_TEXT_LENGTH_CHECK_SQL = """
+SELECT rut_socio, columna, CAST(bytes AS BIGINT) AS bytes, CAST(limite AS BIGINT) AS limite FROM (
+  SELECT rut_socio, 'rut_socio' AS columna, strlen(rut_socio) AS bytes, 12 AS limite FROM socio UNION ALL
+  SELECT rut_socio, 'nombre_socio', strlen(nombre_socio), 50 FROM socio UNION ALL
+  SELECT rut_socio, 'apellido_socio', strlen(apellido_socio), 50 FROM socio UNION ALL
+  SELECT rut_socio, 'direccion_socio', strlen(direccion_socio), 50 FROM socio UNION ALL
+  SELECT rut_socio, 'telefono_socio', strlen(telefono_socio), 10 FROM socio)
+WHERE bytes > limite
+"""
+
+ORDER_KEY_CHECK_SQL = """
+SELECT id_orden, count(*) AS filas,
+       count(DISTINCT (numvendedor, fec_orden, subtotal, registrado)) = 1 AS copias_exactas
+FROM orden GROUP BY id_orden HAVING count(*) > 1
+"""
+
+BOAT_OWNER_CHECK_SQL = """
+SELECT matricula_embarcacion, rut_socio FROM embarcacion e
+WHERE rut_socio IS NOT NULL AND NOT EXISTS (SELECT 1 FROM socio s WHERE s.rut_socio = e.rut_socio)
+"""
+
+RECEIPT_EMPLOYEE_CHECK_SQL = """
+SELECT run_empleado, count(*) AS filas FROM boleta b
+WHERE run_empleado IS NOT NULL AND NOT EXISTS (SELECT 1 FROM empleado e WHERE e.run_empleado = b.run_empleado)
+GROUP BY run_empleado
+"""

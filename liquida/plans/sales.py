@@ -212,3 +212,72 @@ def store_orders(t: Tables, out_dir: str) -> None:
 def orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of known sellers, one row per order id, values unchanged."""
     return ingest_orders(Tables(spark, data_dir))[0]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations at the default parameters, used by the tests as an oracle.
+
+SELLER_SETTLEMENT_SQL = """
+WITH o AS (SELECT DISTINCT id_orden, numvendedor, fec_orden, subtotal FROM orden
+           WHERE fec_orden >= DATE '2024-06-01' AND fec_orden < DATE '2024-07-01'),
+st AS (SELECT codigo, count(*) AS n, min(nombre) AS nombre, min(tasa) AS tasa
+       FROM catalogo WHERE tabla = 'estado_vendedor' GROUP BY codigo),
+ti AS (SELECT codigo, count(*) AS n, min(direccion) AS direccion FROM catalogo WHERE tabla = 'tienda' GROUP BY codigo),
+base AS (SELECT o.*, v.runvendedor, v.nombrevendedor, st.n AS n_st, st.nombre AS estado, st.tasa,
+                ti.n AS n_ti, ti.direccion
+         FROM o JOIN vendedor v USING (numvendedor) JOIN st ON st.codigo = v.id_status
+         LEFT JOIN ti ON ti.codigo = v.id_tienda),
+band AS (SELECT b.id_orden, count(t.id_tramo) AS n, min(t.valor) AS valor FROM base b
+         LEFT JOIN tramo t ON t.tabla = 'asignacion_orden' AND coalesce(b.subtotal, 0) BETWEEN t.minimo AND t.maximo
+         GROUP BY b.id_orden),
+calc AS (SELECT base.*,
+           CAST(CASE WHEN band.n = 1 THEN round(coalesce(subtotal, 0) * band.valor) ELSE 0 END AS DECIMAL(18,2)) AS asignacion,
+           CAST(round(subtotal * CASE WHEN n_st = 1 THEN tasa ELSE 0.03 END) AS DECIMAL(18,2)) AS comision
+         FROM base JOIN band USING (id_orden))
+SELECT 6 AS mes, 2024 AS anno, id_orden, fec_orden, runvendedor, nombrevendedor, estado,
+       CASE WHEN n_ti = 1 THEN direccion ELSE 'NO HAY TIENDA REGISTRADA' END AS tienda,
+       asignacion, comision, asignacion + comision AS total
+FROM calc
+"""
+
+SELLER_TOTALS_SQL = f"""
+SELECT runvendedor, CASE WHEN count(*) = count(total) THEN sum(total) END AS total_asignaciones
+FROM ({SELLER_SETTLEMENT_SQL}) GROUP BY runvendedor
+"""
+
+ORDER_ALLOWANCE_SQL = """
+WITH o AS (SELECT DISTINCT id_orden, subtotal FROM orden),
+band AS (SELECT o.id_orden, o.subtotal, count(t.id_tramo) AS n, min(t.valor) AS valor FROM o
+         LEFT JOIN tramo t ON t.tabla = 'asignacion_orden' AND coalesce(o.subtotal, 0) BETWEEN t.minimo AND t.maximo
+         GROUP BY o.id_orden, o.subtotal)
+SELECT id_orden, subtotal, CAST(CASE WHEN n = 1 THEN valor ELSE 0 END AS DECIMAL(9,6)) AS tasa,
+       CAST(round(coalesce(subtotal, 0) * CASE WHEN n = 1 THEN valor ELSE 0 END) AS DECIMAL(18,2)) AS asignacion,
+       CASE WHEN n = 0 THEN 'NO_DATA_FOUND' WHEN n > 1 THEN 'TOO_MANY_ROWS' END AS codigo
+FROM band
+"""
+
+SELLER_STORE_ADDRESS_SQL = """
+SELECT v.numvendedor,
+       CASE WHEN count(c.codigo) = 1 THEN min(c.direccion) ELSE 'NO HAY TIENDA REGISTRADA' END AS tienda,
+       CASE WHEN count(c.codigo) = 0 THEN 'NO_DATA_FOUND' WHEN count(c.codigo) > 1 THEN 'TOO_MANY_ROWS' END AS codigo
+FROM vendedor v LEFT JOIN catalogo c ON c.tabla = 'tienda' AND c.codigo = v.id_tienda
+GROUP BY v.numvendedor
+"""
+
+SELLER_COMMISSION_RATE_SQL = """
+SELECT v.numvendedor,
+       CAST(CASE WHEN count(c.codigo) = 1 THEN min(c.tasa) ELSE 0.03 END AS DECIMAL(9,6)) AS tasa,
+       CASE WHEN count(c.codigo) = 0 THEN 'NO_DATA_FOUND' WHEN count(c.codigo) > 1 THEN 'TOO_MANY_ROWS' END AS codigo
+FROM vendedor v LEFT JOIN catalogo c ON c.tabla = 'estado_vendedor' AND c.codigo = v.id_status
+GROUP BY v.numvendedor
+"""
+
+ORDERS_INGEST_SQL = """
+SELECT DISTINCT o.* FROM orden o WHERE o.numvendedor IN (SELECT numvendedor FROM vendedor)
+"""
+
+SELLER_MONTH_ORDER_TOTALS_SQL = """
+SELECT numvendedor, year(fec_orden) AS anno, month(fec_orden) AS mes, count(*) AS ordenes,
+       CAST(coalesce(sum(subtotal), 0) AS DECIMAL(18,2)) AS subtotal_total
+FROM (SELECT DISTINCT * FROM orden) GROUP BY ALL
+"""
