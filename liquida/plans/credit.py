@@ -73,14 +73,17 @@ class CreditStateTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def rows(self) -> DataFrame:
+    def rows(self, before: int | None = None) -> DataFrame:
+        """Merged stored rows, tombstones included (only batches below ``before`` if given)."""
         try:
-            stored = self.spark.read.parquet(self.root).drop("batch")
+            stored = self.spark.read.parquet(self.root)
         except AnalysisException:  # nothing stored yet
             return self.spark.createDataFrame(
                 [], "id_cliente bigint, nombre string, limite_credito decimal(18,2), "
                     "ultimo_seq bigint, ultimo_cambio timestamp, eliminado boolean")
-        return merge_state(stored)
+        if before is not None:
+            stored = stored.where(F.col("batch") < F.lit(before))
+        return merge_state(stored.drop("batch"))
 
     def current(self) -> DataFrame:
         return present(self.rows())
@@ -89,11 +92,15 @@ class CreditStateTable:
         return self.rows().agg(F.coalesce(F.max("ultimo_seq"), F.lit(0))).first()[0]
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch of changes; only customers the batch changes are written."""
+        """Apply a batch of changes; only customers the batch changes are written. The batch is
+        merged with the batches stored before it, so replaying it rewrites the same rows."""
         batch = latest_per_key(as_state_rows(unique_changes(changes)), ["id_cliente"], ["ultimo_seq"])
-        stored = self.rows().join(batch.select("id_cliente"), "id_cliente", "left_semi")
+        stored = self.rows(before=batch_id).join(batch.select("id_cliente"), "id_cliente", "left_semi")
         merged = merge_state(stored.unionByName(batch))
-        changed = merged.join(stored, merged.columns, "left_anti")
+        changed = merged.join(stored.select("id_cliente", F.col("ultimo_seq").alias("_stored_seq")),
+                              "id_cliente", "left")
+        changed = changed.where(F.col("_stored_seq").isNull() | (F.col("ultimo_seq") > F.col("_stored_seq")))
+        changed = changed.drop("_stored_seq")
         changed.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
 
