@@ -101,3 +101,17 @@ def parse_period(text: str, fmt: str = "MM-YYYY") -> Period:
 
 # A valid MM-YYYY label: month 01 to 12 and a four-digit year.
 PERIOD_LABEL_PATTERN = r"^(0[1-9]|1[0-2])-[0-9]{4}$"
+
+
+def parse_day_month_year(text: str | Column, sep: str = "-") -> Column:
+    """Day-month-year text, padded or not (``5-3-2021`` or ``05-03-2021``), as a date; text
+    that is not such a date gives NULL instead of failing the job."""
+    return F.try_to_date(col(text), f"d{sep}M{sep}yyyy")
+
+
+def stamp_context(df, routine: str, user: str | None = None, at: dt.datetime | None = None):
+    """Add who, when and which routine produced the rows (audit columns)."""
+    return df.withColumns({
+        "registrado_en": F.lit(at) if at is not None else F.current_timestamp(),
+        "usuario": F.lit(user) if user is not None else F.current_user(),
+        "rutina": F.lit(routine)})

@@ -64,3 +64,10 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
     """Rewrite the given columns of the rows matching ``cond`` (a NULL condition matches none)."""
     hit = F.coalesce(cond, F.lit(False))
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
+def delete_where(df: DataFrame, cond: Column | None = None) -> DataFrame:
+    """Remove the rows matching ``cond`` (all rows when it is None); a NULL condition keeps the row."""
+    if cond is None:
+        return df.where(F.lit(False))
+    return df.where(~F.coalesce(cond, F.lit(False)))

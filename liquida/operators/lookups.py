@@ -109,3 +109,19 @@ def _bucketed_band_lookup(df, x, bands, values, n_col, prefix):
     for v in values:
         out = out.withColumn(prefix + v, F.when(F.col(n_col) == 1, F.col(prefix + v)))
     return out
+
+
+def strict_value(value: str | Column, n_col: str, message: str) -> Column:
+    """The looked-up value, or a job failure when the lookup did not match exactly one row.
+
+    For lookups whose miss must stop the run (there is no fallback). The guard is part of the
+    value itself, so it cannot be pruned away while the value is used."""
+    n = F.coalesce(col(n_col), F.lit(0))
+    return F.when(n == 1, col(value)).otherwise(
+        F.raise_error(F.concat(F.lit(message + ": "), match_code(n_col))))
+
+
+def split_strict(df: DataFrame, n_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose lookup matched exactly one row, and the rejected rest (``on_error='reject'``)."""
+    one = F.coalesce(F.col(n_col) == 1, F.lit(False))
+    return df.where(one), df.where(~one).withColumn("codigo", match_code(n_col))

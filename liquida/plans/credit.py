@@ -13,6 +13,7 @@ late change never overwrites a newer one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
@@ -27,6 +28,8 @@ from liquida.session import cut_lineage
 from liquida.sources.sinks import append_new, replace_table
 from liquida.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 STATE_COLUMNS = ["id_cliente", "nombre", "limite_credito", "ultimo_seq", "ultimo_cambio"]
 UPDATE_NOTE = "Se actualizó información de empleado"
 CREDIT_FLOOR = Decimal("1000")
@@ -265,7 +268,7 @@ def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(cap.isNotNull() & (F.col("limite") > cap), cap).otherwise(F.col("limite"))
 
     series: list = [None] * days
-    for _ in range(days + 1):
+    for rounds in range(days + 1):
         positive = segments.where(F.col("limite") > 0)
         intervals = (positive.select(F.col("dia").alias("a"), (F.col("dia") + 1).alias("b"),
                                      F.col("limite").alias("v"))
@@ -275,6 +278,7 @@ def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         if updated == series:
             break
         series = updated
+    log.info("credit cap replay converged after %d rounds over %d days", rounds + 1, days)
     last = latest_per_key(segments.select("id_cliente", "dia", "fin", "nombre", "limite"),
                           ["id_cliente"], ["dia"])
     final = last.where(F.col("fin") == F.lit(days))

@@ -255,7 +255,8 @@ def run_member_report(t: Tables, store: ReportStore, period: str = DEFAULT_PERIO
     Everything the run adds is computed against the stored state as it was before the run
     (materialised in the checkpoint folder) before anything is appended."""
     prior = store.load()
-    run = report_run(member_summary(t, period, as_of, consumo), t.band_set(USAGE_BANDS), prior)
+    summary = cut_lineage(member_summary(t, period, as_of, consumo))
+    run = report_run(summary, t.band_set(USAGE_BANDS), prior)
     last_id = prior.errors.agg(F.coalesce(F.max("id_error"), F.lit(0))).first()[0]
     added = ReportState(cut_lineage(run.summary), cut_lineage(run.grades), run.errors(after=last_id))
     store.append(added.summary, added.grades, added.errors)

@@ -55,10 +55,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return it without its lineage.
+    """Write ``df`` as a table in the shared work folder and return it read back.
 
     Used where a result is read by several later steps that must all see the same rows
-    (for example ids computed from partition positions), and to survive executor loss.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    (for example ids computed from partition positions) and to drop a long lineage. Unlike
+    an eager ``checkpoint()``, which computes its input once to count it and again to save
+    it, the write computes it once; the stored copy survives the loss of any executor."""
+    spark = df.sparkSession
+    path = run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

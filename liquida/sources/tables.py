@@ -87,3 +87,27 @@ class Tables:
         """The rows of one code set in ``catalogo``: codigo, nombre, tasa, direccion."""
         return (self.catalogo.where(F.col("tabla") == F.lit(tabla))
                 .select("codigo", "nombre", "tasa", "direccion"))
+
+
+def load_typed(spark: SparkSession, rows: list[tuple], columns: list[str], name: str) -> DataFrame:
+    """Load text rows into table ``name``'s declared schema.
+
+    Values arrive as text (as in seed scripts); each is converted to its declared type with
+    the ``try_`` casts, so a value that does not convert becomes NULL rather than failing the
+    load, and empty text counts as NULL. Columns not given are NULL."""
+    raw = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns))
+    out = []
+    for field in SCHEMAS[name].fields:
+        if field.name not in columns:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        text = F.nullif(F.trim(F.col(field.name)), F.lit(""))
+        if isinstance(field.dataType, T.DateType):
+            value = F.coalesce(F.try_to_date(text, "yyyy-MM-dd"), F.try_to_date(text, "d-M-yyyy"),
+                               F.try_to_date(text, "d/M/yyyy"))
+        elif isinstance(field.dataType, T.StringType):
+            value = F.nullif(F.col(field.name), F.lit(""))
+        else:
+            value = text.try_cast(field.dataType)
+        out.append(value.alias(field.name))
+    return raw.select(out)
