@@ -326,3 +326,37 @@ SELECT DISTINCT op, seq, id_cliente, CASE WHEN op = 'D' THEN antes.nombre ELSE d
        antes.limite_credito AS limite_anterior, despues.limite_credito AS limite_nuevo, cambiado
 FROM cambio_credito
 """
+
+CUSTOMER_HEADCOUNT_SQL = f"SELECT count(*) AS clientes FROM ({CREDIT_STATE_SQL})"
+
+CUSTOMER_UPDATE_NOTE_SQL = """
+SELECT DISTINCT seq, antes.id_cliente AS id_anterior, cambiado,
+       'Se actualizó información de empleado' AS cambios_realizados
+FROM cambio_credito WHERE op = 'U'
+"""
+
+DELETED_CUSTOMER_ARCHIVE_SQL = """
+SELECT DISTINCT seq, antes.id_cliente AS id_cliente, antes.nombre AS nombre, antes.limite_credito AS limite_credito,
+       cambiado AS eliminado
+FROM cambio_credito WHERE op = 'D'
+"""
+
+_STATE_BEFORE_SQL = """
+SELECT id_cliente, despues.nombre AS nombre, despues.limite_credito AS limite_credito
+FROM (SELECT *, row_number() OVER (PARTITION BY id_cliente ORDER BY seq DESC) AS rn
+      FROM (SELECT DISTINCT * FROM cambio_credito WHERE cambiado < TIMESTAMP '{day}'))
+WHERE rn = 1 AND op <> 'D'
+"""
+
+CREDIT_SNAPSHOT_CHANGES_SQL = f"""
+WITH b AS ({_STATE_BEFORE_SQL.format(day="2024-01-01")}), c AS ({_STATE_BEFORE_SQL.format(day="2024-07-01")})
+SELECT CASE WHEN b.id_cliente IS NULL THEN 'I' WHEN c.id_cliente IS NULL THEN 'D' ELSE 'U' END AS op,
+       coalesce(b.id_cliente, c.id_cliente) AS id_cliente,
+       CASE WHEN b.id_cliente IS NOT NULL THEN
+         {{'id_cliente': b.id_cliente, 'nombre': b.nombre, 'limite_credito': b.limite_credito}} END AS antes,
+       CASE WHEN c.id_cliente IS NOT NULL THEN
+         {{'id_cliente': c.id_cliente, 'nombre': c.nombre, 'limite_credito': c.limite_credito}} END AS despues
+FROM b FULL OUTER JOIN c ON b.id_cliente = c.id_cliente
+WHERE b.id_cliente IS NULL OR c.id_cliente IS NULL
+   OR b.nombre IS DISTINCT FROM c.nombre OR b.limite_credito IS DISTINCT FROM c.limite_credito
+"""

@@ -42,7 +42,7 @@ def reading_checks(t: Tables) -> DataFrame:
 
 def ingest_readings(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(kept readings, one per key: the latest passing row; every other raw row with a reason)."""
-    checked = reading_checks(t).cache()
+    checked = reading_checks(t)
     cols = [c for c in checked.columns if c != "motivo"]
     passing = checked.where(F.col("motivo").isNull()).select(*cols)
     kept = latest_per_key(passing, READING_KEY, READING_ORDER)

@@ -405,3 +405,17 @@ SELECT rut_socio, embarcaciones, CASE WHEN n = 1 THEN etiqueta END AS clase,
        CASE WHEN n = 0 THEN 'NO_DATA_FOUND' WHEN n > 1 THEN 'TOO_MANY_ROWS' END AS codigo
 FROM g
 """
+
+MEMBER_REPORT_ERRORS_SQL = f"""
+WITH rep AS ({MEMBER_REPORT_SQL}),
+g AS (SELECT rep.rut_socio, count(t.id_tramo) AS n FROM rep
+      LEFT JOIN tramo t ON t.tabla = 'consumo_socio' AND rep.total_consumo_agua_luz BETWEEN t.minimo AND t.maximo
+      GROUP BY rep.rut_socio)
+SELECT row_number() OVER (ORDER BY rut_socio) AS id_error, 'usage_grade' AS rutina, rut_socio,
+       '02-2024' AS periodo_consulta, CASE WHEN n = 0 THEN 'NO_DATA_FOUND' ELSE 'TOO_MANY_ROWS' END AS codigo
+FROM g WHERE n <> 1
+"""
+
+MEMBER_PERIOD_TOTALS_SQL = f"""
+SELECT rut_socio, periodo, consumo_total FROM ({MEMBER_PERIOD_USAGE_SQL})
+"""

@@ -355,3 +355,30 @@ SELECT count(*) FILTER (WHERE sueldo_base > 0) AS empleados,
        count(*) FILTER (WHERE sueldo_base IS NULL OR sueldo_base <= 0) AS eliminados
 FROM empleado
 """
+
+PAYROLL_GRADES_SQL = f"""
+SELECT mes, anno, run_empleado, total_haberes,
+       'Total haberes: ' || rtrim(rtrim(CAST(total_haberes AS VARCHAR), '0'), '.')
+       || '. Califica como empleado con salario '
+       || CASE WHEN total_haberes BETWEEN 400000 AND 700000 THEN 'bajo'
+               WHEN total_haberes BETWEEN 700001 AND 900000 THEN 'medio' ELSE 'alto' END || '.' AS calificacion
+FROM ({PAYROLL_SQL})
+WHERE total_haberes BETWEEN 400000 AND 700000 OR total_haberes BETWEEN 700001 AND 900000 OR total_haberes > 900000
+"""
+
+PAYROLL_ERRORS_SQL = f"""
+WITH rec AS (SELECT DISTINCT nro_boleta, run_empleado, monto_total_boleta FROM boleta
+             WHERE fecha >= DATE '2024-06-01' AND fecha < DATE '2024-07-01'),
+sales AS (SELECT run_empleado, coalesce(sum(monto_total_boleta), 0) AS ventas FROM rec GROUP BY run_empleado),
+e AS (SELECT e.*, s.ventas, {_YEARS_OF_SERVICE} AS y FROM empleado e JOIN sales s USING (run_empleado)),
+f AS (SELECT 'seniority_rate' AS rutina, e.run_empleado, count(t.id_tramo) AS n FROM e
+        LEFT JOIN tramo t ON t.tabla = 'antiguedad' AND e.y BETWEEN t.minimo AND t.maximo GROUP BY e.run_empleado
+      UNION ALL SELECT 'education_rate', e.run_empleado, count(c.codigo) FROM e
+        LEFT JOIN catalogo c ON c.tabla = 'escolaridad' AND c.codigo = e.cod_escolaridad GROUP BY e.run_empleado
+      UNION ALL SELECT 'sales_commission', e.run_empleado, count(t.id_tramo) FROM e
+        LEFT JOIN tramo t ON t.tabla = 'comision_venta' AND e.ventas BETWEEN t.minimo AND t.maximo
+        GROUP BY e.run_empleado)
+SELECT row_number() OVER (ORDER BY run_empleado, rutina) AS id_error, rutina, run_empleado,
+       CASE WHEN n = 0 THEN 'NO_DATA_FOUND' ELSE 'TOO_MANY_ROWS' END AS codigo
+FROM f WHERE n <> 1
+"""

@@ -281,3 +281,39 @@ SELECT numvendedor, year(fec_orden) AS anno, month(fec_orden) AS mes, count(*) A
        CAST(coalesce(sum(subtotal), 0) AS DECIMAL(18,2)) AS subtotal_total
 FROM (SELECT DISTINCT * FROM orden) GROUP BY ALL
 """
+
+SELLER_SETTLEMENT_ERRORS_SQL = """
+WITH o AS (SELECT DISTINCT id_orden, numvendedor, subtotal FROM orden
+           WHERE fec_orden >= DATE '2024-06-01' AND fec_orden < DATE '2024-07-01'),
+st AS (SELECT codigo, count(*) AS n FROM catalogo WHERE tabla = 'estado_vendedor' GROUP BY codigo),
+ti AS (SELECT codigo, count(*) AS n FROM catalogo WHERE tabla = 'tienda' GROUP BY codigo),
+base AS (SELECT o.id_orden, o.subtotal, st.n AS n_st, coalesce(ti.n, 0) AS n_ti
+         FROM o JOIN vendedor v USING (numvendedor) JOIN st ON st.codigo = v.id_status
+         LEFT JOIN ti ON ti.codigo = v.id_tienda),
+band AS (SELECT b.id_orden, count(t.id_tramo) AS n FROM base b
+         LEFT JOIN tramo t ON t.tabla = 'asignacion_orden' AND coalesce(b.subtotal, 0) BETWEEN t.minimo AND t.maximo
+         GROUP BY b.id_orden),
+f AS (SELECT 'order_allowance' AS rutina, id_orden AS clave, n FROM band
+      UNION ALL SELECT 'status_commission', id_orden, CASE WHEN n_st > 1 THEN n_st ELSE 1 END FROM base
+      UNION ALL SELECT 'store_address', id_orden, n_ti FROM base)
+SELECT row_number() OVER (ORDER BY clave, rutina) AS id_error, rutina, clave,
+       CASE WHEN n = 0 THEN 'NO_DATA_FOUND' ELSE 'TOO_MANY_ROWS' END AS codigo
+FROM f WHERE n <> 1
+"""
+
+SELLER_TOTALS_BY_MONTH_SQL = """
+WITH o AS (SELECT DISTINCT id_orden, numvendedor, fec_orden, subtotal FROM orden),
+st AS (SELECT codigo, count(*) AS n, min(tasa) AS tasa FROM catalogo WHERE tabla = 'estado_vendedor' GROUP BY codigo),
+base AS (SELECT o.*, v.runvendedor, st.n AS n_st, st.tasa FROM o JOIN vendedor v USING (numvendedor)
+         JOIN st ON st.codigo = v.id_status),
+band AS (SELECT b.id_orden, count(t.id_tramo) AS n, min(t.valor) AS valor FROM base b
+         LEFT JOIN tramo t ON t.tabla = 'asignacion_orden' AND coalesce(b.subtotal, 0) BETWEEN t.minimo AND t.maximo
+         GROUP BY b.id_orden),
+calc AS (SELECT base.runvendedor, year(fec_orden) AS anno, month(fec_orden) AS mes,
+           CAST(CASE WHEN band.n = 1 THEN round(coalesce(subtotal, 0) * band.valor) ELSE 0 END AS DECIMAL(18,2))
+           + CAST(round(subtotal * CASE WHEN n_st = 1 THEN tasa ELSE 0.03 END) AS DECIMAL(18,2)) AS total
+         FROM base JOIN band USING (id_orden))
+SELECT runvendedor, anno, mes, CASE WHEN count(*) = count(total) THEN sum(total) END AS total_asignaciones,
+       count(*) AS ordenes
+FROM calc GROUP BY ALL
+"""

@@ -40,6 +40,20 @@ CASES = [
     (credit.credit_total_refresh, credit.CREDIT_TOTAL_SQL),
     (ingest.readings_ingest, ingest.READINGS_INGEST_SQL),
     (ingest.receipts_ingest, ingest.RECEIPTS_INGEST_SQL),
+    (credit.customer_headcount_refresh, credit.CUSTOMER_HEADCOUNT_SQL),
+    (credit.customer_update_note, credit.CUSTOMER_UPDATE_NOTE_SQL),
+    (credit.deleted_customer_archive, credit.DELETED_CUSTOMER_ARCHIVE_SQL),
+    (credit.credit_snapshot_changes, credit.CREDIT_SNAPSHOT_CHANGES_SQL),
+    (payroll.payroll_grades, payroll.PAYROLL_GRADES_SQL),
+    (payroll.payroll_rerun_after_late_receipts, payroll.PAYROLL_SQL),
+    (sales.seller_totals_by_month, sales.SELLER_TOTALS_BY_MONTH_SQL),
+]
+
+# Error logs: compared without the free-text message column.
+ERROR_CASES = [
+    (marina.member_report_errors, marina.MEMBER_REPORT_ERRORS_SQL),
+    (sales.seller_settlement_errors, sales.SELLER_SETTLEMENT_ERRORS_SQL),
+    (payroll.payroll_errors, payroll.PAYROLL_ERRORS_SQL),
 ]
 
 
@@ -51,3 +65,13 @@ def test_matches_reference_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_tables(spark, odd, query, sql):
     assert_same_rows(query(spark, odd).collect(), duckdb_rows(odd, sql))
+
+
+@pytest.mark.parametrize("query,sql", ERROR_CASES, ids=[q.__name__ for q, _ in ERROR_CASES])
+def test_error_logs_match_reference_sql(spark, sf001, query, sql):
+    assert_same_rows(query(spark, sf001).drop("mensaje").collect(), duckdb_rows(sf001, sql))
+
+
+@pytest.mark.parametrize("query,sql", ERROR_CASES, ids=[q.__name__ for q, _ in ERROR_CASES])
+def test_error_logs_on_odd_tables(spark, odd, query, sql):
+    assert_same_rows(query(spark, odd).drop("mensaje").collect(), duckdb_rows(odd, sql))
