@@ -127,6 +127,11 @@ def seller_month_totals_result(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- member usage
 
 READING = T.StructType([T.StructField(f.name, f.dataType) for f in SCHEMAS["consumo"].fields])
+
+
+def touched_periods(batch: DataFrame) -> list[str]:
+    """The periods present in one micro-batch: at most one per month of the calendar span."""
+    return [r[0] for r in batch.select("periodo").where(F.col("periodo").isNotNull()).distinct().collect()]
 USAGE = T.StructType([T.StructField("rut_socio", T.StringType()), T.StructField("periodo", T.StringType()),
                       T.StructField("consumo_total", T.LongType())])
 
@@ -137,14 +142,15 @@ def start_member_usage(readings: DataFrame, out: str, checkpoint: str, trigger:
     spark = readings.sparkSession
     latest = readings.groupBy(*READING_KEY).agg(
         F.max(F.struct("registrado", "consumo_agua", "consumo_luz")).alias("r"))
-    stored = BatchTable(spark, f"{out}/lecturas", READING)
+    stored = BatchTable(spark, f"{out}/lecturas", READING, partition_by=["periodo"])
     totals = BatchTable(spark, f"{out}/totales", USAGE)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         stored.write(df.select(*READING_KEY, "r.consumo_agua", "r.consumo_luz", "r.registrado"), batch_id)
         touched = df.select("rut_socio", "periodo").distinct()
-        current = latest_per_key(stored.read(before=batch_id + 1).drop("batch"), READING_KEY,
-                                 ["registrado", "consumo_agua", "consumo_luz"])
+        periods = touched_periods(df)
+        current = latest_per_key(stored.read(before=batch_id + 1, where=F.col("periodo").isin(periods))
+                                 .drop("batch"), READING_KEY, ["registrado", "consumo_agua", "consumo_luz"])
         usage = (current.join(touched, ["rut_socio", "periodo"], "left_semi")
                  .groupBy("rut_socio", "periodo")
                  .agg(F.coalesce(F.sum(F.col("consumo_agua") + F.col("consumo_luz")), F.lit(0))
@@ -173,13 +179,14 @@ def start_reading_accept(readings: DataFrame, out: str, checkpoint: str, trigger
     the same rows again, and an earlier reading arriving late takes over its key (the
     reading it displaces is logged as a reject in that batch)."""
     spark = readings.sparkSession
-    accepted = BatchTable(spark, f"{out}/aceptadas", READING)
+    accepted = BatchTable(spark, f"{out}/aceptadas", READING, partition_by=["periodo"])
     rejects = BatchTable(spark, f"{out}/rechazos", REJECT)
     cols = [f.name for f in READING.fields]
 
     def sink(df: DataFrame, batch_id: int) -> None:
         rows = df.select(*cols)
-        prior = first_per_key(accepted.read(before=batch_id).drop("batch"), READING_KEY, ACCEPT_ORDER)
+        stored = accepted.read(before=batch_id, where=F.col("periodo").isin(touched_periods(rows)))
+        prior = first_per_key(stored.drop("batch"), READING_KEY, ACCEPT_ORDER)
         prior = prior.join(rows.select(*READING_KEY).distinct(), READING_KEY, "left_semi").cache()
         winners = first_per_key(prior.unionByName(first_per_key(rows, READING_KEY, ACCEPT_ORDER)),
                                 READING_KEY, ACCEPT_ORDER).cache()

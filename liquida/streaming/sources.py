@@ -33,20 +33,30 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 class BatchTable:
-    """Per-micro-batch output folders below ``root``, read back with a ``batch`` column."""
+    """Per-micro-batch output folders below ``root``, read back with a ``batch`` column.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    With ``partition_by`` each batch is further split into partition folders, so a reader
+    that filters on those columns (for example the periods a batch touches) lists and reads
+    only the matching folders."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_by: list[str] | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.partition_by = partition_by or []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/batch={batch_id}")
+        writer = df.select([f.name for f in self.schema.fields]).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/batch={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All stored batches (or those with id below ``before``), with a ``batch`` column."""
+    def read(self, before: int | None = None, where: F.Column | None = None) -> DataFrame:
+        """Stored batches (those with id below ``before`` if given, rows matching ``where``)."""
         schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
         try:
-            df = self.spark.read.schema(schema).parquet(self.root)
+            df = self.spark.read.schema(schema).parquet(self.root).select([f.name for f in schema.fields])
         except AnalysisException:  # no batch written yet
             return self.spark.createDataFrame([], schema)
-        return df if before is None else df.where(F.col("batch") < F.lit(before))
+        if before is not None:
+            df = df.where(F.col("batch") < F.lit(before))
+        return df if where is None else df.where(where)
