@@ -197,6 +197,11 @@ def credit_total_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit_totals(current_state(_changes(spark, data_dir)))
 
 
+def refresh_headcount(changes: DataFrame, path: str) -> None:
+    """Overwrite the one-row head-count table with the number of current customers."""
+    replace_table(current_state(changes).agg(F.count(F.lit(1)).alias("clientes")), path)
+
+
 def customer_headcount_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of current customers."""
     return current_state(_changes(spark, data_dir)).agg(F.count(F.lit(1)).alias("clientes"))

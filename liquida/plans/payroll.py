@@ -26,7 +26,7 @@ from liquida.operators.errors import number_errors
 from liquida.operators.lookups import band_lookup, key_lookup, match_code
 from liquida.operators.sequence import assign_sequence
 from liquida.session import run_dir
-from liquida.sources.sinks import overwrite_partitions
+from liquida.sources.sinks import overwrite_partitions, write_lines
 from liquida.sources.tables import Tables
 
 DEFAULT_PERIOD = "062024"
@@ -159,6 +159,7 @@ def run_payroll(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD,
     p = parse_period(period, "MMYYYY")
     overwrite_partitions(pay_errors(rows).withColumn("anno", F.lit(p.year)).withColumn("mes", F.lit(p.month)),
                          f"{out_dir}/errores", partition)
+    write_lines(report_lines(pay_rows), f"{out_dir}/lineas/periodo={period}", "posicion", "linea")
     rows.unpersist()
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from liquida.operators.changes import accumulate_totals, guarded_sum
 from liquida.operators.errors import number_errors
 from liquida.operators.lookups import (TOO_MANY_ROWS, band_lookup, bounded_broadcast, key_lookup,
                                        match_code)
+from liquida.session import cut_lineage
 from liquida.sources.sinks import overwrite_partitions
 from liquida.sources.tables import Tables
 
@@ -122,15 +124,38 @@ def report_lines(settled: DataFrame) -> DataFrame:
     return settled.select(concat_text(*SETTLEMENT_COLUMNS).alias("linea"))
 
 
+def stored_totals(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The latest stored version of the seller totals table and its version number (0: none)."""
+    try:
+        versions = spark.read.parquet(root)
+    except AnalysisException:  # nothing stored yet
+        return None, 0
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(latest)).drop("version"), latest
+
+
+def upsert_seller_totals(settled: DataFrame, root: str) -> int:
+    """Add the order totals of newly stored detail rows to the stored seller totals.
+
+    Each upsert writes the merged table as a new version folder and never rewrites the
+    version it reads; readers take the highest version. Returns the version written."""
+    spark = settled.sparkSession
+    current, version = stored_totals(spark, root)
+    merged = seller_totals_from(settled, current)
+    merged.write.mode("overwrite").parquet(f"{root}/version={version + 1}")
+    return version + 1
+
+
 def run_seller_settlement(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD) -> None:
-    """Store the month's detail rows (replacing that month), its errors, and upsert seller totals."""
-    settled = settle(t, period).cache()
+    """Store the month's detail rows (replacing that month), its errors and printable lines,
+    and upsert the seller totals of the month."""
+    settled = cut_lineage(settle(t, period))
     overwrite_partitions(settled.select(SETTLEMENT_COLUMNS), f"{out_dir}/detalle", ["anno", "mes"])
     overwrite_partitions(settlement_errors(settled).withColumn("periodo", F.lit(period)),
                          f"{out_dir}/errores", ["periodo"])
+    report_lines(settled).write.mode("overwrite").text(f"{out_dir}/lineas/periodo={period}")
     overwrite_partitions(seller_totals_from(settled).withColumn("periodo", F.lit(period)),
                          f"{out_dir}/totales", ["periodo"])
-    settled.unpersist()
 
 
 # ---------------------------------------------------------------- queries over a table folder
