@@ -56,10 +56,15 @@ def number_to_text(c: str | Column) -> Column:
     return F.when(text.contains("."), stripped).otherwise(text)
 
 
-def tenure_years(as_of: dt.date, start: str | Column) -> Column:
-    """Whole years between ``start`` and ``as_of``: months_between / 12 truncated toward zero."""
-    months = F.months_between(F.lit(as_of), col(start), False)
-    return (months / F.lit(12)).cast("bigint")
+def tenure_years(as_of: dt.date, start: str | Column, rounding: str = "trunc") -> Column:
+    """Whole years between ``start`` and ``as_of``: months_between / 12, truncated toward zero
+    (``rounding="trunc"``) or rounded half up (``rounding="round"``)."""
+    years = F.months_between(F.lit(as_of), col(start), False) / F.lit(12)
+    if rounding == "round":
+        return F.round(years, 0).cast("bigint")
+    if rounding != "trunc":
+        raise ValueError(f"rounding must be 'trunc' or 'round', not {rounding!r}")
+    return years.cast("bigint")
 
 
 # Period labels used by the jobs: month and year run together, or joined by '-' or '/'.

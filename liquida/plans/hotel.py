@@ -100,16 +100,23 @@ def agency_name(h: HotelInputs) -> DataFrame:
 
 
 def bill(h: HotelInputs, period: str = DEFAULT_PERIOD, rate: int | Decimal = DEFAULT_RATE,
-         agency_rates: dict[str, Decimal] | None = None) -> DataFrame:
-    """Bills of the guests with a stay checked out in ``period``, with lookup outcomes kept."""
+         agency_rates: dict[str, Decimal] | None = None, grain: str = "guest") -> DataFrame:
+    """Bills of the guests with a stay checked out in ``period``, with lookup outcomes kept.
+
+    ``grain="guest"`` bills each guest once; ``grain="guest_stay"`` bills each (guest, stay
+    length) separately, each such bill carrying the guest's tours and consumption (the
+    original grouping, which charges those twice for a guest with two stay lengths)."""
+    if grain not in ("guest", "guest_stay"):
+        raise ValueError(f"grain must be 'guest' or 'guest_stay', not {grain!r}")
+    keys = ["id_huesped"] if grain == "guest" else ["id_huesped", "estadia"]
     rates = AGENCY_RATES if agency_rates is None else agency_rates
     stays = checked_out(h.stays, period).select("id_reserva", "id_huesped", "estadia")
     lodging = (stays.join(h.stay_rooms, "id_reserva").join(h.rooms, "id_habitacion")
-               .groupBy("id_huesped")
+               .groupBy(*keys)
                .agg(F.sum((F.col("valor_habitacion") + F.col("valor_minibar")) * F.col("estadia")).alias("_lodging")))
-    billed = (stays.select("id_huesped").distinct()
+    billed = (stays.select(*keys).distinct()
               .join(h.guests.select("id_huesped", "nombre"), "id_huesped")
-              .join(lodging, "id_huesped", "left")
+              .join(lodging, keys, "left")
               .join(tour_amount(h), "id_huesped", "left")
               .join(consumption_discount(h), "id_huesped", "left")
               .join(agency_name(h).withColumnRenamed("codigo", "_agency_code"), "id_huesped", "left"))

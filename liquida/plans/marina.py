@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from liquida.functions.expressions import concat_text, tenure_years
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.errors import number_errors
-from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code
+from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code, strict_value
 from liquida.operators.quality import insert_or_reject
 from liquida.session import cut_lineage, run_dir
 from liquida.sources.tables import Tables
@@ -206,14 +206,22 @@ def grade_faults(graded: DataFrame) -> DataFrame:
                     F.lit(" sin tramo de calificación único"), sep="").alias("mensaje"))
 
 
-def report_run(summary: DataFrame, bands: DataFrame, prior: ReportState | None) -> ReportRun:
+def report_run(summary: DataFrame, bands: DataFrame, prior: ReportState | None,
+               on_error: str = "log") -> ReportRun:
     """Insert ``summary`` rows into ``prior`` (``None``: nothing stored yet): new (member,
     period) keys are stored and graded, keys already stored (or repeated in the batch) become
-    ``DUPLICATE_KEY`` errors."""
+    ``DUPLICATE_KEY`` errors. A usage matching no grade band or several is logged as an error
+    (``on_error="log"``) or stops the run (``on_error="raise"``)."""
     key = ["rut_socio", "periodo_consulta"]
     stored = None if prior is None else prior.summary
     accepted, rejected = insert_or_reject(summary, key, ["total_consumo_agua_luz"], stored)
     graded = band_lookup(accepted, "total_consumo_agua_luz", bands, ["etiqueta"], "_n")
+    if on_error not in ("log", "raise"):
+        raise ValueError(f"on_error must be 'log' or 'raise', not {on_error!r}")
+    if on_error == "raise":
+        # every accepted row carries the guarded grade, so a miss anywhere stops the run
+        graded = graded.withColumn("etiqueta", strict_value("etiqueta", "_n", "usage grade")).withColumn(
+            "_n", F.lit(1).cast("bigint"))
     grades = graded.where(F.col("_n") == 1).select(
         "rut_socio", "periodo_consulta", F.col("total_consumo_agua_luz").alias("total_consumo"),
         F.col("etiqueta").alias("calificacion"))

@@ -54,9 +54,10 @@ def monthly_sales(boleta: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("boletas")))
 
 
-def with_seniority(employees: DataFrame, bands: DataFrame, as_of: dt.date) -> DataFrame:
+def with_seniority(employees: DataFrame, bands: DataFrame, as_of: dt.date,
+                   rounding: str = "trunc") -> DataFrame:
     """Attach ``anios`` (whole years of service), ``_n_sen`` and the exact rate ``_sen_rate``."""
-    aged = employees.withColumn("anios", tenure_years(as_of, "fecha_contrato"))
+    aged = employees.withColumn("anios", tenure_years(as_of, "fecha_contrato", rounding))
     banded = band_lookup(aged, "anios", bands, ["valor"], "_n_sen", prefix="_sen_")
     return banded.withColumn("_sen_rate", F.when(F.col("_n_sen") == 1, percent_to_rate("_sen_valor"))
                              .otherwise(F.lit(0)))
@@ -76,11 +77,11 @@ def full_name() -> Column:
 
 def pay(t: Tables, period: str = DEFAULT_PERIOD, transport: int = DEFAULT_TRANSPORT,
         meal: int = DEFAULT_MEAL, as_of: dt.date = DEFAULT_AS_OF, include_idle: bool = False,
-        boleta: DataFrame | None = None) -> DataFrame:
+        boleta: DataFrame | None = None, tenure_rounding: str = "trunc") -> DataFrame:
     """Pay rows of the month before rejection, lookup counts kept for the error log.
 
     ``include_idle`` pays every employee (no receipts: sales 0); ``boleta`` overrides the
-    receipts table."""
+    receipts table; ``tenure_rounding="round"`` rounds years of service instead of truncating."""
     p = parse_period(period, "MMYYYY")
     receipts = (t.boleta if boleta is None else boleta).where(p.contains("fecha"))
     sales = (unique_receipts(receipts.select("nro_boleta", "run_empleado", "monto_total_boleta"))
@@ -88,7 +89,7 @@ def pay(t: Tables, period: str = DEFAULT_PERIOD, transport: int = DEFAULT_TRANSP
              .agg(money(F.coalesce(F.sum("monto_total_boleta"), F.lit(0))).alias("ventas")))
     employees = t.empleado.join(sales, "run_empleado", "left" if include_idle else "inner")
     employees = employees.withColumn("ventas", F.coalesce(F.col("ventas"), money(F.lit(0))))
-    rated = with_education(with_seniority(employees, t.band_set("antiguedad"), as_of),
+    rated = with_education(with_seniority(employees, t.band_set("antiguedad"), as_of, tenure_rounding),
                            t.catalog("escolaridad"))
     rated = band_lookup(rated, "ventas", t.band_set("comision_venta"), ["valor"], "_n_com", prefix="_com_")
     return rated.select(

@@ -53,3 +53,19 @@ def test_delete_where_keeps_null_conditions(spark):
     df = spark.createDataFrame([(Decimal(0),), (Decimal(5),), (None,)], "s decimal(18,2)")
     assert [r.s for r in delete_where(df, F.col("s") <= 0).collect()] == [Decimal(5), None]
     assert delete_where(df).count() == 0
+
+
+def test_tenure_rounding_options(spark):
+    from liquida.functions.expressions import tenure_years
+    df = spark.createDataFrame([(dt.date(2000, 10, 12),)], "d date")
+    row = df.select(tenure_years(dt.date(2024, 7, 1), "d"), tenure_years(dt.date(2024, 7, 1), "d", "round")).first()
+    assert tuple(row) == (23, 24)
+
+
+def test_strict_member_report_stops_on_a_grade_miss(spark, sf001):
+    from liquida.plans import marina
+    from liquida.sources.tables import Tables
+    t = Tables(spark, sf001)
+    run = marina.report_run(marina.member_summary(t), t.band_set(marina.USAGE_BANDS), None, on_error="raise")
+    with pytest.raises(PySparkException):
+        run.grades.collect()
