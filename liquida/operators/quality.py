@@ -55,19 +55,15 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: list[tuple[str, s
 
 
 def mark_winners(rows: DataFrame, winners: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether the row equals its key's winner in every column (NULL-safe).
-    ``winners`` holds at most one row per key."""
-    w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns])
+    """Add boolean ``flag``: whether the row equals its key's winner in every column (NULL-safe,
+    NULL keys included). ``winners`` holds at most one row per key."""
+    w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns], F.lit(True).alias("_w_found"))
     on = [rows[k].eqNullSafe(w[f"_w_{k}"]) for k in keys]
     joined = rows.join(w, on, "left")
-    same = F.lit(True)
+    same = F.coalesce(joined["_w_found"], F.lit(False))
     for c in winners.columns:
         same = same & joined[c].eqNullSafe(joined[f"_w_{c}"])
-    present = joined[f"_w_{keys[0]}"].isNotNull() if winners.columns else F.lit(False)
-    for k in keys[1:]:
-        present = present | joined[f"_w_{k}"].isNotNull()
-    return joined.withColumn(flag, F.coalesce(same & present, F.lit(False))).drop(
-        *[f"_w_{c}" for c in winners.columns])
+    return joined.withColumn(flag, same).drop("_w_found", *[f"_w_{c}" for c in winners.columns])
 
 
 def insert_or_reject(rows: DataFrame, keys: list[str], order: list[str],

@@ -152,3 +152,11 @@ RECEIPTS_INGEST_SQL = """
 SELECT DISTINCT b.* FROM boleta b
 WHERE b.monto_total_boleta IS NOT NULL AND b.run_empleado IN (SELECT run_empleado FROM empleado)
 """
+
+READING_INSERT_OR_REJECT_SQL = """
+SELECT numero_amarre, rut_socio, periodo, registrado, consumo_agua,
+       CASE WHEN row_number() OVER (PARTITION BY numero_amarre, rut_socio, periodo
+                                    ORDER BY registrado, consumo_agua, consumo_luz NULLS FIRST) = 1
+            THEN 'ACCEPTED' ELSE 'DUPLICATE_KEY' END AS resultado
+FROM consumo
+"""

@@ -41,3 +41,10 @@ def odd(test_data_dir) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="liquida-test-")
+
+
+@pytest.fixture(scope="module")
+def monkeypatch_module():
+    mp = pytest.MonkeyPatch()
+    yield mp
+    mp.undo()
