@@ -160,3 +160,26 @@ SELECT numero_amarre, rut_socio, periodo, registrado, consumo_agua,
             THEN 'ACCEPTED' ELSE 'DUPLICATE_KEY' END AS resultado
 FROM consumo
 """
+
+READING_REJECTS_SQL = """
+WITH chk AS (
+  SELECT c.*, CASE
+      WHEN consumo_agua IS NULL OR consumo_luz IS NULL THEN 'NULL_VALUE'
+      WHEN NOT coalesce(regexp_full_match(periodo, '(0[1-9]|1[0-2])-[0-9]{4}'), false) THEN 'BAD_PERIOD'
+      WHEN NOT EXISTS (SELECT 1 FROM amarre a WHERE a.numero_amarre = c.numero_amarre) THEN 'UNKNOWN_BERTH'
+      WHEN NOT EXISTS (SELECT 1 FROM socio s WHERE s.rut_socio = c.rut_socio) THEN 'UNKNOWN_MEMBER'
+    END AS motivo
+  FROM consumo c),
+ranked AS (
+  SELECT *, row_number() OVER w AS rn,
+         first_value((consumo_agua, consumo_luz, registrado)) OVER w AS kept
+  FROM chk WHERE motivo IS NULL
+  WINDOW w AS (PARTITION BY numero_amarre, rut_socio, periodo
+               ORDER BY registrado DESC, consumo_agua DESC, consumo_luz DESC))
+SELECT numero_amarre, rut_socio, periodo, consumo_agua, consumo_luz, registrado, motivo FROM chk
+WHERE motivo IS NOT NULL
+UNION ALL
+SELECT numero_amarre, rut_socio, periodo, consumo_agua, consumo_luz, registrado,
+       CASE WHEN (consumo_agua, consumo_luz, registrado) = kept THEN 'DUPLICATE' ELSE 'SUPERSEDED' END
+FROM ranked WHERE rn > 1
+"""

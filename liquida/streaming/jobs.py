@@ -68,16 +68,27 @@ def credit_state_result(spark: SparkSession, out: str) -> DataFrame:
         F.col("seq").alias("ultimo_seq"), F.col("cambiado").alias("ultimo_cambio")).select(STATE_COLUMNS)
 
 
-# ---------------------------------------------------------------- credit audit
+# ---------------------------------------------------------------- per-row derivations
 
-def start_credit_audit(changes: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
-    """Append one audit row per distinct change (inserts, updates and deletes)."""
-    audit = changes.dropDuplicates(["seq"]).select(
+def start_derive(stream: DataFrame, transform, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                 partition_by: list[str] | None = None) -> StreamingQuery:
+    """Apply a per-row derivation (a DataFrame to DataFrame function without aggregation, such
+    as audit rows, points or grades) to arriving rows and append the result exactly once."""
+    return _start(transform(stream), checkpoint, trigger, mode="append", path=out, partition_by=partition_by)
+
+
+def credit_audit_rows(changes: DataFrame) -> DataFrame:
+    """One audit row per distinct change (inserts, updates and deletes)."""
+    return changes.dropDuplicates(["seq"]).select(
         "op", "seq", "id_cliente",
         F.when(F.col("op") == "D", F.col("antes.nombre")).otherwise(F.col("despues.nombre")).alias("nombre"),
         F.col("antes.limite_credito").alias("limite_anterior"),
         F.col("despues.limite_credito").alias("limite_nuevo"), "cambiado")
-    return _start(audit, checkpoint, trigger, mode="append", path=out)
+
+
+def start_credit_audit(changes: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
+    """Append one audit row per distinct change as the feed streams in."""
+    return start_derive(changes, credit_audit_rows, out, checkpoint, trigger)
 
 
 def credit_audit_result(spark: SparkSession, out: str) -> DataFrame:

@@ -69,3 +69,28 @@ def test_strict_member_report_stops_on_a_grade_miss(spark, sf001):
     run = marina.report_run(marina.member_summary(t), t.band_set(marina.USAGE_BANDS), None, on_error="raise")
     with pytest.raises(PySparkException):
         run.grades.collect()
+
+
+def test_salary_grade_boundaries(spark):
+    from liquida.plans.payroll import grades
+    totals = ["399999", "400000", "700000.50", "900000", "900001"]
+    df = spark.createDataFrame([(6, 2024, f"r{i}", Decimal(t)) for i, t in enumerate(totals)],
+                               "mes int, anno int, run_empleado string, total_haberes decimal(18,2)")
+    got = {r.run_empleado: r.calificacion for r in grades(df).collect()}
+    assert got == {"r1": "Total haberes: 400000. Califica como empleado con salario bajo.",
+                   "r3": "Total haberes: 900000. Califica como empleado con salario medio.",
+                   "r4": "Total haberes: 900001. Califica como empleado con salario alto."}
+
+
+def test_loyalty_points_round_half_up(spark):
+    from liquida.plans.hotel import points
+    df = spark.createDataFrame([(1, "a", Decimal("250000")), (2, "b", Decimal("1000"))],
+                               "id_huesped bigint, nombre string, total decimal(18,2)")
+    assert {r.id_huesped: r.puntos for r in points(df).collect()} == {1: 375, 2: 2}
+
+
+def test_checkout_counts_in_the_month_it_falls(spark):
+    from liquida.plans.hotel import checked_out
+    stays = spark.createDataFrame([(1, 1, dt.date(2023, 7, 30), 3), (2, 1, dt.date(2023, 7, 28), 3)],
+                                  "id_reserva bigint, id_huesped bigint, ingreso date, estadia int")
+    assert [r.id_reserva for r in checked_out(stays, "08/2023").collect()] == [1]

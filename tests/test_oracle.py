@@ -48,6 +48,7 @@ CASES = [
     (payroll.payroll_rerun_after_late_receipts, payroll.PAYROLL_SQL),
     (sales.seller_totals_by_month, sales.SELLER_TOTALS_BY_MONTH_SQL),
     (ingest.reading_insert_or_reject, ingest.READING_INSERT_OR_REJECT_SQL),
+    (ingest.reading_rejects, ingest.READING_REJECTS_SQL),
 ]
 
 # Error logs: compared without the free-text message column.
