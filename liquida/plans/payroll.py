@@ -63,8 +63,16 @@ def with_seniority(employees: DataFrame, bands: DataFrame, as_of: dt.date,
                              .otherwise(F.lit(0)))
 
 
-def with_education(employees: DataFrame, levels: DataFrame) -> DataFrame:
-    """Attach ``_n_edu`` and the exact rate ``_edu_rate`` of the employee's education level."""
+def with_education(employees: DataFrame, levels: DataFrame, staff: DataFrame | None = None) -> DataFrame:
+    """Attach ``_n_edu`` and the exact rate ``_edu_rate`` of the employee's education level.
+
+    With ``staff`` the candidates are the rate rows joined with every staff member of that
+    level (the literal form of the original lookup): a level shared by two employees then
+    has several candidates and pays 0."""
+    if staff is not None:
+        per_level = staff.groupBy("cod_escolaridad").agg(F.count(F.lit(1)).alias("_staff"))
+        levels = levels.join(per_level, levels["codigo"] == per_level["cod_escolaridad"]).select(
+            "codigo", "tasa", F.explode(F.array_repeat(F.lit(1), F.col("_staff").cast("int"))).alias("_copy"))
     found = key_lookup(employees, levels, "cod_escolaridad", "codigo", {"_edu_tasa": F.first("tasa")},
                        "_n_edu")
     return found.withColumn("_edu_rate", F.when(F.col("_n_edu") == 1, percent_to_rate("_edu_tasa"))
@@ -129,11 +137,12 @@ def pay_errors(rows: DataFrame) -> DataFrame:
     return number_errors(pay_faults(rows), ["run_empleado", "rutina"])
 
 
-def grades(pay_rows: DataFrame) -> DataFrame:
-    """Salary grade rows for totals inside the fixed ranges; other totals get none."""
+def grades(pay_rows: DataFrame, ranges: list[tuple] = GRADE_RANGES) -> DataFrame:
+    """Salary grade rows for totals inside the ``ranges`` (inclusive low, high or None, name);
+    other totals get none."""
     t = F.col("total_haberes")
     grade = F.lit(None).cast("string")
-    for low, high, name in reversed(GRADE_RANGES):
+    for low, high, name in reversed(ranges):
         inside = (t >= F.lit(low)) if high is None else t.between(F.lit(low), F.lit(high))
         grade = F.when(inside, F.lit(name)).otherwise(grade)
     text = concat_text(F.lit("Total haberes: "), number_to_text(t),

@@ -51,12 +51,12 @@ def commission_rate() -> Column:
         F.lit(FALLBACK_COMMISSION).cast("decimal(9,6)"))
 
 
-def with_store(sellers: DataFrame, stores: DataFrame) -> DataFrame:
-    """Attach the store address of a single match, else the fallback text."""
+def with_store(sellers: DataFrame, stores: DataFrame, fallback: str = STORE_FALLBACK) -> DataFrame:
+    """Attach the store address of a single match, else the ``fallback`` text."""
     found = key_lookup(sellers, stores, "id_tienda", "codigo", {"_store_addr": F.first("direccion")},
                        "_n_store")
     return found.withColumn("tienda", F.when(F.col("_n_store") == 1, F.col("_store_addr"))
-                            .otherwise(F.lit(STORE_FALLBACK)))
+                            .otherwise(F.lit(fallback)))
 
 
 def unique_orders(orden: DataFrame) -> DataFrame:

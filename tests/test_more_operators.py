@@ -94,3 +94,12 @@ def test_checkout_counts_in_the_month_it_falls(spark):
     stays = spark.createDataFrame([(1, 1, dt.date(2023, 7, 30), 3), (2, 1, dt.date(2023, 7, 28), 3)],
                                   "id_reserva bigint, id_huesped bigint, ingreso date, estadia int")
     assert [r.id_reserva for r in checked_out(stays, "08/2023").collect()] == [1]
+
+
+def test_literal_education_lookup_counts_staff_sharing_a_level(spark):
+    from liquida.plans.payroll import with_education
+    staff = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "run_empleado string, cod_escolaridad bigint")
+    levels = spark.createDataFrame([(1, Decimal("2.5")), (2, Decimal("3.5"))], "codigo bigint, tasa decimal(9,6)")
+    plain = {r.run_empleado: r._n_edu for r in with_education(staff, levels).collect()}
+    literal = {r.run_empleado: r._n_edu for r in with_education(staff, levels, staff=staff).collect()}
+    assert plain == {"a": 1, "b": 1, "c": 1} and literal == {"a": 2, "b": 2, "c": 1}
