@@ -36,8 +36,23 @@ def row_copies(df: DataFrame, name: str = "copias") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
-    """Emit each row ``times`` times (0 drops it); the inverse of ``row_copies``."""
-    return (df.where(F.col(times) > 0)
-            .withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col(times).cast("int"))))
-            .drop("_rep"))
+# Copies of one row re-created by a single task at most; larger groups are split into chunks.
+REPEAT_CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, times: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Emit each row ``times`` times (0 drops it); the inverse of ``row_copies``.
+
+    A row repeated more than ``chunk`` times is first cut into chunks of at most ``chunk``
+    copies, the chunks are spread over partitions, and each is expanded by its own task, so a
+    group of copies holding a large share of the data is never rebuilt by one task."""
+    n = F.col(times).cast("long")
+    small = df.where((n > 0) & (n <= chunk))
+    small = small.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), n.cast("int")))).drop("_rep")
+    large = (df.where(n > chunk)
+             .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))))
+             .withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+             .repartition(F.col("_chunk"))
+             .withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int"))))
+             .drop("_rep", "_chunk", "_size"))
+    return small.unionByName(large)

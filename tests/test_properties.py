@@ -75,3 +75,11 @@ def test_inline_and_bucketed_band_lookups_agree(spark, monkeypatch_module, spec,
     for i, x in enumerate(xs):
         matches = [r for r in rows if x is not None and r[0] <= x <= r[1]]
         assert inline[i][1] == len(matches)
+
+
+def test_large_copy_groups_are_expanded_in_chunks(spark):
+    from liquida.operators.dedup import repeat_rows
+    df = spark.createDataFrame([("hot", 2500), ("cold", 3), ("none", 0)], "k string, n bigint")
+    out = repeat_rows(df, "n", chunk=1000)
+    assert dict(Counter(r.k for r in out.collect())) == {"hot": 2500, "cold": 3}
+    assert out.rdd.getNumPartitions() > 1
