@@ -280,8 +280,10 @@ def member_report(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERI
 
 
 def _first_run(spark, data_dir, period, as_of) -> ReportRun:
+    """A run on empty outputs; the summary (one row per member) is stored once, so the
+    several reads of the insert and grading steps do not recompute it from the readings."""
     t = Tables(spark, data_dir)
-    return report_run(member_summary(t, period, as_of), t.band_set(USAGE_BANDS), None)
+    return report_run(cut_lineage(member_summary(t, period, as_of)), t.band_set(USAGE_BANDS), None)
 
 
 def member_usage_grades(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
