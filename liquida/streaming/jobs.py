@@ -28,7 +28,7 @@ from liquida.operators.lookups import DUPLICATE_KEY, bounded_broadcast
 from liquida.operators.quality import mark_winners
 from liquida.plans.credit import STATE_COLUMNS
 from liquida.session import run_dir
-from liquida.sources.tables import CREDIT_IMAGE, MONEY, SCHEMAS, Tables
+from liquida.sources.tables import CREDIT_IMAGE, SCHEMAS, Tables
 from liquida.streaming.sources import BatchTable, table_stream
 
 READING_KEY = ["numero_amarre", "rut_socio", "periodo"]

@@ -45,7 +45,10 @@ class BatchTable:
         self.partition_by = partition_by or []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        writer = df.select([f.name for f in self.schema.fields]).write.mode("overwrite")
+        rows = df.select([f.name for f in self.schema.fields])
+        if self.partition_by:
+            rows = rows.sortWithinPartitions(*self.partition_by)
+        writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/batch={batch_id}")
