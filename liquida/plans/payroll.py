@@ -189,6 +189,12 @@ def payroll_all_employees(spark: SparkSession, data_dir: str, period: str = DEFA
     return paid(pay(Tables(spark, data_dir), period, transport, meal, as_of, include_idle=True))
 
 
+def payroll_rounded_tenure(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Pay rows of the month with years of service rounded instead of truncated (the reading of
+    the first version of the routine); everything else as in ``payroll``."""
+    return paid(pay(Tables(spark, data_dir), period, tenure_rounding="round"))
+
+
 def payroll_errors(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Lookup faults of the month's payroll, one per routine and employee."""
     return pay_errors(pay(Tables(spark, data_dir), period))
@@ -242,6 +248,15 @@ def employee_education_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                         match_code("_n_edu").alias("codigo"))
 
 
+def employee_education_rate_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Education rate per employee with the literal lookup that joins the rate rows with the
+    staff: a level shared by several employees has several candidates and pays 0."""
+    t = Tables(spark, data_dir)
+    rated = with_education(t.empleado, t.catalog("escolaridad"), staff=t.empleado)
+    return rated.select("run_empleado", as_rate("_edu_rate").alias("tasa"),
+                        match_code("_n_edu").alias("codigo"))
+
+
 def employee_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee codes 100, 110, 120, ... in ascending national-id order."""
     empleado = Tables(spark, data_dir).empleado.select("run_empleado")

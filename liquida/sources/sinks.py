@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -38,11 +37,6 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     fresh.write.mode("append").parquet(path)
 
 
-def month_column(date_col: str, name: str = "mes") -> F.Column:
-    """``yyyy-MM`` partition value of a date column."""
-    return F.date_format(F.col(date_col), "yyyy-MM").alias(name)
-
-
 def write_lines(lines: DataFrame, path: str, order_by: str, text_col: str) -> None:
     """Write report lines as text files, globally in ``order_by`` order."""
     lines.orderBy(order_by).select(text_col).write.mode("overwrite").text(path)
