@@ -91,3 +91,22 @@ def test_receipts_ingest(spark, sf001, scratch, base):
     run(jobs.start_receipts_ingest(table_stream(spark, scratch, "boleta", 1), employees, f"{base}/o", f"{base}/c"))
     assert_same_rows(jobs.receipts_ingest_result(spark, f"{base}/o").collect(),
                      duckdb_rows(sf001, ingest.RECEIPTS_INGEST_SQL))
+
+
+def test_reading_accept_survives_a_restart(spark, sf001, scratch, base):
+    split_table(sf001, scratch, "consumo", 4, only=[1, 3])
+    run(jobs.start_reading_accept(table_stream(spark, scratch, "consumo", 1), f"{base}/o", f"{base}/c"))
+    split_table(sf001, scratch, "consumo", 4, only=[0, 2])
+    run(jobs.start_reading_accept(table_stream(spark, scratch, "consumo", 1), f"{base}/o", f"{base}/c"))
+    accepted = jobs.reading_accept_result(spark, f"{base}/o").collect()
+    assert_same_rows(accepted, duckdb_rows(sf001, ingest.FIRST_READING_PER_KEY_SQL))
+    assert len(accepted) + jobs.reading_reject_log(spark, f"{base}/o").count() == Tables(spark, sf001).consumo.count()
+
+
+def test_member_usage_survives_a_restart(spark, sf001, scratch, base):
+    split_table(sf001, scratch, "consumo", 4, only=[0, 3])
+    run(jobs.start_member_usage(table_stream(spark, scratch, "consumo", 1), f"{base}/o", f"{base}/c"))
+    split_table(sf001, scratch, "consumo", 4, only=[1, 2])
+    run(jobs.start_member_usage(table_stream(spark, scratch, "consumo", 1), f"{base}/o", f"{base}/c"))
+    batch = marina.member_period_usage(marina.counted_readings(Tables(spark, sf001).consumo)).drop("lecturas")
+    assert_same_rows(jobs.member_usage_result(spark, f"{base}/o").collect(), batch.collect())
