@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from liquida.functions.expressions import apply_rate, concat_text, money, parse_period
 from liquida.operators.errors import number_errors
-from liquida.operators.lookups import NO_DATA_FOUND, band_lookup, bounded_broadcast, key_lookup
+from liquida.operators.joins import join_dimension
+from liquida.operators.lookups import NO_DATA_FOUND, band_lookup, key_lookup
 from liquida.sources.sinks import overwrite_partitions
 
 DEFAULT_PERIOD = "08/2023"
@@ -70,7 +71,7 @@ def checked_out(stays: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
 
 def tour_amount(h: HotelInputs) -> DataFrame:
     """Tour charges per guest over all dates; 0 without tours."""
-    priced = h.tours_taken.join(bounded_broadcast(h.tours), "id_tour")
+    priced = join_dimension(h.tours_taken, h.tours, ["id_tour"])
     per_guest = priced.groupBy("id_huesped").agg(
         F.sum(F.col("valor_tour") * F.col("num_personas")).alias("_tours"))
     return (h.guests.select("id_huesped").join(per_guest, "id_huesped", "left")

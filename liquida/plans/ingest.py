@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from liquida.functions.expressions import PERIOD_LABEL_PATTERN
 from liquida.operators.dedup import latest_per_key, repeat_rows, row_copies
 from liquida.operators.errors import number_errors
-from liquida.operators.lookups import DUPLICATE_KEY, bounded_broadcast
+from liquida.operators.joins import join_dimension
+from liquida.operators.lookups import DUPLICATE_KEY
 from liquida.operators.quality import insert_or_reject, mark_winners
 from liquida.sources.sinks import overwrite_partitions
 from liquida.sources.tables import Tables
@@ -24,15 +25,14 @@ READING_ORDER = ["registrado", "consumo_agua", "consumo_luz"]
 
 
 def _known(keys: DataFrame, column: str, flag: str) -> DataFrame:
-    return bounded_broadcast(keys.select(column).where(F.col(column).isNotNull()).distinct()
-                             .withColumn(flag, F.lit(True)))
+    return keys.select(column).where(F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
 def reading_checks(t: Tables) -> DataFrame:
     """Raw readings with ``motivo``: the first failing check, NULL when the row passes."""
     consumo = t.consumo
-    checked = (consumo.join(_known(t.amarre, "numero_amarre", "_berth"), "numero_amarre", "left")
-               .join(_known(t.socio, "rut_socio", "_member"), "rut_socio", "left"))
+    checked = join_dimension(consumo, _known(t.amarre, "numero_amarre", "_berth"), ["numero_amarre"], "left")
+    checked = join_dimension(checked, _known(t.socio, "rut_socio", "_member"), ["rut_socio"], "left")
     reason = (F.when(F.col("consumo_agua").isNull() | F.col("consumo_luz").isNull(), F.lit("NULL_VALUE"))
               .when(~F.coalesce(F.col("periodo").rlike(PERIOD_LABEL_PATTERN), F.lit(False)), F.lit("BAD_PERIOD"))
               .when(F.col("_berth").isNull(), F.lit("UNKNOWN_BERTH"))
@@ -97,7 +97,7 @@ def reading_insert_or_reject(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_checks(t: Tables) -> DataFrame:
     """Raw receipts with ``motivo``: NULL_AMOUNT or UNKNOWN_EMPLOYEE, NULL when the row passes."""
     boleta = t.boleta
-    checked = boleta.join(_known(t.empleado, "run_empleado", "_known"), "run_empleado", "left")
+    checked = join_dimension(boleta, _known(t.empleado, "run_empleado", "_known"), ["run_empleado"], "left")
     reason = (F.when(F.col("monto_total_boleta").isNull(), F.lit("NULL_AMOUNT"))
               .when(F.col("_known").isNull(), F.lit("UNKNOWN_EMPLOYEE")))
     return checked.select(*boleta.columns, reason.alias("motivo"))

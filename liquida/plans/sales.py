@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from liquida.functions.expressions import (apply_rate, as_rate, concat_text, money, parse_period)
 from liquida.operators.changes import accumulate_totals, guarded_sum
 from liquida.operators.errors import number_errors
-from liquida.operators.lookups import (TOO_MANY_ROWS, band_lookup, bounded_broadcast, key_lookup,
-                                       match_code)
+from liquida.operators.joins import join_dimension
+from liquida.operators.lookups import TOO_MANY_ROWS, band_lookup, key_lookup, match_code
 from liquida.session import cut_lineage
 from liquida.sources.sinks import overwrite_partitions
 from liquida.sources.tables import Tables
@@ -74,10 +74,10 @@ def settle(t: Tables, period: str | None = DEFAULT_PERIOD) -> DataFrame:
         orders = orders.where(parse_period(period, "MMYYYY").contains("fec_orden"))
     orders = unique_orders(orders.select("id_orden", "numvendedor", "fec_orden", "subtotal"))
     sellers = with_store(with_status(t.vendedor, t.catalog("estado_vendedor")), t.catalog("tienda"))
-    sellers = bounded_broadcast(sellers.where(F.col("_n_status") >= 1).select(
+    sellers = sellers.where(F.col("_n_status") >= 1).select(
         "numvendedor", "runvendedor", "nombrevendedor", "tienda", "_n_status", "_n_store",
-        F.col("_status_name").alias("estado"), commission_rate().alias("_rate")))
-    rows = orders.join(sellers, "numvendedor")
+        F.col("_status_name").alias("estado"), commission_rate().alias("_rate"))
+    rows = join_dimension(orders, sellers, ["numvendedor"])
     rows = band_lookup(rows, F.coalesce(F.col("subtotal"), F.lit(0)), t.band_set(ALLOWANCE_BANDS),
                        ["valor"], "_n_band")
     if period is not None:
@@ -217,7 +217,7 @@ def ingest_orders(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Split the raw order feed into (orders of known sellers, one per id; quarantined rows)."""
     orden = t.orden
     sellers = t.vendedor.select("numvendedor").distinct().withColumn("_known", F.lit(True))
-    tagged = orden.join(bounded_broadcast(sellers), "numvendedor", "left")
+    tagged = join_dimension(orden, sellers, ["numvendedor"], "left")
     known = tagged.where(F.col("_known").isNotNull()).select(orden.columns)
     quarantine = (tagged.where(F.col("_known").isNull()).select(orden.columns)
                   .withColumn("motivo", F.lit("UNKNOWN_SELLER")))

@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liquida.functions.expressions import money
 from liquida.operators.dedup import first_per_key, latest_per_key, repeat_rows, row_copies
-from liquida.operators.lookups import DUPLICATE_KEY, bounded_broadcast
+from liquida.operators.joins import join_dimension
+from liquida.operators.lookups import DUPLICATE_KEY
 from liquida.operators.quality import mark_winners
 from liquida.plans.credit import STATE_COLUMNS
 from liquida.session import run_dir
@@ -232,8 +233,8 @@ def start_receipts_ingest(receipts: DataFrame, employees: DataFrame, out: str, c
                           trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Two queries over the same stream: accepted receipts (known employee, amount present,
     one per number) by month of sale, and the quarantine with a reason."""
-    known = bounded_broadcast(employees.select("run_empleado").distinct().withColumn("_known", F.lit(True)))
-    checked = receipts.join(known, "run_empleado", "left").withColumn(
+    known = employees.select("run_empleado").distinct().withColumn("_known", F.lit(True))
+    checked = join_dimension(receipts, known, ["run_empleado"], "left").withColumn(
         "motivo", F.when(F.col("monto_total_boleta").isNull(), F.lit("NULL_AMOUNT"))
         .when(F.col("_known").isNull(), F.lit("UNKNOWN_EMPLOYEE")))
     cols = [f.name for f in SCHEMAS["boleta"].fields]
