@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liquida.functions.expressions import money
-from liquida.operators.changes import change_images, clamp_below, update_where
+from liquida.operators.changes import clamp_below, update_where
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.intervals import interval_min
 from liquida.session import cut_lineage
@@ -108,9 +108,17 @@ class CreditStateTable:
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed, one row per ``seq``: for queries that emit a row per change."""
     return unique_changes(Tables(spark, data_dir).cambio_credito)
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as delivered: for queries that keep the highest-seq change per customer or
+    day, which redelivered copies (identical rows) cannot change, so no de-duplicating
+    shuffle is needed."""
+    return Tables(spark, data_dir).cambio_credito
+
+
 def _before(day: dt.date) -> F.Column:
     return F.col("cambiado") < F.lit(dt.datetime.combine(day, dt.time()))
 
@@ -119,17 +127,40 @@ def _before(day: dt.date) -> F.Column:
 
 def credit_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current credit state per customer from the whole change feed."""
-    return current_state(_changes(spark, data_dir))
+    return current_state(_feed(spark, data_dir))
+
+
+def states_at(changes: DataFrame, cutoffs: dict[str, dt.date]) -> DataFrame:
+    """Per customer, its last change before each cutoff, in one grouped pass over the feed:
+    one struct column (seq, op, image) per cutoff name, NULL when it had no change yet."""
+    packed = F.struct("seq", "op", "despues")
+    return changes.groupBy("id_cliente").agg(
+        *[F.max(F.when(_before(day), packed)).alias(name) for name, day in cutoffs.items()])
+
+
+def _image_at(name: str) -> F.Column:
+    """The customer's row as of a cutoff, NULL when absent (no change yet, or deleted)."""
+    last = F.col(name)
+    return F.when(last.isNotNull() & (last["op"] != "D"),
+                  F.struct(F.col("id_cliente"), last["despues"]["nombre"].alias("nombre"),
+                           last["despues"]["limite_credito"].alias("limite_credito")))
 
 
 def credit_snapshot_changes(spark: SparkSession, data_dir: str,
                             first: dt.date = dt.date(2024, 1, 1),
                             second: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
-    """Change images between the states before ``first`` and before ``second``."""
-    changes = _changes(spark, data_dir)
-    b = current_state(changes.where(_before(first)))
-    c = current_state(changes.where(_before(second)))
-    return change_images(b, c, ["id_cliente"], ["nombre", "limite_credito"])
+    """Change images between the states before ``first`` and before ``second``, as a diff of
+    the two snapshots would build them (``change_images``), computed without a join: one
+    grouped pass over the feed yields both snapshots of each customer side by side."""
+    states = states_at(_feed(spark, data_dir), {"_b": first, "_c": second})
+    images = states.select("id_cliente", _image_at("_b").alias("antes"), _image_at("_c").alias("despues"))
+    same = (F.col("antes")["nombre"].eqNullSafe(F.col("despues")["nombre"])
+            & F.col("antes")["limite_credito"].eqNullSafe(F.col("despues")["limite_credito"]))
+    op = (F.when(F.col("antes").isNull(), F.lit("I")).when(F.col("despues").isNull(), F.lit("D"))
+          .otherwise(F.lit("U")))
+    changed = (F.col("antes").isNull() != F.col("despues").isNull()) | (
+        F.col("antes").isNotNull() & F.col("despues").isNotNull() & ~same)
+    return images.where(changed).select(op.alias("op"), "id_cliente", "antes", "despues")
 
 
 def credit_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +225,7 @@ def refresh_credit_total(changes: DataFrame, path: str) -> None:
 
 def credit_total_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of all current credit limits and the number of customers."""
-    return credit_totals(current_state(_changes(spark, data_dir)))
+    return credit_totals(current_state(_feed(spark, data_dir)))
 
 
 def refresh_headcount(changes: DataFrame, path: str) -> None:
@@ -204,13 +235,13 @@ def refresh_headcount(changes: DataFrame, path: str) -> None:
 
 def customer_headcount_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of current customers."""
-    return current_state(_changes(spark, data_dir)).agg(F.count(F.lit(1)).alias("clientes"))
+    return current_state(_feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("clientes"))
 
 
 def credit_limit_override(spark: SparkSession, data_dir: str, customer: int | None = None,
                           value: Decimal = Decimal("12000")) -> DataFrame:
     """Set one customer's limit in the current state (default: the smallest id)."""
-    state = current_state(_changes(spark, data_dir))
+    state = current_state(_feed(spark, data_dir))
     target = state.agg(F.min("id_cliente")).scalar() if customer is None else F.lit(customer)
     updated = update_where(state, F.col("id_cliente") == target,
                            {"limite_credito": money(F.lit(value))})
@@ -220,7 +251,7 @@ def credit_limit_override(spark: SparkSession, data_dir: str, customer: int | No
 def credit_cap_batch(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Cap the limits of customers inserted or updated on ``day`` (default: the latest day of
     the feed) at five times the smallest positive limit after that day's changes."""
-    changes = _changes(spark, data_dir)
+    changes = _feed(spark, data_dir)
     if day is None:
         day = changes.agg(F.to_date(F.max("cambiado"))).first()[0]
     next_day = day + dt.timedelta(days=1)
@@ -256,7 +287,7 @@ def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     fixpoint of "minimum over segments capped with the series". Starting from the uncapped
     minimum, each round is one distributed aggregation and fixes at least the earliest wrong
     day; the series is bounded by the day span and lives on the driver."""
-    changes = _changes(spark, data_dir)
+    changes = _feed(spark, data_dir)
     first_day = changes.agg(F.to_date(F.min("cambiado"))).first()[0]
     if first_day is None:
         return spark.createDataFrame([], "id_cliente bigint, nombre string, limite_credito decimal(18,2)")
