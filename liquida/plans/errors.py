@@ -26,7 +26,8 @@ def merged_faults(t: Tables) -> DataFrame:
 
 def append_error_log(faults: DataFrame, path: str) -> None:
     """Append faults to the shared log, numbering them after the highest stored id."""
-    stored = read_stored(faults.sparkSession, path, number_errors(faults.limit(0), LOG_COLUMNS[:3]))
+    shape = faults.select(F.lit(None).cast("bigint").alias("id_error"), *faults.columns)
+    stored = read_stored(faults.sparkSession, path, shape)
     number_errors(faults, ["origen", "clave", "rutina"], after=max_id(stored)).write.mode("append").parquet(path)
 
 
