@@ -14,16 +14,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liquida.operators import lookups
-
+# Dimensions and lookup tables at or below this many rows are broadcast; larger ones are joined
+# with salts.
+BROADCAST_ROWS = 200_000
 SALTS = 16
 
 
+def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, checked without counting past the bound."""
+    bound = BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows (checked)."""
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
                    salts: int = SALTS) -> DataFrame:
     """``fact.join(dim, keys, how)`` for a dimension with at most one row per key (``inner``,
     ``left``, ``left_semi`` or ``left_anti``), broadcast when small, salted otherwise."""
-    if dim.limit(lookups.BROADCAST_ROWS + 1).count() <= lookups.BROADCAST_ROWS:
+    if is_bounded(dim):
         return fact.join(F.broadcast(dim), keys, how)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in fact.columns]), F.lit(salts))
     salted_fact = fact.withColumn("_salt", salt)

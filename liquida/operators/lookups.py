@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liquida.functions.expressions import col
+from liquida.operators.joins import join_dimension
 
 NO_DATA_FOUND = "NO_DATA_FOUND"
 TOO_MANY_ROWS = "TOO_MANY_ROWS"
 DUPLICATE_KEY = "DUPLICATE_KEY"
 
-# Lookup tables at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 200_000
 # Band tables at or below this many rows are inlined into the plan as a literal array.
 INLINE_BANDS = 5_000
 
@@ -34,13 +33,6 @@ def match_code(n: str | Column) -> Column:
     return F.when(n == 0, F.lit(NO_DATA_FOUND)).when(n > 1, F.lit(TOO_MANY_ROWS))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows (checked)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def key_lookup(df: DataFrame, dim: DataFrame, left_key: str | Column, dim_key: str,
                values: dict[str, Column], n_col: str) -> DataFrame:
     """Attach ``n_col`` (matches of ``left_key`` in ``dim``) and the aggregated ``values``.
@@ -51,8 +43,8 @@ def key_lookup(df: DataFrame, dim: DataFrame, left_key: str | Column, dim_key: s
     """
     reduced = dim.groupBy(F.col(dim_key).alias("_lookup_key")).agg(
         F.count(F.lit(1)).alias(n_col), *[agg.alias(name) for name, agg in values.items()])
-    reduced = bounded_broadcast(reduced)
-    joined = df.join(reduced, col(left_key) == reduced["_lookup_key"], "left")
+    keyed = df.withColumn("_lookup_key", col(left_key))
+    joined = join_dimension(keyed, reduced, ["_lookup_key"], "left")
     return joined.drop("_lookup_key").withColumn(n_col, F.coalesce(F.col(n_col), F.lit(0)))
 
 

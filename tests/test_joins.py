@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from liquida.operators import lookups
+from liquida.operators import joins
 from liquida.operators.joins import join_dimension
-from liquida.plans import ingest, sales
+from liquida.plans import ingest, payroll, sales
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -17,14 +17,16 @@ def test_salted_join_equals_plain_join(spark, monkeypatch, how):
                                  "k bigint, v string").repartition(4)
     dim = spark.createDataFrame([(1, "one"), (2, "two")], "k bigint, name string")
     expected = sorted(map(tuple, fact.join(dim, ["k"], how).collect()), key=str)
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     salted = join_dimension(fact, dim, ["k"], how, salts=8)
     assert sorted(map(tuple, salted.select(*fact.join(dim, ["k"], how).columns).collect()), key=str) == expected
 
 
 @pytest.mark.parametrize("query,sql", [(sales.seller_settlement, sales.SELLER_SETTLEMENT_SQL),
                                        (ingest.readings_ingest, ingest.READINGS_INGEST_SQL),
-                                       (ingest.receipts_ingest, ingest.RECEIPTS_INGEST_SQL)])
+                                       (ingest.receipts_ingest, ingest.RECEIPTS_INGEST_SQL),
+                                       (payroll.payroll, payroll.PAYROLL_SQL),
+                                       (sales.seller_store_address, sales.SELLER_STORE_ADDRESS_SQL)])
 def test_queries_on_the_salted_path(spark, sf001, monkeypatch, query, sql):
-    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert_same_rows(query(spark, sf001).collect(), duckdb_rows(sf001, sql))
