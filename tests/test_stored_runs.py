@@ -95,3 +95,18 @@ def test_one_row_refresh_tables(spark, sf001):
     credit.refresh_headcount(changes, f"{out}/clientes")
     assert spark.read.parquet(f"{out}/clientes").collect()[0].clientes == credit.current_state(changes).count()
     assert spark.read.parquet(f"{out}/total").count() == 1
+
+
+def test_backfill_replaces_only_the_periods_it_computes(spark, sf001):
+    from liquida.plans import marina
+    t = Tables(spark, sf001)
+    path = run_dir(spark, "backfill_test")
+    everything = marina.member_summary_all_periods(t)
+    marina.write_summaries_by_period(everything, path)
+    before = spark.read.parquet(path)
+    others = sorted(map(tuple, before.where("periodo_consulta <> '02-2024'").collect()), key=str)
+    early = t.consumo.where("registrado < timestamp'2024-03-10 00:00:00'")
+    marina.write_summaries_by_period(marina.member_summary(t, "02-2024", consumo=early), path)
+    after = spark.read.parquet(path)
+    assert sorted(map(tuple, after.where("periodo_consulta <> '02-2024'").collect()), key=str) == others
+    assert after.where("periodo_consulta = '02-2024'").count() == t.socio.count()
