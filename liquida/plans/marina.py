@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from liquida.functions.expressions import concat_text, tenure_years
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.errors import number_errors
+from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code, strict_value
 from liquida.operators.quality import insert_or_reject
 from liquida.session import cut_lineage, run_dir
@@ -140,8 +141,8 @@ def member_summary_all_periods(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> Dat
                .join(boats, "rut_socio", "left")
                .join(berths, "rut_socio", "left")
                .withColumn("periodo_consulta", F.explode(periods)))
-    summary = (members.join(usage, ["rut_socio", "periodo_consulta"], "left")
-               .join(F.broadcast(means), "periodo_consulta", "left"))
+    summary = join_dimension(members.join(usage, ["rut_socio", "periodo_consulta"], "left"),
+                             means, ["periodo_consulta"], "left")
     used = F.coalesce(F.col("total_consumo_agua_luz"), F.lit(0)).cast("bigint")
     return summary.select(
         "rut_socio", "periodo_consulta", "antiguedad",
