@@ -34,6 +34,8 @@ from liquida.streaming.sources import BatchTable, table_stream
 
 READING_KEY = ["numero_amarre", "rut_socio", "periodo"]
 AVAILABLE_NOW = {"availableNow": True}
+# Stored batches merged into a snapshot every this many micro-batches.
+COMPACT_EVERY = 50
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "update", sink=None,
@@ -148,9 +150,11 @@ USAGE = T.StructType([T.StructField("rut_socio", T.StringType()), T.StructField(
                       T.StructField("consumo_total", T.LongType())])
 
 
-def start_member_usage(readings: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
+def start_member_usage(readings: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                       compact_every: int = COMPACT_EVERY):
     """Latest reading per (berth, member, period) in the state store; per batch, the totals of
-    the (member, period) pairs it touched are recomputed from the stored latest readings."""
+    the (member, period) pairs it touched are recomputed from the stored latest readings.
+    Every ``compact_every`` batches the stored readings are compacted (0: never)."""
     spark = readings.sparkSession
     latest = readings.groupBy(*READING_KEY).agg(
         F.max(F.struct("registrado", "consumo_agua", "consumo_luz")).alias("r"))
@@ -168,6 +172,9 @@ def start_member_usage(readings: DataFrame, out: str, checkpoint: str, trigger:
                  .agg(F.coalesce(F.sum(F.col("consumo_agua") + F.col("consumo_luz")), F.lit(0))
                       .cast("bigint").alias("consumo_total")))
         totals.write(usage, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            stored.compact(batch_id, lambda df: latest_per_key(df, READING_KEY, ["registrado", "consumo_agua",
+                                                                                 "consumo_luz"]))
 
     return _start(latest, checkpoint, trigger, sink=sink)
 
@@ -184,8 +191,10 @@ REJECT = T.StructType([*READING.fields, T.StructField("codigo", T.StringType()),
 ACCEPT_ORDER = ["registrado", "consumo_agua", "consumo_luz"]
 
 
-def start_reading_accept(readings: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
+def start_reading_accept(readings: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                         compact_every: int = COMPACT_EVERY):
     """Accept the first reading per key by load time; log every later one as a reject.
+    Every ``compact_every`` batches the accepted readings are compacted (0: never).
 
     Each batch is merged against the batches stored before it, so a replayed batch writes
     the same rows again, and an earlier reading arriving late takes over its key (the
@@ -212,6 +221,8 @@ def start_reading_accept(readings: DataFrame, out: str, checkpoint: str, trigger
         lost = repeat_rows(extra, "_times").select(*cols).unionByName(
             was_winner.where(~F.col("_still")).select(*cols))
         rejects.write(lost.withColumn("codigo", F.lit(DUPLICATE_KEY)).withColumn("lote", F.lit(batch_id)), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            accepted.compact(batch_id, lambda df: first_per_key(df, READING_KEY, ACCEPT_ORDER))
         prior.unpersist()
         winners.unpersist()
 

@@ -110,3 +110,16 @@ def test_member_usage_survives_a_restart(spark, sf001, scratch, base):
     run(jobs.start_member_usage(table_stream(spark, scratch, "consumo", 1), f"{base}/o", f"{base}/c"))
     batch = marina.member_period_usage(marina.counted_readings(Tables(spark, sf001).consumo)).drop("lecturas")
     assert_same_rows(jobs.member_usage_result(spark, f"{base}/o").collect(), batch.collect())
+
+
+def test_compacted_streams_equal_batch(spark, sf001, scratch, base):
+    split_table(sf001, scratch, "consumo", 5)
+    run(jobs.start_reading_accept(table_stream(spark, scratch, "consumo", 1), f"{base}/a", f"{base}/ca",
+                                  compact_every=2))
+    run(jobs.start_member_usage(table_stream(spark, scratch, "consumo", 1), f"{base}/u", f"{base}/cu",
+                                compact_every=2))
+    assert_same_rows(jobs.reading_accept_result(spark, f"{base}/a").collect(),
+                     duckdb_rows(sf001, ingest.FIRST_READING_PER_KEY_SQL))
+    batch = marina.member_period_usage(marina.counted_readings(Tables(spark, sf001).consumo)).drop("lecturas")
+    assert_same_rows(jobs.member_usage_result(spark, f"{base}/u").collect(), batch.collect())
+    assert spark.read.parquet(f"{base}/a/aceptadas_snapshots_index").count() == 2
