@@ -56,6 +56,12 @@ def number_to_text(c: str | Column) -> Column:
     return F.when(text.contains("."), stripped).otherwise(text)
 
 
+def start_of_day(day: dt.date) -> Column:
+    """Midnight of ``day`` as a wall-clock timestamp, comparable with the stored load times in
+    any session time zone."""
+    return F.to_timestamp_ntz(F.lit(f"{day.isoformat()} 00:00:00"))
+
+
 def tenure_years(as_of: dt.date, start: str | Column, rounding: str = "trunc") -> Column:
     """Whole years between ``start`` and ``as_of``: months_between / 12, truncated toward zero
     (``rounding="trunc"``) or rounded half up (``rounding="round"``)."""

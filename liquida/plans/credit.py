@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liquida.functions.expressions import money
+from liquida.functions.expressions import money, start_of_day
 from liquida.operators.changes import clamp_below, update_where
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.intervals import interval_min
@@ -120,7 +120,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _before(day: dt.date) -> F.Column:
-    return F.col("cambiado") < F.lit(dt.datetime.combine(day, dt.time()))
+    return F.col("cambiado") < start_of_day(day)
 
 
 # ---------------------------------------------------------------- queries over a table folder

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liquida.functions.expressions import concat_text, tenure_years
+from liquida.functions.expressions import concat_text, start_of_day, tenure_years
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
@@ -323,7 +323,7 @@ def member_report_after_late_readings(spark: SparkSession, data_dir: str,
     and return the stored summaries: the rerun keeps the first values."""
     t = Tables(spark, data_dir)
     store = ReportStore(spark, run_dir(spark, "member_report_late"))
-    early = t.consumo.where(F.col("registrado") < F.lit(dt.datetime.combine(cutoff, dt.time())))
+    early = t.consumo.where(F.col("registrado") < start_of_day(cutoff))
     run_member_report(t, store, period, as_of, consumo=early)
     run_member_report(t, store, period, as_of)
     return store.load().summary.where(F.col("periodo_consulta") == F.lit(period))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liquida.functions.expressions import (apply_rate, as_rate, concat_text, money, number_to_text,
-                                           parse_period, percent_to_rate, tenure_years)
+                                           parse_period, percent_to_rate, start_of_day, tenure_years)
 from liquida.operators.errors import number_errors
 from liquida.operators.lookups import band_lookup, key_lookup, match_code
 from liquida.operators.sequence import assign_sequence
@@ -217,7 +217,7 @@ def payroll_rerun_after_late_receipts(spark: SparkSession, data_dir: str,
     return the stored pay rows of the month: the rerun replaced the first run's rows."""
     t = Tables(spark, data_dir)
     out = run_dir(spark, "payroll_rerun")
-    early = t.boleta.where(F.col("registrado") < F.lit(dt.datetime.combine(cutoff, dt.time())))
+    early = t.boleta.where(F.col("registrado") < start_of_day(cutoff))
     run_payroll(t, out, period, boleta=early)
     run_payroll(t, out, period)
     p = parse_period(period, "MMYYYY")

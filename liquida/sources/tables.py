@@ -2,7 +2,7 @@
 
 Tables are read with their declared schema, so a file with drifted types fails early and
 Parquet column pruning and filter push-down still apply. Money is ``decimal(18,2)`` and
-rates ``decimal(9,6)``; load times are timestamps.
+rates ``decimal(9,6)``; load times are wall-clock timestamps (``timestamp_ntz``).
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-S, L, D, TS = T.StringType(), T.LongType(), T.DateType(), T.TimestampType()
+# Load and change times are stored as wall-clock times (no zone); reading them as such keeps
+# their calendar day and every cutoff independent of the session time zone.
+S, L, D, TS = T.StringType(), T.LongType(), T.DateType(), T.TimestampNTZType()
 
 CREDIT_IMAGE = _schema(("id_cliente", L), ("nombre", S), ("limite_credito", MONEY))
 

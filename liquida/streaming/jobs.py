@@ -51,7 +51,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "update",
 # ---------------------------------------------------------------- credit state
 
 CREDIT_LAST = T.StructType([T.StructField("id_cliente", T.LongType()), T.StructField("seq", T.LongType()),
-                            T.StructField("op", T.StringType()), T.StructField("cambiado", T.TimestampType()),
+                            T.StructField("op", T.StringType()), T.StructField("cambiado", T.TimestampNTZType()),
                             T.StructField("despues", CREDIT_IMAGE)])
 
 
