@@ -52,7 +52,7 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
     counts = np.diff(found.offsets)
     value = np.full(max(0, len(word) - words + 1), words, np.uint64)
     for i in range(words):
-        value = (value ^ word[i:len(word) - words + 1 + i]) * MIX
+        value = (value ^ word[i:i + len(value)]) * MIX
         value ^= value >> np.uint64(32)
     sizes = np.where(counts >= words, counts - words + 1, np.minimum(counts, 1))
     offsets = np.append(0, np.cumsum(sizes))
