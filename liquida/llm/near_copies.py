@@ -2,9 +2,10 @@
 
 Two documents link when their shingle sets have a similarity of at least the threshold. The search
 is exact. Ordered from rare to common shingles, linked sets must share one of their first few, so
-documents meet in blocks by those. Inside a block a signature tree finds the links: each node holds
-a bitmap of all shingles below it and the range of their sets' sizes, and two nodes are compared
-further only if the shingles that both may hold could suffice for a link.
+documents meet in blocks by those. Inside a block a signature tree finds what may link: each node
+holds a bitmap of all shingles below it and the range of their sets' sizes, and two nodes are compared
+further only if the shingles that both may hold could suffice for a link. Only documents that pass
+this test, on small bitmaps, are compared by their sets.
 
 Groups of copies don't grow into pairs. Equal sets are one member, documents that are already
 connected aren't compared again, and a block too large for a task is split into a grid.
@@ -35,6 +36,8 @@ COMMON = 200_000
 OFTEN = 4
 # Sets that a task compares at most; larger blocks are split into a grid of such tasks.
 BLOCK_SETS = 4000
+# Bytes of text that are cut into shingles at once.
+SHINGLED_BYTES = 6 << 20
 # Children of a node of the tree, and pairs of nodes that are compared at once.
 FAN = 4
 AT_ONCE = 50_000
@@ -73,7 +76,7 @@ def common_shingles(documents: DataFrame, text: str, words: int, most: int = COM
     shingles, so that common ones bring few documents together; any order gives the same links."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SHINGLED_BYTES):
             value = np.sort(shingle_hashes(batch.column(text), words)[0])
             starts = np.flatnonzero(np.append(True, value[1:] != value[:-1])) if len(value) else np.zeros(0, int)
             n = np.diff(starts, append=len(value))
@@ -109,11 +112,12 @@ def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 def describe(documents: DataFrame, key: str, text: str, words: int, percent: int, common) -> DataFrame:
     """By document: ``id``, ``size`` and ``digest`` of its set, and ``first``, the shingles that a linked set of
-    the same size or smaller may share first; among them ``own``, those for one of the same size or larger."""
+    the same size or smaller may share first; among them ``own``, those for one of the same size or larger;
+    and ``bits``, the set's bitmap."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SHINGLED_BYTES):
             sets = list(ordered_sets(batch.column(text), words, shared.value))
             size = np.fromiter(map(len, sets), np.int64, len(sets))
             reach = np.where(size > 0, size + 1 - -(-percent * size // 100), 0)
@@ -121,23 +125,30 @@ def describe(documents: DataFrame, key: str, text: str, words: int, percent: int
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key).cast(pa.int64()), pa.array(size), pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(reach)), pa.int32()), pa.array(first)),
-                 pa.array(size + 1 - needed(size, size, percent), pa.int32())], ["id", "size", "digest", "first", "own"])
+                 pa.array(size + 1 - needed(size, size, percent), pa.int32()), pa.array([bitmap(s) for s in sets], pa.binary())],
+                ["id", "size", "digest", "first", "own", "bits"])
 
-    return documents.select(key, text).mapInArrow(read, "id long, size long, digest binary, first array<long>, own int")
+    return documents.select(key, text).mapInArrow(read, "id long, size long, digest binary, first array<long>, own int, bits binary")
+
+
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle's lowest digits, in a width from two to four times the set's size."""
+    width = 1 << max(6, int(2 * len(shingles)).bit_length())
+    bits = np.zeros(width, bool)
+    bits[shingles & np.asarray(width - 1, shingles.dtype)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 class SignatureTree:
-    """Levels of nodes over sets in order of size, the sets themselves first and one root last.
+    """Levels of nodes over sets, the sets themselves first and one root last. Best built in order of size.
 
     A node has the bits of all its shingles, the smallest and largest size of its sets, and the most
     shingles that one of them has beyond its number of bits."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        sizes = np.array([*map(len, sets)], np.int64)
-        width = 1 << max(9, int(8 * sizes.mean()).bit_length())
-        bits = np.zeros((len(sets), width), bool)
-        bits[np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) % width] = True
-        self.levels = [(np.packbits(bits, axis=1).view(np.uint64), sizes, sizes, sizes - bits.sum(axis=1))]
+    def __init__(self, bitmaps: list[bytes], sizes: np.ndarray):
+        width = min(map(len, bitmaps))  # wider bitmaps are folded
+        marks = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8), axis=0) for b in bitmaps])
+        self.levels = [(marks, sizes, sizes, sizes - np.bitwise_count(marks).sum(axis=1, dtype=np.int64))]
         while len(self.levels[-1][0]) > 1:
             marks, low, high, extra = self.levels[-1]
             starts = np.arange(0, len(marks), FAN)
@@ -166,13 +177,26 @@ class SignatureTree:
             stack += [(level - 1, a[i:i + AT_ONCE], b[i:i + AT_ONCE]) for i in range(0, len(a), AT_ONCE)]
 
 
+def may_link(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may link to another one, by their bitmaps."""
+    found = np.zeros(len(sizes), bool)
+    width = np.array([*map(len, bitmaps)])
+    for narrow in np.unique(width):  # linked sets differ too little in size for more than the next width
+        rows = np.flatnonzero((width == narrow) | (width == 2 * narrow))
+        rows = rows[np.argsort(sizes[rows], kind="stable")]
+        if len(rows) > 1:
+            for a, b in SignatureTree([bitmaps[i] for i in rows], sizes[rows]).candidates(percent):
+                found[rows[a]] = found[rows[b]] = True
+    return found
+
+
 def links_within(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Enough links between the sets to connect all that are connected; those of one ``group`` are already."""
     if len(set(group.tolist())) < 2:
         return []
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets, group, links = [sets[i] for i in order], group[order].copy(), []
-    for a, b in SignatureTree(sets).candidates(percent):
+    for a, b in SignatureTree([bitmap(s) for s in sets], np.array([*map(len, sets)])).candidates(percent):
         while len(a):
             apart = group[a] != group[b]
             a, b = a[apart], b[apart]
@@ -186,36 +210,54 @@ def links_within(sets: list[np.ndarray], group: np.ndarray, percent: int) -> lis
     return links
 
 
-def _compare(members: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Links found in blocks. ``members``: ``block``, ``n`` (members of the block), ``id``, ``component_id``."""
-    parts = F.ceil(F.col("n") / block_sets).cast("int")
+def _cells(members: DataFrame, block_sets: int) -> DataFrame:
+    """``members`` (``block``, ``n`` in the block, ``id``) with the ``cell`` where they are compared. A block of
+    more than ``block_sets`` is dealt into parts, and each two parts share a cell."""
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    cells = (members.withColumn("parts", parts).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("id", "component_id", F.struct("block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("cell")))
-    rows = cells.join(sets, "id").select(F.xxhash64("cell").alias("cell"), "id", "component_id", "shingles")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def found() -> pa.RecordBatch:
-            ids, group = np.array([h[0] for h in held]), np.array([h[1] for h in held])
-            pairs = links_within([np.frombuffer(h[2], np.uint32) for h in held], group, percent)
-            pairs = ids[np.array(pairs, np.int64).reshape(-1, 2)]
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-        cell = None
-        for batch in batches:  # the rows of a cell follow one another
+    return (members.withColumn("parts", F.ceil(F.col("n") / block_sets).cast("int")).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("cell", F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other"))).drop("parts", "own", "other"))
+
+
+def _by_cell(rows: DataFrame, work, schema: str) -> DataFrame:
+    """``work`` on the columns of each cell's rows, ``cell`` first and left out, one cell after another."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, cell = [], None
+        for batch in batches:
             for this, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if this != cell and held:
-                    yield found()
+                    yield work(*zip(*held, strict=True))
                     held = []
                 cell = this
                 held.append(row)
         if held:
-            yield found()
+            yield work(*zip(*held, strict=True))
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, schema)
+
+
+def _possible(members: DataFrame, bitmaps: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """The members of blocks that may link to another one there."""
+
+    def work(block, n, ids, sizes, bits) -> pa.RecordBatch:
+        rows = np.flatnonzero(may_link(bits, np.array(sizes), percent))
+        return pa.RecordBatch.from_arrays([pa.array([c[i] for i in rows], pa.int64()) for c in (block, n, ids)], ["block", "n", "id"])
+
+    rows = _cells(members, block_sets).join(bitmaps, "id").select("cell", "block", "n", "id", "size", "bits")
+    return _by_cell(rows, work, "block long, n long, id long").distinct()
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Links found in blocks. ``members``: ``block``, ``n``, ``id`` and the ``component_id`` known so far."""
+
+    def work(ids, group, shingles) -> pa.RecordBatch:
+        pairs = links_within([np.frombuffer(s, np.uint32) for s in shingles], np.array(group), percent)
+        pairs = np.array(ids)[np.array(pairs, np.int64).reshape(-1, 2)]
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+    rows = _cells(members, block_sets).join(sets, "id").select("cell", "id", "component_id", "shingles")
+    return _by_cell(rows, work, "a long, b long")
 
 
 def connect_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -228,15 +270,16 @@ def connect_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     # Documents with equal sets are one member of the search, under their smallest id.
     equal = described.where("size > 0").groupBy("digest").agg(F.min("id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
     copies = cut_lineage(join_dimension(described.select("id", "digest"), equal.select("digest", "component_id"), ["digest"]).where("id <> component_id").select("id", "component_id"))
-    shared = cut_lineage(_shared_first(join_dimension(described.select("id", "own", "first"), copies.select("id"), ["id"], "left_anti")))
+    blocks = _shared_first(join_dimension(described.select("id", "own", "first"), copies.select("id"), ["id"], "left_anti"))
+    shared = cut_lineage(_possible(cut_lineage(blocks), described.select("id", "size", "bits"), percent, block_sets))
     sets = cut_lineage(_sets(documents, shared.select("id").distinct(), key, text, words, common))
     # First each document in its largest block only, which connects most copies; then all blocks still apart.
     alone = shared.groupBy("id").agg(F.max(F.struct("n", "block")).alias("b")).select("b.block", "b.n", "id", F.col("id").alias("component_id"))
-    links = cut_lineage(_compare(alone, sets, percent, block_sets))
+    links = cut_lineage(_links(alone, sets, percent, block_sets))
     near = connect(links)
     members = join_dimension(shared, near, ["id"], "left").withColumn("component_id", F.coalesce("component_id", "id"))
     apart = cut_lineage(members).groupBy("block").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).where("a <> b").select("block")
-    links = cut_lineage(links.union(_compare(members.join(apart, "block"), sets, percent, block_sets)))
+    links = cut_lineage(links.union(_links(members.join(apart, "block"), sets, percent, block_sets)))
     near = connect(links.union(copies))
     return (join_dimension(described.select("id", "size"), near, ["id"], "left")
             .select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
@@ -256,7 +299,7 @@ def _sets(documents: DataFrame, ids: DataFrame, key: str, text: str, words: int,
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHINGLED_BYTES):
             sets = [np.unique(s.astype(np.uint32)).tobytes() for s in ordered_sets(batch.column("text"), words, shared.value)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 

@@ -25,7 +25,7 @@ from liquida.session import cut_lineage
 
 LENGTH = 400
 # Bytes of text that are hashed at once, and stretches that are sorted at once, about.
-HASHED_BYTES = 4 << 20
+HASHED_BYTES = 1 << 20
 SORTED_STRETCHES = 50_000
 
 BASE = np.uint64(0xD6E8FEB86659FD93)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from liquida.llm.components import connect
-from liquida.llm.near_copies import SignatureTree, connect_near_copies
+from liquida.llm.near_copies import bitmap, connect_near_copies, may_link
 
 
 def brute_force(texts):
@@ -65,8 +65,8 @@ def test_chains(spark):
 
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 60), min_size=1), min_size=2, max_size=20))
-def test_the_tree_misses_no_link(sets):
-    sets = sorted((np.array(sorted(s), np.uint32) for s in sets), key=len)
-    got = {(i, j) for a, b in SignatureTree(sets).candidates(80) for i, j in zip(a.tolist(), b.tolist(), strict=True)}
-    assert got >= {(i, j) for j in range(len(sets)) for i in range(j)
-                   if 5 * len({*sets[i]} & {*sets[j]}) >= 4 * len({*sets[i]} | {*sets[j]})}
+def test_bitmaps_miss_no_link(sets):
+    found = may_link([bitmap(np.array(sorted(s), np.uint32)) for s in sets], np.array([*map(len, sets)]), 80)
+    for j, b in enumerate(sets):
+        for i, a in enumerate(sets[:j]):
+            assert 5 * len(a & b) < 4 * len(a | b) or found[i] and found[j]
