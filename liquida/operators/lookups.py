@@ -81,18 +81,24 @@ def _inline_band_lookup(df, x, bands, rows, values, n_col, prefix):
 
 
 def _bucketed_band_lookup(df, x, bands, values, n_col, prefix):
-    """Exact range lookup for large band tables: equi-join on value buckets, then ``between``."""
-    width = bands.select(F.percentile_approx(F.col("maximo") - F.col("minimo"), 0.5)).first()[0]
-    width = max(float(width or 1), 1.0)
+    """Exact range lookup for large band tables: equi-join on value buckets, then ``between``.
+
+    A band lies in buckets of the first power of two that is at least its width, so in two or
+    three however wide it is. The distinct values look into one bucket of each width in use."""
+    bands = bands.where("minimo <= maximo").withColumn(
+        "_level", F.ceil(F.log2((F.col("maximo") - F.col("minimo")).cast("double") + 1)).cast("int"))
+    levels = [r[0] for r in bands.select("_level").distinct().collect()]  # at most one per binary digit
 
     def bucket(c: Column) -> Column:
-        return F.floor(c / F.lit(width)).cast("bigint")
+        return F.floor(c.cast("double") / F.pow(F.lit(2.0), F.col("_level"))).cast("bigint")
 
     exploded = bands.select(
-        F.explode(F.sequence(bucket(F.col("minimo")), bucket(F.col("maximo")))).alias("_bucket"),
+        "_level", F.explode(F.sequence(bucket(F.col("minimo")), bucket(F.col("maximo")))).alias("_bucket"),
         "minimo", "maximo", *values)
-    keys = df.select(x.alias("_band_x")).where(F.col("_band_x").isNotNull()).distinct()
-    matched = (keys.join(exploded, bucket(F.col("_band_x")) == exploded["_bucket"])
+    keys = (df.select(x.alias("_band_x")).where(F.col("_band_x").isNotNull()).distinct()
+            .withColumn("_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+            .withColumn("_bucket", bucket(F.col("_band_x"))))
+    matched = (keys.join(exploded, ["_level", "_bucket"])
                .where((F.col("minimo") <= F.col("_band_x")) & (F.col("_band_x") <= F.col("maximo")))
                .groupBy("_band_x")
                .agg(F.count(F.lit(1)).alias(n_col), *[F.first(v).alias(prefix + v) for v in values]))

@@ -253,7 +253,7 @@ def credit_cap_batch(spark: SparkSession, data_dir: str, day: dt.date | None = N
     the feed) at five times the smallest positive limit after that day's changes."""
     changes = _feed(spark, data_dir)
     if day is None:
-        day = changes.agg(F.to_date(F.max("cambiado"))).first()[0]
+        day = changes.agg(F.to_date(F.max("cambiado"))).first()[0] or dt.date(1970, 1, 1)  # any day of an empty feed
     next_day = day + dt.timedelta(days=1)
     prior = merge_state(as_state_rows(changes.where(_before(day))))
     on_day = changes.where(~_before(day) & _before(next_day))

@@ -26,7 +26,7 @@ from liquida.functions.expressions import apply_rate, concat_text, money, parse_
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import NO_DATA_FOUND, band_lookup, key_lookup
-from liquida.sources.sinks import overwrite_partitions
+from liquida.sources.sinks import replace_period
 
 DEFAULT_PERIOD = "08/2023"
 DEFAULT_RATE = 840
@@ -164,8 +164,6 @@ def run_guest_billing(h: HotelInputs, out_dir: str, period: str = DEFAULT_PERIOD
                       agency_rates: dict[str, Decimal] | None = None) -> None:
     """Store the month's bills, points and errors, replacing that month only."""
     billed = bill(h, period, rate, agency_rates).cache()
-    month = F.lit(period)
-    overwrite_partitions(bills(billed).withColumn("periodo", month), f"{out_dir}/detalle", ["periodo"])
-    overwrite_partitions(points(billed).withColumn("periodo", month), f"{out_dir}/puntos", ["periodo"])
-    overwrite_partitions(billing_errors(billed).withColumn("periodo", month), f"{out_dir}/errores", ["periodo"])
+    for name, rows in (("detalle", bills(billed)), ("puntos", points(billed)), ("errores", billing_errors(billed))):
+        replace_period(rows, f"{out_dir}/{name}", {"periodo": period})
     billed.unpersist()

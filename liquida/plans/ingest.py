@@ -17,7 +17,8 @@ from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY
 from liquida.operators.quality import insert_or_reject, mark_winners
-from liquida.sources.sinks import overwrite_partitions
+from liquida.session import cut_lineage
+from liquida.sources.sinks import read_stored, replace_partitions
 from liquida.sources.tables import Tables
 
 READING_KEY = ["numero_amarre", "rut_socio", "periodo"]
@@ -55,10 +56,10 @@ def ingest_readings(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def store_readings(t: Tables, out_dir: str) -> None:
-    """Store kept readings by period and the quarantine by period, replacing those periods."""
+    """Store kept readings by period and the quarantine by period, replacing all that was stored."""
     kept, rejects = ingest_readings(t)
-    overwrite_partitions(kept, f"{out_dir}/consumo", ["periodo"])
-    overwrite_partitions(rejects.withColumn("periodo_carga", F.coalesce("periodo", F.lit("sin_periodo"))),
+    replace_partitions(kept, f"{out_dir}/consumo", ["periodo"])
+    replace_partitions(rejects.withColumn("periodo_carga", F.coalesce("periodo", F.lit("sin_periodo"))),
                          f"{out_dir}/consumo_rechazos", ["periodo_carga"])
 
 
@@ -82,11 +83,19 @@ def insert_readings(consumo: DataFrame, target: DataFrame | None = None) -> Data
 
 
 def store_reading_batch(consumo: DataFrame, out_dir: str, target: DataFrame | None = None) -> None:
-    """Append accepted readings to the keyed table and rejects to the error log (gap-free ids)."""
-    accepted, rejected = insert_or_reject(consumo, READING_KEY, READING_ORDER, target)
+    """Append accepted readings to the keyed table and rejects to the error log, whose ids go on without gaps.
+
+    ``target`` defaults to the keyed table as stored so far."""
+    spark = consumo.sparkSession
+    if target is None:
+        target = read_stored(spark, f"{out_dir}/consumo", consumo)
+    # Stored first: the tables they read are appended to below.
+    accepted, rejected = map(cut_lineage, insert_or_reject(consumo, READING_KEY, READING_ORDER, target))
     accepted.write.mode("append").parquet(f"{out_dir}/consumo")
     errors = rejected.select(*READING_KEY, "registrado", F.lit(DUPLICATE_KEY).alias("codigo"))
-    number_errors(errors, READING_KEY + ["registrado"]).write.mode("append").parquet(f"{out_dir}/errores")
+    log = read_stored(spark, f"{out_dir}/errores", errors.withColumn("id_error", F.lit(0).cast("bigint")))
+    last = log.agg(F.max("id_error")).first()[0] or 0
+    number_errors(errors, READING_KEY + ["registrado"], last).write.mode("append").parquet(f"{out_dir}/errores")
 
 
 def reading_insert_or_reject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +121,11 @@ def ingest_receipts(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def store_receipts(t: Tables, out_dir: str) -> None:
-    """Store receipts by month of sale and the quarantine, replacing the months loaded."""
+    """Store receipts by month of sale and the quarantine, replacing all that was stored."""
     accepted, quarantine = ingest_receipts(t)
     month = F.date_format("fecha", "yyyy-MM")
-    overwrite_partitions(accepted.withColumn("mes", month), f"{out_dir}/boleta", ["mes"])
-    overwrite_partitions(quarantine.withColumn("mes", F.coalesce(month, F.lit("sin_fecha"))),
+    replace_partitions(accepted.withColumn("mes", month), f"{out_dir}/boleta", ["mes"])
+    replace_partitions(quarantine.withColumn("mes", F.coalesce(month, F.lit("sin_fecha"))),
                          f"{out_dir}/boleta_rechazos", ["mes"])
 
 

@@ -16,6 +16,7 @@ Pay rows totalling within fixed ranges also get a salary grade row.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from liquida.operators.errors import number_errors
 from liquida.operators.lookups import band_lookup, key_lookup, match_code
 from liquida.operators.sequence import assign_sequence
 from liquida.session import run_dir
-from liquida.sources.sinks import overwrite_partitions, write_lines
+from liquida.sources.sinks import replace_period, write_lines
 from liquida.sources.tables import Tables
 
 DEFAULT_PERIOD = "062024"
@@ -38,7 +39,7 @@ PAY_COLUMNS = ["mes", "anno", "run_empleado", "nombre", "sueldo_base", "colacion
                "asig_antiguedad", "asig_escolaridad", "comision", "total_haberes"]
 
 # Salary grades: inclusive ranges of the pay total and their names; anything else gets no row.
-GRADE_RANGES = [(400000, 700000, "bajo"), (700001, 900000, "medio"), (900001, None, "alto")]
+GRADE_RANGES = [(400000, 700000, "bajo"), (700001, 900000, "medio"), (Decimal("900000.01"), None, "alto")]
 
 
 def unique_receipts(boleta: DataFrame) -> DataFrame:
@@ -163,12 +164,9 @@ def run_payroll(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD,
     """Store the month's pay, grade and error rows, replacing only that month."""
     rows = pay(t, period, transport, meal, as_of, boleta=boleta).cache()
     pay_rows = paid(rows)
-    partition = ["anno", "mes"]
-    overwrite_partitions(pay_rows, f"{out_dir}/haberes", partition)
-    overwrite_partitions(grades(pay_rows), f"{out_dir}/calificaciones", partition)
     p = parse_period(period, "MMYYYY")
-    overwrite_partitions(pay_errors(rows).withColumn("anno", F.lit(p.year)).withColumn("mes", F.lit(p.month)),
-                         f"{out_dir}/errores", partition)
+    for name, stored in (("haberes", pay_rows), ("calificaciones", grades(pay_rows)), ("errores", pay_errors(rows))):
+        replace_period(stored, f"{out_dir}/{name}", {"anno": p.year, "mes": p.month})
     write_lines(report_lines(pay_rows), f"{out_dir}/lineas/periodo={period}", "posicion", "linea")
     rows.unpersist()
 

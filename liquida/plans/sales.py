@@ -25,7 +25,7 @@ from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import TOO_MANY_ROWS, band_lookup, key_lookup, match_code
 from liquida.session import cut_lineage
-from liquida.sources.sinks import overwrite_partitions
+from liquida.sources.sinks import replace_partitions, replace_period
 from liquida.sources.tables import Tables
 
 DEFAULT_PERIOD = "062024"
@@ -150,12 +150,11 @@ def run_seller_settlement(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD)
     """Store the month's detail rows (replacing that month), its errors and printable lines,
     and upsert the seller totals of the month."""
     settled = cut_lineage(settle(t, period))
-    overwrite_partitions(settled.select(SETTLEMENT_COLUMNS), f"{out_dir}/detalle", ["anno", "mes"])
-    overwrite_partitions(settlement_errors(settled).withColumn("periodo", F.lit(period)),
-                         f"{out_dir}/errores", ["periodo"])
+    p = parse_period(period, "MMYYYY")
+    replace_period(settled.select(SETTLEMENT_COLUMNS), f"{out_dir}/detalle", {"anno": p.year, "mes": p.month})
+    replace_period(settlement_errors(settled), f"{out_dir}/errores", {"periodo": period})
     report_lines(settled).write.mode("overwrite").text(f"{out_dir}/lineas/periodo={period}")
-    overwrite_partitions(seller_totals_from(settled).withColumn("periodo", F.lit(period)),
-                         f"{out_dir}/totales", ["periodo"])
+    replace_period(seller_totals_from(settled), f"{out_dir}/totales", {"periodo": period})
 
 
 # ---------------------------------------------------------------- queries over a table folder
@@ -226,11 +225,11 @@ def ingest_orders(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def store_orders(t: Tables, out_dir: str) -> None:
     """Load the order feed: accepted orders by month of ``fec_orden``, rejects to quarantine.
-    Months are replaced as a whole, so a rerun or restart neither loses nor repeats orders."""
+    The stored tables are replaced as a whole, so a rerun or restart neither loses nor repeats orders."""
     accepted, quarantine = ingest_orders(t)
-    overwrite_partitions(accepted.withColumn("mes", F.date_format("fec_orden", "yyyy-MM")),
+    replace_partitions(accepted.withColumn("mes", F.date_format("fec_orden", "yyyy-MM")),
                          f"{out_dir}/orden", ["mes"])
-    overwrite_partitions(quarantine.withColumn("mes", F.date_format("fec_orden", "yyyy-MM")),
+    replace_partitions(quarantine.withColumn("mes", F.date_format("fec_orden", "yyyy-MM")),
                          f"{out_dir}/orden_rechazos", ["mes"])
 
 

@@ -1,20 +1,29 @@
 """Idempotent table writers.
 
-Settlement outputs are replaced per period (dynamic partition overwrite), so a rerun of a
-month leaves the same stored state and other months untouched. Append-only logs skip rows
+Settlement outputs are replaced per period, so a rerun of a month leaves nothing of the last run
+and other months untouched. Append-only logs skip rows
 whose key is already stored, so replaying a batch adds nothing twice.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay as stored."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the whole table: partitions that ``df`` no longer has rows for go as well."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
+def replace_period(df: DataFrame, path: str, period: dict[str, object]) -> None:
+    """Replace the partition whose columns have the values of ``period``, also if ``df`` has no rows.
+
+    All rows of ``df`` belong to that period. Other partitions stay as stored."""
+    folder = "/".join(f"{column}={quote(str(value), safe='')}" for column, value in period.items())
+    df.drop(*period).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def replace_table(df: DataFrame, path: str) -> None:

@@ -41,6 +41,14 @@ def test_large_band_tables_take_the_bucketed_join_with_equal_results(spark, monk
     assert _boat_case(spark) == expected
 
 
+def test_wide_bands_in_a_large_table(spark, monkeypatch):
+    bands = spark.createDataFrame([(Decimal(0), Decimal(1), "a"), (Decimal(2), Decimal(3), "b"), (Decimal(4), Decimal(10) ** 12, "c")], BANDS)
+    df = spark.createDataFrame([(Decimal(x),) for x in (1, 3, 4, 5000, 10 ** 12, -1)], "x decimal(18,2)")
+    monkeypatch.setattr(lookups, "INLINE_BANDS", 0)
+    got = {int(r.x): (r.n, r.etiqueta) for r in band_lookup(df, "x", bands, ["etiqueta"], "n").collect()}
+    assert got == {1: (1, "a"), 3: (1, "b"), 4: (1, "c"), 5000: (1, "c"), 10 ** 12: (1, "c"), -1: (0, None)}
+
+
 @pytest.mark.parametrize("usage,expected", [(Decimal("300.5"), 0), (Decimal("1501"), 0), (Decimal("300"), 1)])
 def test_usage_between_bands_matches_nothing(spark, usage, expected):
     bands = spark.createDataFrame([(Decimal(0), Decimal(300), "NORMAL"), (Decimal(301), Decimal(500), "EXCESO"),

@@ -11,21 +11,17 @@ from liquida.sources.tables import Tables
 from tests.tables import write_tables
 
 D = dt.date
-# made-up members: (id, joined); each owns one boat
-MEMBERS = [("4697572", D(2000, 10, 12)), ("4545958", D(2000, 9, 9)), ("4585539", D(2000, 1, 8)),
-           ("4674391", D(2000, 5, 9)), ("4634678", D(2000, 5, 9))]
-# berth -> owner, and water + power per month 01, 02 and 03 of 2024
-BERTHS = {1: ("4697572", [(10, 150), (20, 110), (7, 90)]), 2: ("4545958", [(40, 180), (30, 100), (17, 190)]),
-          3: ("4585539", [(4, 18), (3, 10), (7, 19)]), 4: ("4674391", [(45, 230), (35, 120), (70, 90)]),
-          5: ("4634678", [(50, 280), (60, 200), (70, 290)]), 6: ("4545958", [(14, 80), (13, 101), (17, 99)]),
-          7: ("4634678", [(60, 150), (90, 190), (70, 200)])}
-USAGE_BANDS = [(0, 300, "NORMAL"), (301, 500, "EXCESO"), (501, 800, "SUPER EXCESO"), (801, 1500, "SOBRE CONSUMO")]
-
-EXPECTED = {"4697572": (23, 1, 1, 130, "Menor al promedio", "NORMAL"),
-            "4545958": (23, 1, 2, 244, "Mayor al promedio", "NORMAL"),
-            "4585539": (24, 1, 1, 13, "Menor al promedio", "NORMAL"),
-            "4674391": (24, 1, 1, 155, "Mayor al promedio", "NORMAL"),
-            "4634678": (24, 1, 2, 540, "Mayor al promedio", "SUPER EXCESO")}
+# Invented members (id, joined), each with one boat.
+MEMBERS = [("A1", D(2010, 3, 15)), ("B2", D(2015, 12, 31)), ("C3", D(1999, 7, 1)), ("D4", D(2024, 1, 20)), ("E5", D(2007, 7, 2))]
+# Invented readings: berth -> owner, and water + power in January, February and March. February's mean is 120.
+BERTHS = {1: ("A1", [(9, 61), (12, 33), (8, 8)]), 2: ("B2", [(2, 3), (20, 80), (25, 75)]), 3: ("C3", [(6, 6), (5, 15), (0, 1)]),
+          4: ("B2", [(33, 44), (31, 119), (1, 2)]), 5: ("D4", [(55, 66), (50, 235), (3, 4)]), 6: ("E5", [(7, 8), (40, 80), (5, 6)])}
+USAGE_BANDS = [(0, 99, "BAJO"), (100, 249, "MEDIO"), (250, 999, "ALTO")]
+
+# Years on 1 July 2024, boats, berths, February's usage, its relation to the mean, and the band.
+EXPECTED = {"A1": (14, 1, 1, 45, "Menor al promedio", "BAJO"), "B2": (8, 1, 2, 250, "Mayor al promedio", "ALTO"),
+            "C3": (25, 1, 1, 20, "Menor al promedio", "BAJO"), "D4": (0, 1, 1, 285, "Mayor al promedio", "ALTO"),
+            "E5": (16, 1, 1, 120, "Igual al promedio", "MEDIO")}
 
 
 def seed(spark, folder):
@@ -60,7 +56,7 @@ def test_rerun_adds_only_duplicate_errors(spark, scratch):
     assert (after.summary.count(), after.grades.count()) == counts[:2] == (5, 5)
     errors = after.errors.where("codigo = 'DUPLICATE_KEY'").orderBy("id_error").collect()
     assert [e.id_error for e in errors] == [counts[2] + i for i in range(1, 6)]
-    assert errors[0].mensaje == "Resumen socio 4545958 en el periodo 02-2024 ya ha sido emitido"
+    assert errors[0].mensaje == "Resumen socio A1 en el periodo 02-2024 ya ha sido emitido"
 
 
 def test_period_without_readings_is_equal_to_a_zero_mean(spark, scratch):

@@ -33,20 +33,20 @@ def test_day_month_year_text(spark):
 
 def test_stamp_context(spark):
     at = dt.datetime(2024, 7, 1, 12)
-    row = stamp_context(spark.range(1), "sp_informe", "ana", at).first()
-    assert (row.registrado_en, row.usuario, row.rutina) == (at, "ana", "sp_informe")
+    row = stamp_context(spark.range(1), "monthly_run", "ana", at).first()
+    assert (row.registrado_en, row.usuario, row.rutina) == (at, "ana", "monthly_run")
 
 
 def test_load_typed_converts_text(spark):
-    # made-up seed rows given as text
-    rows = [("4697572", "Ana", "Soto", "Calle 1", "", "12-10-2000"), ("4545958", "Luis", "Paz", "Calle 2", None, "x")]
+    # Invented members and a reading, given as text.
+    rows = [("X-7", "Ana", "Soto", "Calle 1", "", "03-02-2011"), ("Y-8", "Luis", "Paz", "Calle 2", None, "x")]
     df = load_typed(spark, rows, ["rut_socio", "nombre_socio", "apellido_socio", "direccion_socio",
                                   "telefono_socio", "fecha_ingreso"], "socio")
     got = [(r.rut_socio, r.telefono_socio, r.fecha_ingreso) for r in df.collect()]
-    assert got == [("4697572", None, dt.date(2000, 10, 12)), ("4545958", None, None)]
-    readings = load_typed(spark, [("1", "4697572", "01-2024", "10", "150")],
+    assert got == [("X-7", None, dt.date(2011, 2, 3)), ("Y-8", None, None)]
+    readings = load_typed(spark, [("3", "X-7", "05-2024", "21", "64")],
                           ["numero_amarre", "rut_socio", "periodo", "consumo_agua", "consumo_luz"], "consumo")
-    assert readings.first().consumo_luz == 150 and readings.first().registrado is None
+    assert readings.first().consumo_luz == 64 and readings.first().registrado is None
 
 
 def test_delete_where_keeps_null_conditions(spark):
@@ -57,9 +57,9 @@ def test_delete_where_keeps_null_conditions(spark):
 
 def test_tenure_rounding_options(spark):
     from liquida.functions.expressions import tenure_years
-    df = spark.createDataFrame([(dt.date(2000, 10, 12),)], "d date")
+    df = spark.createDataFrame([(dt.date(2011, 9, 3),)], "d date")
     row = df.select(tenure_years(dt.date(2024, 7, 1), "d"), tenure_years(dt.date(2024, 7, 1), "d", "round")).first()
-    assert tuple(row) == (23, 24)
+    assert tuple(row) == (12, 13)
 
 
 def test_strict_member_report_stops_on_a_grade_miss(spark, sf001):
@@ -73,13 +73,13 @@ def test_strict_member_report_stops_on_a_grade_miss(spark, sf001):
 
 def test_salary_grade_boundaries(spark):
     from liquida.plans.payroll import grades
-    totals = ["399999", "400000", "700000.50", "900000", "900001"]
+    totals = ["399999", "400000", "700000.50", "900000", "900000.50"]
     df = spark.createDataFrame([(6, 2024, f"r{i}", Decimal(t)) for i, t in enumerate(totals)],
                                "mes int, anno int, run_empleado string, total_haberes decimal(18,2)")
     got = {r.run_empleado: r.calificacion for r in grades(df).collect()}
     assert got == {"r1": "Total haberes: 400000. Califica como empleado con salario bajo.",
                    "r3": "Total haberes: 900000. Califica como empleado con salario medio.",
-                   "r4": "Total haberes: 900001. Califica como empleado con salario alto."}
+                   "r4": "Total haberes: 900000.5. Califica como empleado con salario alto."}
 
 
 def test_loyalty_points_round_half_up(spark):

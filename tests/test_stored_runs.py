@@ -110,3 +110,22 @@ def test_backfill_replaces_only_the_periods_it_computes(spark, sf001):
     after = spark.read.parquet(path)
     assert sorted(map(tuple, after.where("periodo_consulta <> '02-2024'").collect()), key=str) == others
     assert after.where("periodo_consulta = '02-2024'").count() == t.socio.count()
+
+
+def test_a_rerun_leaves_nothing_of_the_replaced_period(spark, scratch):
+    from liquida.sources.sinks import replace_partitions, replace_period
+    rows = spark.createDataFrame([(1, "05-2024"), (2, "06-2024")], "id long, periodo string")
+    replace_partitions(rows, scratch, ["periodo"])
+    replace_period(rows.limit(0), scratch, {"periodo": "05-2024"})
+    assert [tuple(r) for r in spark.read.parquet(scratch).collect()] == [(2, "06-2024")]
+    replace_partitions(rows.where("id = 1"), scratch, ["periodo"])
+    assert [tuple(r) for r in spark.read.parquet(scratch).collect()] == [(1, "05-2024")]
+
+
+def test_error_ids_go_on_over_batches(spark, sf001, scratch):
+    from liquida.plans.ingest import store_reading_batch
+    batch = Tables(spark, sf001).consumo.limit(50)
+    for _ in range(2):
+        store_reading_batch(batch, scratch)
+    ids = sorted(r.id_error for r in spark.read.parquet(f"{scratch}/errores").collect())
+    assert len(ids) >= 50 and ids == list(range(1, len(ids) + 1))
