@@ -37,7 +37,7 @@ OFTEN = 4
 # Sets that a task compares at most; larger blocks are split into a grid of such tasks.
 BLOCK_SETS = 4000
 # Bytes of text that are cut into shingles at once.
-SHINGLED_BYTES = 6 << 20
+SHINGLED_BYTES = 4 << 20
 # Children of a node of the tree, and pairs of nodes that are compared at once.
 FAN = 4
 AT_ONCE = 50_000

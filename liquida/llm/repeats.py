@@ -26,7 +26,7 @@ from liquida.session import cut_lineage
 LENGTH = 400
 # Bytes of text that are hashed at once, and stretches that are sorted at once, about.
 HASHED_BYTES = 1 << 20
-SORTED_STRETCHES = 50_000
+SORTED_STRETCHES = 20_000
 
 BASE = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -91,12 +91,11 @@ def repeated_columns(texts: list[bytes], anchor: np.ndarray, count: np.ndarray,
     """Which passages of each stretch occur in another one: a row per stretch, a column per distance of the
     passage's start from the anchor. A stretch has ``count`` passages, and its anchor at ``anchor``."""
     reach = length - length // 2
-    sizes = np.array([*map(len, texts)])
     # Columns stand for places relative to the anchor, from reach before it to the end of a passage there.
-    table = np.full((reach + length, len(texts)), END, np.uint8)
-    row = np.repeat(np.arange(len(texts)), sizes)
-    column = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(reach - anchor, sizes)
-    table[column, row] = np.frombuffer(b"".join(texts), np.uint8)
+    table = np.full((len(texts), reach + length), END, np.uint8)
+    for row, (content, start) in enumerate(zip(texts, (reach - anchor).tolist(), strict=True)):
+        table[row, start:start + len(content)] = np.frombuffer(content, np.uint8)
+    table = np.ascontiguousarray(table.T)
     repeated = np.zeros((len(texts), reach + 1), bool)
     order, common = np.arange(len(texts)), np.zeros(len(texts) + 1, np.int64)
     for place in range(reach + length - 1, -1, -1):
