@@ -24,7 +24,7 @@ from liquida.functions.expressions import money, start_of_day
 from liquida.operators.changes import clamp_below, update_where
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.intervals import interval_min
-from liquida.session import cut_lineage
+from liquida.session import cut_lineage, run_dir
 from liquida.sources.sinks import append_new, replace_table
 from liquida.sources.tables import Tables
 
@@ -83,7 +83,7 @@ class CreditStateTable:
         except AnalysisException:  # nothing stored yet
             return self.spark.createDataFrame(
                 [], "id_cliente bigint, nombre string, limite_credito decimal(18,2), "
-                    "ultimo_seq bigint, ultimo_cambio timestamp, eliminado boolean")
+                    "ultimo_seq bigint, ultimo_cambio timestamp_ntz, eliminado boolean")
         if before is not None:
             stored = stored.where(F.col("batch") < F.lit(before))
         return merge_state(stored.drop("batch"))
@@ -107,9 +107,10 @@ class CreditStateTable:
         changed.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed, one row per ``seq``: for queries that emit a row per change."""
-    return unique_changes(Tables(spark, data_dir).cambio_credito)
+def _changes(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
+    """The feed's changes of one kind, one row per ``seq``: for queries that emit a row per change.
+    Copies are identical, so the filter comes first and reaches the scan."""
+    return unique_changes(Tables(spark, data_dir).cambio_credito.where(F.col("op") == op))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +127,10 @@ def _before(day: dt.date) -> F.Column:
 # ---------------------------------------------------------------- queries over a table folder
 
 def credit_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current credit state per customer from the whole change feed."""
-    return current_state(_feed(spark, data_dir))
+    """Current credit state per customer, stored by merging the whole change feed."""
+    table = CreditStateTable(spark, run_dir(spark, "credit_state"))
+    table.merge(_feed(spark, data_dir), 0)
+    return table.current()
 
 
 def states_at(changes: DataFrame, cutoffs: dict[str, dt.date]) -> DataFrame:
@@ -165,7 +168,7 @@ def credit_snapshot_changes(spark: SparkSession, data_dir: str,
 
 def credit_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit row per update: old and new limit."""
-    return (_changes(spark, data_dir).where(F.col("op") == "U")
+    return (_changes(spark, data_dir, "U")
             .select("seq", "id_cliente", F.col("despues.nombre").alias("nombre"),
                     F.col("antes.limite_credito").alias("limite_anterior"),
                     F.col("despues.limite_credito").alias("limite_nuevo"), "cambiado"))
@@ -173,19 +176,19 @@ def credit_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_insert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit row per insert: name and time."""
-    return (_changes(spark, data_dir).where(F.col("op") == "I")
+    return (_changes(spark, data_dir, "I")
             .select("seq", "id_cliente", F.col("despues.nombre").alias("nombre"), "cambiado"))
 
 
 def customer_delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit row per delete: name and time."""
-    return (_changes(spark, data_dir).where(F.col("op") == "D")
+    return (_changes(spark, data_dir, "D")
             .select("seq", "id_cliente", F.col("antes.nombre").alias("nombre"), "cambiado"))
 
 
 def customer_update_note(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit row per update with the old id and a fixed note."""
-    return (_changes(spark, data_dir).where(F.col("op") == "U")
+    return (_changes(spark, data_dir, "U")
             .select("seq", F.col("antes.id_cliente").alias("id_anterior"), "cambiado",
                     F.lit(UPDATE_NOTE).alias("cambios_realizados")))
 
@@ -202,13 +205,15 @@ def archive_deleted(changes: DataFrame, path: str) -> None:
 
 
 def deleted_customer_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive copy of every deleted customer row as it was before deletion."""
-    return deleted_rows(_changes(spark, data_dir))
+    """Stored archive copy of every deleted customer row as it was before deletion."""
+    path = run_dir(spark, "deleted_customers")
+    archive_deleted(_changes(spark, data_dir, "D"), path)
+    return spark.read.parquet(path)
 
 
 def credit_floor_on_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted limits below 1000 raised to 1000; NULL stays NULL."""
-    return (_changes(spark, data_dir).where(F.col("op") == "I")
+    return (_changes(spark, data_dir, "I")
             .select("seq", "id_cliente",
                     money(clamp_below(F.col("despues.limite_credito"), CREDIT_FLOOR)).alias("limite_credito")))
 
@@ -224,8 +229,10 @@ def refresh_credit_total(changes: DataFrame, path: str) -> None:
 
 
 def credit_total_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total of all current credit limits and the number of customers."""
-    return credit_totals(current_state(_feed(spark, data_dir)))
+    """Stored total of all current credit limits and the number of customers."""
+    path = run_dir(spark, "credit_total")
+    refresh_credit_total(_feed(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def refresh_headcount(changes: DataFrame, path: str) -> None:
@@ -234,8 +241,10 @@ def refresh_headcount(changes: DataFrame, path: str) -> None:
 
 
 def customer_headcount_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of current customers."""
-    return current_state(_feed(spark, data_dir)).agg(F.count(F.lit(1)).alias("clientes"))
+    """Stored number of current customers."""
+    path = run_dir(spark, "customer_headcount")
+    refresh_headcount(_feed(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def credit_limit_override(spark: SparkSession, data_dir: str, customer: int | None = None,

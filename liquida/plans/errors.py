@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liquida.operators.errors import max_id, number_errors
 from liquida.plans import marina, payroll, sales
+from liquida.session import run_dir
 from liquida.sources.sinks import read_stored
 from liquida.sources.tables import Tables
 
@@ -32,5 +33,7 @@ def append_error_log(faults: DataFrame, path: str) -> None:
 
 
 def error_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three runs' errors in one log, ids by origin, key, then routine."""
-    return number_errors(merged_faults(Tables(spark, data_dir)), ["origen", "clave", "rutina"])
+    """The three runs' errors in one stored log, ids by origin, key, then routine."""
+    path = run_dir(spark, "error_log")
+    append_error_log(merged_faults(Tables(spark, data_dir)), path)
+    return spark.read.parquet(path)

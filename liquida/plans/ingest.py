@@ -17,7 +17,7 @@ from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY
 from liquida.operators.quality import insert_or_reject, mark_winners
-from liquida.session import cut_lineage
+from liquida.session import cut_lineage, run_dir
 from liquida.sources.sinks import read_stored, replace_partitions
 from liquida.sources.tables import Tables
 
@@ -64,8 +64,10 @@ def store_readings(t: Tables, out_dir: str) -> None:
 
 
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated readings, one per berth, member and period."""
-    return ingest_readings(Tables(spark, data_dir))[0]
+    """Stored validated readings, one per berth, member and period."""
+    t, out = Tables(spark, data_dir), run_dir(spark, "readings_ingest")
+    store_readings(t, out)
+    return read_stored(spark, f"{out}/consumo", t.consumo).select(t.consumo.columns)
 
 
 def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +132,10 @@ def store_receipts(t: Tables, out_dir: str) -> None:
 
 
 def receipts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid receipts of known employees, one per receipt number."""
-    return ingest_receipts(Tables(spark, data_dir))[0]
+    """Stored valid receipts of known employees, one per receipt number."""
+    t, out = Tables(spark, data_dir), run_dir(spark, "receipts_ingest")
+    store_receipts(t, out)
+    return read_stored(spark, f"{out}/boleta", t.boleta).select(t.boleta.columns)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

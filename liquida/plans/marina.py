@@ -28,6 +28,7 @@ from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code, strict_value
 from liquida.operators.quality import insert_or_reject
 from liquida.session import cut_lineage, run_dir
+from liquida.sources.sinks import append_new
 from liquida.sources.tables import Tables
 
 DEFAULT_PERIOD = "02-2024"
@@ -253,7 +254,10 @@ class ReportStore:
         return ReportState(**tables)
 
     def append(self, summary: DataFrame, grades: DataFrame, errors: DataFrame) -> None:
-        for name, df in (("summary", summary), ("grades", grades), ("errors", errors)):
+        """Summaries come last: they tell a rerun what is done, so a run that stopped before is repeated
+        whole. Grades are keyed and not added twice; errors logged before the stop are logged again."""
+        append_new(grades, f"{self.root}/grades", ["rut_socio", "periodo_consulta"])
+        for name, df in (("errors", errors), ("summary", summary)):
             df.write.mode("append").parquet(f"{self.root}/{name}")
 
 
@@ -276,8 +280,15 @@ def run_member_report(t: Tables, store: ReportStore, period: str = DEFAULT_PERIO
 
 def member_report(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Monthly summary row per member for ``period``."""
-    return member_summary(Tables(spark, data_dir), period, as_of)
+    """Stored monthly summary row per member for ``period``."""
+    return _stored_report(spark, data_dir, period, as_of).summary
+
+
+def _stored_report(spark: SparkSession, data_dir: str, period: str, as_of: dt.date) -> ReportState:
+    """What is stored after a run of ``period`` on empty outputs."""
+    store = ReportStore(spark, run_dir(spark, "member_report"))
+    run_member_report(Tables(spark, data_dir), store, period, as_of)
+    return store.load()
 
 
 def _first_run(spark, data_dir, period, as_of) -> ReportRun:
@@ -289,8 +300,8 @@ def _first_run(spark, data_dir, period, as_of) -> ReportRun:
 
 def member_usage_grades(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Usage grade of every member summarised by a first run of ``period``."""
-    return _first_run(spark, data_dir, period, as_of).grades
+    """Stored usage grade of every member summarised by a first run of ``period``."""
+    return _stored_report(spark, data_dir, period, as_of).grades
 
 
 def member_report_errors(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
@@ -331,8 +342,10 @@ def member_report_after_late_readings(spark: SparkSession, data_dir: str,
 
 def member_report_all_periods(spark: SparkSession, data_dir: str,
                               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Member summaries for every period present in the readings."""
-    return member_summary_all_periods(Tables(spark, data_dir), as_of)
+    """Stored member summaries for every period present in the readings."""
+    path = run_dir(spark, "member_report_all_periods")
+    write_summaries_by_period(member_summary_all_periods(Tables(spark, data_dir), as_of), path)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(SUMMARY_COLUMNS)
 
 
 def write_summaries_by_period(summary: DataFrame, path: str) -> None:

@@ -176,8 +176,10 @@ def run_payroll(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD,
 def payroll(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
             transport: int = DEFAULT_TRANSPORT, meal: int = DEFAULT_MEAL,
             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Pay row per employee with receipts in the month."""
-    return paid(pay(Tables(spark, data_dir), period, transport, meal, as_of))
+    """Stored pay row per employee with receipts in the month."""
+    out = run_dir(spark, "payroll")
+    run_payroll(Tables(spark, data_dir), out, period, transport, meal, as_of)
+    return spark.read.parquet(f"{out}/haberes").select(PAY_COLUMNS)
 
 
 def payroll_all_employees(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
@@ -200,7 +202,7 @@ def payroll_errors(spark: SparkSession, data_dir: str, period: str = DEFAULT_PER
 
 def payroll_grades(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Salary grade rows of the month's payroll."""
-    return grades(payroll(spark, data_dir, period))
+    return grades(paid(pay(Tables(spark, data_dir), period)))
 
 
 def payroll_report_lines(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -306,8 +308,10 @@ def store_headcount_purge(t: Tables, out_dir: str) -> None:
 
 
 def employee_headcount_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Head count after removing employees without a positive base salary."""
-    return purge_headcount(Tables(spark, data_dir).empleado)[1]
+    """Stored head count after removing employees without a positive base salary."""
+    out = run_dir(spark, "headcount_purge")
+    store_headcount_purge(Tables(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/dotacion")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

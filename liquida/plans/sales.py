@@ -24,8 +24,8 @@ from liquida.operators.changes import accumulate_totals, guarded_sum
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import TOO_MANY_ROWS, band_lookup, key_lookup, match_code
-from liquida.session import cut_lineage
-from liquida.sources.sinks import replace_partitions, replace_period
+from liquida.session import cut_lineage, run_dir
+from liquida.sources.sinks import read_stored, replace_partitions, replace_period
 from liquida.sources.tables import Tables
 
 DEFAULT_PERIOD = "062024"
@@ -159,9 +159,16 @@ def run_seller_settlement(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD)
 
 # ---------------------------------------------------------------- queries over a table folder
 
+def _settled_folder(spark: SparkSession, data_dir: str, period: str) -> str:
+    """Run the month's settlement and return the folder that holds all it stored."""
+    out = run_dir(spark, "seller_settlement")
+    run_seller_settlement(Tables(spark, data_dir), out, period)
+    return out
+
+
 def seller_settlement(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Settlement row per kept order of the month."""
-    return settle(Tables(spark, data_dir), period).select(SETTLEMENT_COLUMNS)
+    """Stored settlement row per kept order of the month."""
+    return spark.read.parquet(f"{_settled_folder(spark, data_dir, period)}/detalle").select(SETTLEMENT_COLUMNS)
 
 
 def seller_settlement_errors(spark: SparkSession, data_dir: str,
@@ -171,8 +178,8 @@ def seller_settlement_errors(spark: SparkSession, data_dir: str,
 
 
 def seller_totals(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Allowance totals per seller for the month."""
-    return seller_totals_from(settle(Tables(spark, data_dir), period))
+    """Stored allowance totals per seller for the month."""
+    return spark.read.parquet(f"{_settled_folder(spark, data_dir, period)}/totales").drop("periodo")
 
 
 def seller_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +190,9 @@ def seller_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_report_lines(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Printable text line per settlement row."""
-    return report_lines(settle(Tables(spark, data_dir), period))
+    """Stored text line per settlement row."""
+    lines = spark.read.text(f"{_settled_folder(spark, data_dir, period)}/lineas/periodo={period}")
+    return lines.select(F.col("value").alias("linea"))
 
 
 def order_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +242,10 @@ def store_orders(t: Tables, out_dir: str) -> None:
 
 
 def orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders of known sellers, one row per order id, values unchanged."""
-    return ingest_orders(Tables(spark, data_dir))[0]
+    """Stored orders of known sellers, one row per order id, values unchanged."""
+    t, out = Tables(spark, data_dir), run_dir(spark, "orders_ingest")
+    store_orders(t, out)
+    return read_stored(spark, f"{out}/orden", t.orden).select(t.orden.columns)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from liquida.plans import credit, ingest, marina, payroll, quality, sales
+from liquida.sources.tables import Tables
 
 
 def plan(df) -> str:
@@ -13,19 +14,24 @@ def plan(df) -> str:
 
 
 def test_month_filters_are_pushed_to_the_scan(spark, sf001):
-    assert "GreaterThanOrEqual(fec_orden" in plan(sales.seller_settlement(spark, sf001))
-    assert "GreaterThanOrEqual(fecha" in plan(payroll.payroll(spark, sf001))
-    assert "EqualTo(periodo,02-2024)" in plan(marina.member_report(spark, sf001))
+    assert "GreaterThanOrEqual(fec_orden" in plan(sales.settle(Tables(spark, sf001)))
+    assert "GreaterThanOrEqual(fecha" in plan(payroll.pay(Tables(spark, sf001)))
+    assert "EqualTo(periodo,02-2024)" in plan(marina.member_summary(Tables(spark, sf001)))
 
 
 def test_scans_read_only_the_columns_used(spark, sf001):
-    text = plan(marina.member_report(spark, sf001))
+    text = plan(marina.member_summary(Tables(spark, sf001)))
     assert "ReadSchema: struct<rut_socio:string>" in text
     assert "direccion_socio" not in text
 
 
-@pytest.mark.parametrize("query", [marina.member_report, sales.seller_settlement, payroll.payroll,
-                                   credit.credit_state_merge, ingest.readings_ingest, quality.constraint_summary])
-def test_no_python_evaluation(spark, sf001, query):
-    text = plan(query(spark, sf001))
+def test_kind_of_change_is_pushed_to_the_scan(spark, sf001):
+    assert "EqualTo(op,U)" in plan(credit.credit_limit_audit(spark, sf001))
+
+
+@pytest.mark.parametrize("rows", [marina.member_summary, sales.settle, payroll.pay,
+                                  lambda t: credit.current_state(t.cambio_credito), lambda t: ingest.ingest_readings(t)[0],
+                                  lambda t: quality.constraint_summary(t.spark, t.base_dir)])
+def test_no_python_evaluation(spark, sf001, rows):
+    text = plan(rows(Tables(spark, sf001)))
     assert "EvalPython" not in text and "PythonUDF" not in text
