@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liquida.llm.batches import slices
-from liquida.operators.joins import join_dimension
 from liquida.session import cut_lineage
 
 LENGTH = 400
 # Bytes of text that are hashed at once, and stretches that are sorted at once, about.
 HASHED_BYTES = 1 << 20
 SORTED_STRETCHES = 20_000
+# Places in texts that are sent to all tasks at most; more are joined by document.
+SENT_PLACES = 500_000
 
 BASE = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -116,6 +117,12 @@ def repeated_columns(texts: list[bytes], anchor: np.ndarray, count: np.ndarray,
     return repeated & (distance >= 0) & (distance < count[:, None])
 
 
+def _with_places(documents: DataFrame, places: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """``documents`` with the array ``column`` of ``places`` for their ``_id``, one row per id."""
+    total = places.agg(F.sum(F.size(column))).first()[0] or 0
+    return documents.join(F.broadcast(places) if total <= SENT_PLACES else places, "_id", how)
+
+
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``id`` and ``runs`` of the documents with repeated passages: arrays of the first start, in bytes of the
     UTF-8 text, and the number of starts in a row. Runs may overlap."""
@@ -159,7 +166,8 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
             yield pa.RecordBatch.from_arrays([table["id"].combine_chunks().take(pa.array(row)), pa.array(first, pa.int32()), pa.array(end - begin, pa.int32())],
                                              ["id", "start", "starts"])
 
-    texts = join_dimension(documents, wanted, ["id"]).select("id", "text", "stretches").mapInArrow(
+    asked = _with_places(documents.withColumnRenamed("id", "_id"), wanted.withColumnRenamed("id", "_id"), "stretches")
+    texts = asked.select(F.col("_id").alias("id"), "text", "stretches").mapInArrow(
         cut, "id long, piece long, start int, anchor int, count int, bytes binary")
     shared = texts.repartition("piece").sortWithinPartitions("piece").mapInArrow(compare, "id long, start int, starts int")
     return equal.union(shared).groupBy("id").agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
@@ -196,12 +204,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     runs = cut_lineage(repeated_passages(documents, key, text, length)).withColumnRenamed("id", "_id").withColumnRenamed("runs", "_runs")
     added = ["n_bytes", "n_removed", "n_spans"]
     rows = documents.drop(*added).withColumn("_id", F.col(key).cast("bigint"))
-    joined = join_dimension(rows, runs, ["_id"], "left").select(*[c for c in documents.columns if c not in added], "_runs")
+    joined = _with_places(rows, runs, "_runs", "left").select(*[c for c in documents.columns if c not in added], "_runs")
     schema = T.StructType([*[T.StructField(f.name, T.BinaryType()) if f.name == text else f for f in joined.schema if f.name != "_runs"],
                            *[T.StructField(c, T.LongType()) for c in added]])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, HASHED_BYTES):
             raw, offsets = _text_bytes(batch.column(text))
             runs = batch.column("_runs")
             row = np.repeat(np.arange(batch.num_rows), pc.fill_null(runs.value_lengths(), 0).to_numpy(zero_copy_only=False))

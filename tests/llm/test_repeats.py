@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from liquida.llm import repeats
 from liquida.llm.repeats import remove_repeats
 
 
@@ -29,8 +30,9 @@ def found(df):
     return {r.doc_id: (bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in df.collect()}
 
 
-@pytest.mark.parametrize("length", [20, 21])
-def test_same_as_brute_force(documents, length):
+@pytest.mark.parametrize("length, sent", [(20, repeats.SENT_PLACES), (21, 0)])
+def test_same_as_brute_force(documents, monkeypatch, length, sent):
+    monkeypatch.setattr(repeats, "SENT_PLACES", sent)
     rng = random.Random(length)
     line = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     shared = [line(n) for n in (15, 19, 20, 21, 35, 60, 120)]
