@@ -36,11 +36,12 @@ COMMON = 200_000
 OFTEN = 4
 # Sets that a task compares at most; larger blocks are split into a grid of such tasks.
 BLOCK_SETS = 4000
-# Bytes of text that are cut into shingles at once.
+# Bytes of text whose shingles are counted at once, and those that are made into sets at once.
 SHINGLED_BYTES = 4 << 20
-# Children of a node of the tree, and pairs of nodes that are compared at once.
+SET_BYTES = 1 << 20
+# Children of a node of the tree, and bytes of bitmaps that are compared at once.
 FAN = 4
-AT_ONCE = 50_000
+COMPARED_BYTES = 4 << 20
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,7 +118,7 @@ def describe(documents: DataFrame, key: str, text: str, words: int, percent: int
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, SHINGLED_BYTES):
+        for batch in slices(batches, text, SET_BYTES):
             sets = list(ordered_sets(batch.column(text), words, shared.value))
             size = np.fromiter(map(len, sets), np.int64, len(sets))
             reach = np.where(size > 0, size + 1 - -(-percent * size // 100), 0)
@@ -157,6 +158,7 @@ class SignatureTree:
 
     def candidates(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of sets that may link, from a traversal of the tree against itself."""
+        at_once = max(1, COMPARED_BYTES // self.levels[0][0][0].nbytes)
         stack = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while stack:
             level, a, b = stack.pop()
@@ -174,7 +176,7 @@ class SignatureTree:
             a, b = (FAN * a[:, None] + i).ravel(), (FAN * b[:, None] + j).ravel()
             there = (a < below) & (b < below) & (a <= b)
             a, b = a[there], b[there]
-            stack += [(level - 1, a[i:i + AT_ONCE], b[i:i + AT_ONCE]) for i in range(0, len(a), AT_ONCE)]
+            stack += [(level - 1, a[i:i + at_once], b[i:i + at_once]) for i in range(0, len(a), at_once)]
 
 
 def may_link(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -299,7 +301,7 @@ def _sets(documents: DataFrame, ids: DataFrame, key: str, text: str, words: int,
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SHINGLED_BYTES):
+        for batch in slices(batches, "text", SET_BYTES):
             sets = [np.unique(s.astype(np.uint32)).tobytes() for s in ordered_sets(batch.column("text"), words, shared.value)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
