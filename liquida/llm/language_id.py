@@ -27,6 +27,8 @@ from liquida.llm.batches import slices, split_words
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_WORDS = 20_000
 FITTING_ROUNDS = 4
+# Bytes of text that are scored at once.
+SCORED_BYTES = 4 << 20
 LONGEST_PIECE = 6
 # Longer runs of letters are scored in parts of this length.
 LONGEST_RUN = 32
@@ -175,7 +177,7 @@ def identify(documents: DataFrame, model: PieceModel, key: str = "doc_id", text:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in slices(batches, text, 8 << 20):
+        for batch in slices(batches, text, SCORED_BYTES):
             words = split_words(letter_runs(batch.column(text)))
             scores = model.score(words.distinct.to_pylist())
             total = np.zeros((batch.num_rows, len(model.languages)))
