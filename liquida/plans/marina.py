@@ -262,20 +262,45 @@ class ReportStore:
 
 
 def run_member_report(t: Tables, store: ReportStore, period: str = DEFAULT_PERIOD,
-                      as_of: dt.date = DEFAULT_AS_OF, consumo: DataFrame | None = None) -> ReportState:
+                      as_of: dt.date = DEFAULT_AS_OF, consumo: DataFrame | None = None,
+                      on_error: str = "log") -> ReportState:
     """Run the report for ``period`` against ``store`` and append what it adds.
 
     Everything the run adds is computed against the stored state as it was before the run
-    (materialised in the checkpoint folder) before anything is appended."""
+    (materialised in the checkpoint folder) before anything is appended. With ``on_error="raise"`` a
+    member without a single usage grade fails the run, which then stores nothing."""
     prior = store.load()
     summary = cut_lineage(member_summary(t, period, as_of, consumo))
-    run = report_run(summary, t.band_set(USAGE_BANDS), prior)
+    run = report_run(summary, t.band_set(USAGE_BANDS), prior, on_error)
     last_id = prior.errors.agg(F.coalesce(F.max("id_error"), F.lit(0))).first()[0]
     added = ReportState(cut_lineage(run.summary), cut_lineage(run.grades), run.errors(after=last_id))
     store.append(added.summary, added.grades, added.errors)
     return added
 
 
+def run_strict_reports(t: Tables, out_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Report every period in one pass, storing only those in which each member has a single usage grade.
+    Returns a row per period with the outcome, the rows stored and the members without a grade."""
+    graded = cut_lineage(band_lookup(member_summary_all_periods(t, as_of), "total_consumo_agua_luz",
+                                     t.band_set(USAGE_BANDS), ["etiqueta"], "_n"))
+    missed = F.col("_n") != 1
+    found = graded.groupBy("periodo_consulta").agg(
+        F.count(F.lit(1)).alias("_members"), F.count_if(missed).alias("faltas"),
+        F.min(F.when(missed, F.col("rut_socio"))).alias("socio_falta"))
+    periods = t.consumo.select(F.col("periodo").alias("periodo_consulta")).where("periodo_consulta IS NOT NULL").distinct()
+    stopped = F.coalesce(F.col("faltas") > 0, F.lit(False))
+    outcome = cut_lineage(periods.join(found, "periodo_consulta", "left").select(
+        "periodo_consulta", F.when(stopped, F.lit("STOPPED")).otherwise(F.lit("COMPLETED")).alias("resultado"),
+        F.when(stopped, F.lit(0)).otherwise(F.coalesce("_members", F.lit(0))).cast("bigint").alias("resumenes"),
+        F.coalesce("faltas", F.lit(0)).alias("faltas"), "socio_falta"))
+    completed = outcome.where(F.col("resultado") == "COMPLETED").select("periodo_consulta")
+    stored = join_dimension(graded, completed, ["periodo_consulta"], "left_semi")
+    write_summaries_by_period(stored.select(SUMMARY_COLUMNS), f"{out_dir}/summary")
+    write_summaries_by_period(stored.select("rut_socio", "periodo_consulta", F.col("total_consumo_agua_luz").alias("total_consumo"),
+                                            F.col("etiqueta").alias("calificacion")), f"{out_dir}/grades")
+    return outcome
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
 def member_report(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
@@ -348,6 +373,11 @@ def member_report_all_periods(spark: SparkSession, data_dir: str,
     return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(SUMMARY_COLUMNS)
 
 
+def member_report_strict(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Outcome of a strict report run for every period present in the readings."""
+    return run_strict_reports(Tables(spark, data_dir), run_dir(spark, "member_report_strict"), as_of)
+
+
 def write_summaries_by_period(summary: DataFrame, path: str) -> None:
     """Store summaries partitioned by period, replacing only the periods present in ``summary``."""
     (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -440,6 +470,20 @@ SELECT row_number() OVER (ORDER BY rut_socio) AS id_error, 'usage_grade' AS ruti
 FROM g WHERE n <> 1
 """
 
+MEMBER_REPORT_STRICT_SQL = f"""
+WITH u AS (SELECT rut_socio, periodo, coalesce(sum(consumo_agua + consumo_luz), 0) AS uso
+           FROM ({COUNTED_READINGS_SQL}) GROUP BY ALL),
+p AS (SELECT DISTINCT periodo FROM consumo WHERE periodo IS NOT NULL),
+s AS (SELECT p.periodo, s.rut_socio, coalesce(u.uso, 0) AS uso FROM p CROSS JOIN socio s
+      LEFT JOIN u ON u.rut_socio = s.rut_socio AND u.periodo = p.periodo),
+g AS (SELECT s.*, (SELECT count(*) FROM tramo t WHERE t.tabla = 'consumo_socio' AND s.uso BETWEEN t.minimo AND t.maximo) AS n
+      FROM s)
+SELECT periodo AS periodo_consulta, CASE WHEN count(*) FILTER (n <> 1) > 0 THEN 'STOPPED' ELSE 'COMPLETED' END AS resultado,
+       CASE WHEN count(*) FILTER (n <> 1) > 0 THEN 0 ELSE count(*) END AS resumenes,
+       count(*) FILTER (n <> 1) AS faltas, min(rut_socio) FILTER (n <> 1) AS socio_falta
+FROM g GROUP BY periodo
+"""
+
 MEMBER_PERIOD_TOTALS_SQL = f"""
 SELECT rut_socio, periodo, consumo_total FROM ({MEMBER_PERIOD_USAGE_SQL})
 """

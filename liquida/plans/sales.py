@@ -23,7 +23,7 @@ from liquida.functions.expressions import (apply_rate, as_rate, concat_text, mon
 from liquida.operators.changes import accumulate_totals, guarded_sum
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
-from liquida.operators.lookups import TOO_MANY_ROWS, band_lookup, key_lookup, match_code
+from liquida.operators.lookups import band_lookup, key_lookup, match_code
 from liquida.session import cut_lineage, run_dir
 from liquida.sources.sinks import read_stored, replace_partitions, replace_period
 from liquida.sources.tables import Tables
@@ -66,18 +66,24 @@ def unique_orders(orden: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- settlement
 
-def settle(t: Tables, period: str | None = DEFAULT_PERIOD) -> DataFrame:
+def _terms(t: Tables, sellers: DataFrame) -> DataFrame:
+    """What a seller's settlement rows have in common: name, store, status and commission rate."""
+    found = with_store(with_status(sellers, t.catalog("estado_vendedor")), t.catalog("tienda"))
+    return found.select("numvendedor", "runvendedor", "nombrevendedor", "tienda", "_n_status", "_n_store",
+                        F.col("_status_name").alias("estado"), commission_rate().alias("_rate"))
+
+
+def settle(t: Tables, period: str | None = DEFAULT_PERIOD, terms: DataFrame | None = None) -> DataFrame:
     """Settlement rows for ``period`` (``None``: every month), with lookup counts kept as
-    ``_n_band``, ``_n_status`` and ``_n_store`` for the error log."""
+    ``_n_band``, ``_n_status`` and ``_n_store`` for the error log. ``terms`` of the sellers to settle
+    default to those of all registered sellers with a known status."""
     orders = t.orden
     if period is not None:
         orders = orders.where(parse_period(period, "MMYYYY").contains("fec_orden"))
     orders = unique_orders(orders.select("id_orden", "numvendedor", "fec_orden", "subtotal"))
-    sellers = with_store(with_status(t.vendedor, t.catalog("estado_vendedor")), t.catalog("tienda"))
-    sellers = sellers.where(F.col("_n_status") >= 1).select(
-        "numvendedor", "runvendedor", "nombrevendedor", "tienda", "_n_status", "_n_store",
-        F.col("_status_name").alias("estado"), commission_rate().alias("_rate"))
-    rows = join_dimension(orders, sellers, ["numvendedor"])
+    if terms is None:
+        terms = _terms(t, t.vendedor).where(F.col("_n_status") >= 1)
+    rows = join_dimension(orders, terms, ["numvendedor"])
     rows = band_lookup(rows, F.coalesce(F.col("subtotal"), F.lit(0)), t.band_set(ALLOWANCE_BANDS),
                        ["valor"], "_n_band")
     if period is not None:
@@ -93,19 +99,34 @@ def settle(t: Tables, period: str | None = DEFAULT_PERIOD) -> DataFrame:
             .withColumn("total", money(F.col("asignacion") + F.col("comision"))))
 
 
+def settle_all_sellers(t: Tables, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Settlement rows of every seller, also those registered late or without a known status. A seller
+    without orders in the month has one row without an order and with zero amounts."""
+    late = t.vendedor_alta.join(t.vendedor.select("numvendedor"), "numvendedor", "left_anti")
+    terms = cut_lineage(_terms(t, t.vendedor.unionByName(late)))
+    p = parse_period(period, "MMYYYY")
+    active = t.orden.where(p.contains("fec_orden")).select("numvendedor").distinct()
+    zero = money(F.lit(0))
+    idle = terms.join(active, "numvendedor", "left_anti").select(
+        "*", F.lit(p.month).alias("mes"), F.lit(p.year).alias("anno"), F.lit(1).cast("bigint").alias("_n_band"),
+        zero.alias("asignacion"), zero.alias("comision"), zero.alias("total"))
+    return settle(t, period, terms).unionByName(idle, allowMissingColumns=True)
+
+
 def settlement_faults(settled: DataFrame) -> DataFrame:
     """One row per (order, routine) fault: rutina, clave (order id), codigo, mensaje."""
     faults = F.array(
         F.struct(F.lit("order_allowance").alias("rutina"), match_code("_n_band").alias("codigo")),
         F.struct(F.lit("status_commission").alias("rutina"),
-                 F.when(F.col("_n_status") > 1, F.lit(TOO_MANY_ROWS)).alias("codigo")),
+                 match_code("_n_status").alias("codigo")),
         F.struct(F.lit("store_address").alias("rutina"), match_code("_n_store").alias("codigo")))
-    errors = (settled.select(F.col("id_orden").alias("clave"),
+    subject = F.when(F.col("id_orden").isNull(), concat_text(F.lit("Vendedor"), "numvendedor")).otherwise(
+        concat_text(F.lit("Orden"), "id_orden"))
+    errors = (settled.select(F.col("id_orden").alias("clave"), subject.alias("_subject"),
                              F.explode(F.filter(faults, lambda f: f["codigo"].isNotNull())).alias("f"))
-              .select("f.rutina", "clave", "f.codigo"))
-    errors = errors.withColumn("mensaje", concat_text(F.lit("Orden "), F.col("clave"), F.lit(": "),
-                                                      F.col("rutina"), F.lit(" sin fila única"), sep=""))
-    return errors
+              .select("f.rutina", "clave", "f.codigo", "_subject"))
+    return errors.withColumn("mensaje", concat_text(F.col("_subject"), F.lit(": "), F.col("rutina"),
+                                                    F.lit(" sin fila única"), sep="")).drop("_subject")
 
 
 def settlement_errors(settled: DataFrame) -> DataFrame:
@@ -146,12 +167,12 @@ def upsert_seller_totals(settled: DataFrame, root: str) -> int:
     return version + 1
 
 
-def run_seller_settlement(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD) -> None:
+def run_seller_settlement(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD, all_sellers: bool = False) -> None:
     """Store the month's detail rows (replacing that month), its errors and printable lines,
-    and upsert the seller totals of the month."""
-    settled = cut_lineage(settle(t, period))
+    and the seller totals of the month. ``all_sellers`` settles idle sellers too, with zero amounts."""
+    settled = cut_lineage(settle_all_sellers(t, period) if all_sellers else settle(t, period))
     p = parse_period(period, "MMYYYY")
-    replace_period(settled.select(SETTLEMENT_COLUMNS), f"{out_dir}/detalle", {"anno": p.year, "mes": p.month})
+    replace_period(settled.select("numvendedor", *SETTLEMENT_COLUMNS), f"{out_dir}/detalle", {"anno": p.year, "mes": p.month})
     replace_period(settlement_errors(settled), f"{out_dir}/errores", {"periodo": period})
     report_lines(settled).write.mode("overwrite").text(f"{out_dir}/lineas/periodo={period}")
     replace_period(seller_totals_from(settled), f"{out_dir}/totales", {"periodo": period})
@@ -159,10 +180,10 @@ def run_seller_settlement(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD)
 
 # ---------------------------------------------------------------- queries over a table folder
 
-def _settled_folder(spark: SparkSession, data_dir: str, period: str) -> str:
+def _settled_folder(spark: SparkSession, data_dir: str, period: str, all_sellers: bool = False) -> str:
     """Run the month's settlement and return the folder that holds all it stored."""
     out = run_dir(spark, "seller_settlement")
-    run_seller_settlement(Tables(spark, data_dir), out, period)
+    run_seller_settlement(Tables(spark, data_dir), out, period, all_sellers)
     return out
 
 
@@ -171,6 +192,12 @@ def seller_settlement(spark: SparkSession, data_dir: str, period: str = DEFAULT_
     return spark.read.parquet(f"{_settled_folder(spark, data_dir, period)}/detalle").select(SETTLEMENT_COLUMNS)
 
 
+def seller_settlement_all_sellers(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Stored settlement rows of the month with every seller, those without orders at zero."""
+    out = _settled_folder(spark, data_dir, period, all_sellers=True)
+    return spark.read.parquet(f"{out}/detalle").select("numvendedor", *SETTLEMENT_COLUMNS)
+
+
 def seller_settlement_errors(spark: SparkSession, data_dir: str,
                              period: str = DEFAULT_PERIOD) -> DataFrame:
     """Lookup faults of the month's settlement, one per routine and order."""
@@ -274,6 +301,32 @@ SELECT 6 AS mes, 2024 AS anno, id_orden, fec_orden, runvendedor, nombrevendedor,
 FROM calc
 """
 
+SELLER_SETTLEMENT_ALL_SELLERS_SQL = """
+WITH v AS (SELECT numvendedor, runvendedor, nombrevendedor, id_status, id_tienda FROM vendedor
+           UNION ALL SELECT numvendedor, runvendedor, nombrevendedor, id_status, id_tienda FROM vendedor_alta
+           WHERE numvendedor NOT IN (SELECT numvendedor FROM vendedor)),
+o AS (SELECT DISTINCT id_orden, numvendedor, fec_orden, subtotal FROM orden
+      WHERE fec_orden >= DATE '2024-06-01' AND fec_orden < DATE '2024-07-01'),
+r AS (SELECT v.*, o.id_orden, o.fec_orden, o.subtotal,
+        (SELECT count(*) FROM catalogo c WHERE c.tabla = 'estado_vendedor' AND c.codigo = v.id_status) AS n_st,
+        (SELECT min(c.nombre) FROM catalogo c WHERE c.tabla = 'estado_vendedor' AND c.codigo = v.id_status) AS estado,
+        (SELECT min(c.tasa) FROM catalogo c WHERE c.tabla = 'estado_vendedor' AND c.codigo = v.id_status) AS tasa,
+        (SELECT count(*) FROM catalogo c WHERE c.tabla = 'tienda' AND c.codigo = v.id_tienda) AS n_ti,
+        (SELECT min(c.direccion) FROM catalogo c WHERE c.tabla = 'tienda' AND c.codigo = v.id_tienda) AS direccion
+      FROM v LEFT JOIN o USING (numvendedor)),
+b AS (SELECT o.id_orden, count(t.id_tramo) AS n, min(t.valor) AS valor FROM o
+      LEFT JOIN tramo t ON t.tabla = 'asignacion_orden' AND coalesce(o.subtotal, 0) BETWEEN t.minimo AND t.maximo
+      GROUP BY o.id_orden),
+a AS (SELECT r.*, CAST(CASE WHEN b.n = 1 THEN round(coalesce(subtotal, 0) * b.valor) ELSE 0 END AS DECIMAL(18,2)) AS asignacion,
+        CAST(CASE WHEN r.id_orden IS NULL THEN 0
+                  ELSE round(subtotal * CASE WHEN n_st = 1 THEN tasa ELSE 0.03 END) END AS DECIMAL(18,2)) AS comision
+      FROM r LEFT JOIN b USING (id_orden))
+SELECT numvendedor, 6 AS mes, 2024 AS anno, id_orden, fec_orden, runvendedor, nombrevendedor, estado,
+       CASE WHEN n_ti = 1 THEN direccion ELSE 'NO HAY TIENDA REGISTRADA' END AS tienda,
+       asignacion, comision, asignacion + comision AS total
+FROM a
+"""
+
 SELLER_TOTALS_SQL = f"""
 SELECT runvendedor, CASE WHEN count(*) = count(total) THEN sum(total) END AS total_asignaciones
 FROM ({SELLER_SETTLEMENT_SQL}) GROUP BY runvendedor

@@ -20,6 +20,8 @@ CASES = [
     (quality.check_boat_owner, quality.BOAT_OWNER_CHECK_SQL),
     (quality.check_receipt_employee, quality.RECEIPT_EMPLOYEE_CHECK_SQL),
     (sales.seller_settlement, sales.SELLER_SETTLEMENT_SQL),
+    (sales.seller_settlement_all_sellers, sales.SELLER_SETTLEMENT_ALL_SELLERS_SQL),
+    (marina.member_report_strict, marina.MEMBER_REPORT_STRICT_SQL),
     (sales.seller_totals, sales.SELLER_TOTALS_SQL),
     (sales.order_allowance, sales.ORDER_ALLOWANCE_SQL),
     (sales.seller_store_address, sales.SELLER_STORE_ADDRESS_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from liquida.plans import credit, errors, ingest, payroll, sales, views
@@ -129,3 +130,19 @@ def test_error_ids_go_on_over_batches(spark, sf001, scratch):
         store_reading_batch(batch, scratch)
     ids = sorted(r.id_error for r in spark.read.parquet(f"{scratch}/errores").collect())
     assert len(ids) >= 50 and ids == list(range(1, len(ids) + 1))
+
+
+def test_a_strict_report_that_misses_a_grade_stores_nothing(spark, sf001, scratch):
+    from pyspark.errors import PySparkException
+
+    from liquida.plans import marina
+    t = Tables(spark, sf001)
+    outcome = marina.run_strict_reports(t, f"{scratch}/all").collect()
+    stopped = next(r.periodo_consulta for r in outcome if r.resultado == "STOPPED")
+    store = marina.ReportStore(spark, f"{scratch}/one")
+    with pytest.raises(PySparkException):
+        marina.run_member_report(t, store, stopped, on_error="raise")
+    assert store.load().summary.isEmpty() and store.load().grades.isEmpty() and store.load().errors.isEmpty()
+    completed = {r.periodo_consulta: r.resumenes for r in outcome if r.resultado == "COMPLETED"}
+    stored = spark.read.schema(marina.SUMMARY_SCHEMA).parquet(f"{scratch}/all/summary")
+    assert {r.periodo_consulta: r["count"] for r in stored.groupBy("periodo_consulta").count().collect()} == completed
