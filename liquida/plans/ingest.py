@@ -75,15 +75,6 @@ def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_readings(Tables(spark, data_dir))[1]
 
 
-def insert_readings(consumo: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """One row per input reading with ``resultado`` ACCEPTED or DUPLICATE_KEY: per key the first
-    by load time (ties: smaller water) is accepted unless ``target`` already holds the key."""
-    accepted, rejected = insert_or_reject(consumo, READING_KEY, READING_ORDER, target)
-    cols = READING_KEY + ["registrado", "consumo_agua"]
-    return (accepted.select(*cols, F.lit("ACCEPTED").alias("resultado"))
-            .unionByName(rejected.select(*cols, F.lit(DUPLICATE_KEY).alias("resultado"))))
-
-
 def store_reading_batch(consumo: DataFrame, out_dir: str, target: DataFrame | None = None) -> None:
     """Append accepted readings to the keyed table and rejects to the error log, whose ids go on without gaps.
 
@@ -94,15 +85,20 @@ def store_reading_batch(consumo: DataFrame, out_dir: str, target: DataFrame | No
     # Stored first: the tables they read are appended to below.
     accepted, rejected = map(cut_lineage, insert_or_reject(consumo, READING_KEY, READING_ORDER, target))
     accepted.write.mode("append").parquet(f"{out_dir}/consumo")
-    errors = rejected.select(*READING_KEY, "registrado", F.lit(DUPLICATE_KEY).alias("codigo"))
+    errors = rejected.select(*READING_KEY, "registrado", "consumo_agua", F.lit(DUPLICATE_KEY).alias("codigo"))
     log = read_stored(spark, f"{out_dir}/errores", errors.withColumn("id_error", F.lit(0).cast("bigint")))
     last = log.agg(F.max("id_error")).first()[0] or 0
     number_errors(errors, READING_KEY + ["registrado"], last).write.mode("append").parquet(f"{out_dir}/errores")
 
 
 def reading_insert_or_reject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert all readings into an empty keyed table in one batch."""
-    return insert_readings(Tables(spark, data_dir).consumo)
+    """Insert all readings into an empty keyed table in one batch: per key the first by load time (ties:
+    smaller water) is stored, every other one logged. One row per reading with its outcome."""
+    consumo, out = Tables(spark, data_dir).consumo, run_dir(spark, "reading_insert")
+    store_reading_batch(consumo, out)
+    cols = READING_KEY + ["registrado", "consumo_agua"]
+    return (spark.read.parquet(f"{out}/consumo").select(*cols, F.lit("ACCEPTED").alias("resultado"))
+            .unionByName(spark.read.parquet(f"{out}/errores").select(*cols, F.col("codigo").alias("resultado"))))
 
 
 def receipt_checks(t: Tables) -> DataFrame:
