@@ -6,6 +6,9 @@ and stretches that are equal as a whole are repeated as a whole. The stretches t
 anchor are brought together and sorted as suffixes of a collection are: column by column from their
 right ends, one symbol of every stretch per round, with the common prefix of neighbours updated each
 time. Where it reaches ``length``, the passage that starts in that column is repeated.
+
+A passage shared by very many documents gives its anchor a different stretch in each of them, more
+than one task should hold. Of such anchors every passage is hashed, and equal hashes are counted.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liquida.llm.batches import slices
+from liquida.operators.joins import join_dimension
 from liquida.session import cut_lineage
 
 LENGTH = 400
 # Bytes of text that are hashed at once, and stretches that are sorted at once, about.
 HASHED_BYTES = 1 << 20
 SORTED_STRETCHES = 20_000
+# Distinct stretches of one anchor that are compared in one task at most; passages of more are counted.
+ANCHOR_STRETCHES = 1_000
 # Places in texts that are sent to all tasks at most; more are joined by document.
 SENT_PLACES = 500_000
 
@@ -49,6 +55,12 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
+def _sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the bytes' symbols before each place, and what makes the sums of equal strings equal anywhere."""
+    return (np.concatenate([[np.uint64(0)], np.cumsum(SYMBOLS[raw] * np.cumprod(np.full(len(raw), BASE)))]),
+            np.cumprod(np.full(len(raw), INVERSE)))
+
+
 def _least_within(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` values in a row."""
     count = len(values) - width + 1
@@ -66,9 +78,7 @@ def stretches(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     if len(raw) < length:
         return (np.zeros(0, np.int64),) * 6
     piece = length // 2
-    power = np.cumprod(np.full(len(raw), BASE))
-    inverse = np.cumprod(np.full(len(raw), INVERSE))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(SYMBOLS[raw] * power)])
+    sums, inverse = _sums(raw)
     anchors = _mixed((sums[piece:] - sums[:-piece]) * inverse[:len(raw) - piece + 1])
     # Places in the low bits: of equal hashes the first counts.
     bits = np.uint64(int(len(raw)).bit_length())
@@ -117,6 +127,42 @@ def repeated_columns(texts: list[bytes], anchor: np.ndarray, count: np.ndarray,
     return repeated & (distance >= 0) & (distance < count[:, None])
 
 
+def _counted(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``id``, ``start`` and ``starts`` of the repeated passages in the ``wanted`` distinct stretches, found by counting.
+
+    Equal passages have their anchor at the same distance, so no stretch has a passage twice."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", HASHED_BYTES):
+            raw, offsets = _text_bytes(batch.column("text"))
+            (sums, inverse), asked = _sums(raw), batch.column("stretches")
+            row, fields = np.repeat(np.arange(batch.num_rows), asked.value_lengths().to_numpy()), asked.flatten()
+            start, count = fields.field("start").to_numpy(), fields.field("count").to_numpy().astype(np.int64)
+            ends = np.append(0, np.cumsum(count))
+            at = np.repeat(offsets[row] + start - ends[:-1], count) + np.arange(ends[-1])
+            passages = _mixed((sums[at + length] - sums[at]) * inverse[at]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), fields.field("piece"), fields.field("start"),
+                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(passages))],
+                                             ["id", "piece", "start", "passages"])
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = batch.column("starts")
+            at, row = starts.flatten().to_numpy(), np.repeat(np.arange(batch.num_rows), starts.value_lengths().to_numpy())
+            first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(row) != 0))) if len(at) else at
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row[first])), pa.array(at[first], pa.int32()),
+                                              pa.array(np.diff(first, append=len(at)), pa.int32())], ["id", "start", "starts"])
+
+    asked = _with_places(documents.withColumnRenamed("id", "_id"), wanted.withColumnRenamed("id", "_id"), "stretches")
+    hashed = cut_lineage(asked.select(F.col("_id").alias("id"), "text", "stretches").mapInArrow(
+        read, "id long, piece long, start int, passages array<long>"))
+    passages = hashed.select("id", "piece", "start", F.posexplode("passages").alias("place", "passage"))
+    often = cut_lineage(passages.groupBy("piece", "passage").agg(F.count("*").alias("n")).where("n > 1").select("piece", "passage"))
+    return (join_dimension(passages, often, ["piece", "passage"], "left_semi").groupBy("id")
+            .agg(F.sort_array(F.collect_list(F.col("start") + F.col("place"))).alias("starts"))
+            .mapInArrow(join_up, "id long, start int, starts int"))
+
+
 def _with_places(documents: DataFrame, places: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """``documents`` with the array ``column`` of ``places`` for their ``_id``, one row per id."""
     total = places.agg(F.sum(F.size(column))).first()[0] or 0
@@ -141,8 +187,13 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     anchors = distinct.groupBy("piece").agg(F.count("*").alias("stretches"), F.min("n").alias("least"), F.max("n").alias("most")).where("stretches > 1 OR most > 1")
     equal = (found.join(distinct.where("n > 1").select("piece", "whole"), ["piece", "whole"])
              .select("id", "start", F.col("count").alias("starts")))
-    apart = distinct.join(anchors.where("stretches > 1 AND least = 1").select("piece"), "piece").select("piece", "one.*")
-    wanted = cut_lineage(apart.groupBy("id").agg(F.collect_list(F.struct("piece", "start", "anchor", "count")).alias("stretches")))
+    anchors = cut_lineage(anchors.where("stretches > 1 AND least = 1").select("piece", "stretches"))
+    many = anchors.where(F.col("stretches") > ANCHOR_STRETCHES).select("piece")
+
+    def by_document(apart: DataFrame) -> DataFrame:
+        return cut_lineage(apart.select("piece", "one.*").groupBy("id").agg(F.collect_list(F.struct("piece", "start", "anchor", "count")).alias("stretches")))
+
+    wanted = by_document(distinct.join(anchors.where(F.col("stretches") <= ANCHOR_STRETCHES).select("piece"), "piece"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", HASHED_BYTES):
@@ -170,6 +221,8 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     texts = asked.select(F.col("_id").alias("id"), "text", "stretches").mapInArrow(
         cut, "id long, piece long, start int, anchor int, count int, bytes binary")
     shared = texts.repartition("piece").sortWithinPartitions("piece").mapInArrow(compare, "id long, start int, starts int")
+    if not many.isEmpty():
+        shared = shared.union(_counted(documents, by_document(join_dimension(distinct, many, ["piece"])), length))
     return equal.union(shared).groupBy("id").agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
 
 

@@ -41,6 +41,20 @@ def test_same_as_brute_force(documents, monkeypatch, length, sent):
     assert found(remove_repeats(documents(texts), length=length)) == brute_force(texts, length)
 
 
+def test_anchors_with_many_stretches(documents, monkeypatch):
+    counted, count = [], repeats._counted
+    monkeypatch.setattr(repeats, "ANCHOR_STRETCHES", 5)
+    monkeypatch.setattr(repeats, "_counted", lambda documents, wanted, length: counted.append(wanted) or count(documents, wanted, length))
+    rng = random.Random(7)
+    line = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    licence, notice = line(90), line(45)
+    texts = [line(rng.randrange(40)) + rng.choice([licence, licence[rng.randrange(30):], notice, ""]) + line(rng.randrange(40)) for _ in range(120)]
+    texts += [None, "", licence + licence, texts[0], texts[0], "a" * 100]
+    assert found(remove_repeats(documents(texts), length=20)) == brute_force(texts, 20)
+    sizes = [r["count"] for r in counted[0].selectExpr("explode(stretches.piece) AS piece").groupBy("piece").count().collect()]
+    assert min(sizes) > 5 and max(sizes) > 20
+
+
 def test_stored_documents(spark, sf001):
     df = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id")
     texts = [r.text for r in df.collect()]
