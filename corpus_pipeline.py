@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Documents without text in a known language go, then exact copies, then near copies, then long
+Documents without a letter go, then exact copies, then near copies, then long
 passages that repeat across documents; what is left is tokenised and packed. Every stage is stored
 before the next one reads it.
 """
@@ -19,14 +19,20 @@ from liquida.operators.joins import join_dimension
 from liquida.session import cut_lineage
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose ``doc_id`` is in ``rejected``."""
-    return join_dimension(docs, cut_lineage(rejected.select("doc_id").distinct()), ["doc_id"], "left_anti").select(docs.columns)
+def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` but for those whose ``key`` is in ``rejected``."""
+    return join_dimension(docs, cut_lineage(rejected.select(key).distinct()), [key], "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without a letter go."""
-    return without(docs, identify(docs, fit_languages(docs)).where(F.col("lang_pred") == UNDETERMINED))
+    """Documents in which a language can be told; those without a letter go.
+
+    Where no document is labelled no language is known, and texts with letters stay undetermined. A key of
+    the id and whether there are letters tells rows of one id apart, and equals itself where the id is null."""
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    rows = docs.withColumn("_row", F.struct("doc_id", letters.alias("letters")))
+    undetermined = identify(rows, fit_languages(docs), key="_row").where(F.col("lang_pred") == UNDETERMINED)
+    return without(rows, undetermined.where(~F.col("_row.letters")), "_row").select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

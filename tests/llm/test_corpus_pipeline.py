@@ -24,3 +24,14 @@ def test_empty_and_odd_documents(spark, documents):
         for _, stage in STAGES:
             docs = cut_lineage(stage(spark, docs, ""))
         assert docs.select("doc_id").distinct().count() == (1 if texts else 0)
+
+
+def test_documents_without_labels(spark, documents):
+    texts = ["some words here", "other words there", "123 !?", "", None, "\u00e9t\u00e9"]
+    stage = dict(STAGES)["language_id"]
+    docs = documents(texts, [None] * len(texts))
+    assert sorted(r.doc_id for r in stage(spark, docs, "").collect()) == [0, 1, 5]
+    # Rows of one id, and rows without an id, are judged one by one.
+    for doc_id in ("7L", "CAST(NULL AS BIGINT)"):
+        same = docs.selectExpr(f"{doc_id} AS doc_id", "text", "'en' AS lang", "source", "n_chars")
+        assert sorted(r.text for r in stage(spark, same, "").collect()) == sorted([texts[0], texts[1], texts[5]])
