@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liquida.llm.digest_index import deduplicate, new_index
+from liquida.llm.digest_index import deduplicate, new_index, text_digest
 from liquida.llm.language_id import UNDETERMINED, fit_languages, identify
 from liquida.llm.near_copies import connect_near_copies
 from liquida.llm.packing import pack, token_pieces
@@ -35,8 +35,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return without(rows, undetermined.where(~F.col("_row.letters")), "_row").select(docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per ``doc_id``, as later stages tell documents apart by it.
+
+    Rows equal in id and text are one document. A row without an id, or whose id also has another text,
+    gets one made from its text, above 2 ** 62; of the texts of one id, one keeps it."""
+    digest = text_digest("text")
+    made = F.shiftrightunsigned(F.xxhash64(digest, "doc_id"), 2) + F.lit(1 << 62)
+    rows = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), made))
+    repeated = cut_lineage(rows.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return rows
+    again = join_dimension(rows, repeated, ["doc_id"])
+    first = again.groupBy("doc_id").agg(F.min(digest).alias("_first"))
+    again = join_dimension(again, cut_lineage(first), ["doc_id"]).withColumn("doc_id", F.when(digest == F.col("_first"), F.col("doc_id")).otherwise(made))
+    return without(rows, repeated).unionByName(again.select(docs.columns).dropDuplicates(["doc_id"]))
+
+
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, and one row of it."""
+    docs = with_own_ids(docs)
     return without(docs, deduplicate(docs, new_index(spark)).where(~F.col("kept")))
 
 

@@ -35,3 +35,20 @@ def test_documents_without_labels(spark, documents):
     for doc_id in ("7L", "CAST(NULL AS BIGINT)"):
         same = docs.selectExpr(f"{doc_id} AS doc_id", "text", "'en' AS lang", "source", "n_chars")
         assert sorted(r.text for r in stage(spark, same, "").collect()) == sorted([texts[0], texts[1], texts[5]])
+
+
+def test_repeated_rows_and_missing_ids(spark, documents):
+    # Made-up texts, long enough to count as repeated passages if a copy stayed.
+    text = lambda name: " ".join(f"{name}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
+    a, b, c, d, e = map(text, ("alpha", "bravo", "carol", "delta", "echo"))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, e), (3, e), (4, d)]
+    docs = spark.createDataFrame([(i, t, "en", "made-up", len(t)) for i, t in rows], documents([]).schema)
+    for name, stage in STAGES:
+        docs = cut_lineage(stage(spark, docs, ""))
+        if name != "packing":
+            kept = {r.text: r.doc_id for r in docs.collect()}
+            assert set(kept) == {a, b, c, d, e}
+            assert name == "language_id" or None not in kept.values()
+            assert docs.count() == (10 if name == "language_id" else 5)
+    assert kept[a] == 1 and kept[b] == 2 and kept[c] >= 1 << 62
+    assert {r.doc_id for r in docs.collect()} == set(kept.values())
