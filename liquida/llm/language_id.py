@@ -29,7 +29,6 @@ SAMPLE_WORDS = 20_000
 FITTING_ROUNDS = 4
 # Bytes of text that are scored at once.
 SCORED_BYTES = 4 << 20
-LONGEST_PIECE = 6
 # Longer runs of letters are scored in parts of this length.
 LONGEST_RUN = 32
 # Probability of a letter that the vocabulary lacks, and of a piece never seen in a language.
@@ -40,10 +39,10 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_vocabulary(name: str = "piece_bpe_32k.model", folder: str | None = None) -> list[str]:
-    """Pieces made of letters, at most ``LONGEST_PIECE`` long, lower-cased; a leading mark starts a word."""
+    """Pieces made of letters, lower-cased; a leading mark starts a word."""
     model = SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     pieces = {model.id_to_piece(i).lower() for i in range(model.vocab_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and (p.removeprefix(START).isalpha() or p == START))
+    return sorted(p for p in pieces if p.removeprefix(START).isalpha() or p == START)
 
 
 def letter_runs(texts: pa.Array) -> pa.Array:
@@ -57,18 +56,24 @@ def _hashes(codes: np.ndarray) -> np.ndarray:
     """A hash of each row of character codes."""
     value = np.zeros(len(codes), np.uint64)
     for column in codes.T:
-        value = (value + column.astype(np.uint64) + np.uint64(1)) * BASE
-        value ^= value >> np.uint64(29)
+        value = _longer(value, column)
     return value
 
 
+def _longer(value: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The hashes of rows that have one more character."""
+    value = (value + column.astype(np.uint64) + np.uint64(1)) * BASE
+    return value ^ (value >> np.uint64(29))
+
+
 @dataclass
 class PieceModel:
-    """Languages and, for each piece in the order of its hash, its probability in every language."""
+    """Languages and, for each piece in the order of its hash, its probability in every language; the longest piece's length."""
 
     languages: list[str]
     hashes: np.ndarray
     chances: np.ndarray
+    longest: int
 
     @classmethod
     def fit(cls, words: dict[str, dict[str, int]], vocabulary: list[str], rounds: int = FITTING_ROUNDS) -> PieceModel:
@@ -78,7 +83,7 @@ class PieceModel:
         for piece in vocabulary:
             by_length.setdefault(len(piece), []).append(piece)
         hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *(_hashes(_codes("".join(p), n)) for n, p in by_length.items())]))
-        model = cls(languages, hashes, np.full((len(hashes) + 1, len(languages)), 1 / max(1, len(hashes))))
+        model = cls(languages, hashes, np.full((len(hashes) + 1, len(languages)), 1 / max(1, len(hashes))), max(by_length, default=1))
         model.chances[-1] = RARE
         seen = sorted({w for counts in words.values() for w in counts})
         counts = np.array([[words[x].get(w, 0) for x in languages] for w in seen], float)
@@ -94,12 +99,13 @@ class PieceModel:
         """The piece between each two places of the words; single characters always count as one."""
         found = {}
         for start in range(codes.shape[1]):
-            for stop in range(start + 1, min(start + LONGEST_PIECE, codes.shape[1]) + 1):
-                value = _hashes(codes[:, start:stop])
+            value = np.zeros(len(codes), np.uint64)
+            for stop in range(start + 1, min(start + self.longest, codes.shape[1]) + 1):
+                value = _longer(value, codes[:, stop - 1])
                 at = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
                 there = self.hashes[at] == value
                 if stop == start + 1 or there.any():
-                    found[start, stop] = np.where(there, at, len(self.hashes) if stop == start + 1 else -1)
+                    found[start, stop] = np.where(there, at, len(self.hashes) if stop == start + 1 else -1).astype(np.int32)
         return found
 
     def _sums(self, codes: np.ndarray, lattice: dict, ends: bool) -> np.ndarray:
@@ -108,11 +114,9 @@ class PieceModel:
         total = np.zeros((length + 1, len(codes), len(self.languages)))
         total[length if ends else 0] = 1
         for (start, stop), piece in sorted(lattice.items(), reverse=ends):
-            chance = np.where((piece >= 0)[:, None], self.chances[piece], 0)
-            if ends:
-                total[start] += chance * total[stop]
-            else:
-                total[stop] += chance * total[start]
+            there = np.flatnonzero(piece >= 0)
+            before, after = (stop, start) if ends else (start, stop)
+            total[after, there] += self.chances[piece[there]] * total[before, there]
         return total
 
     def _expect(self, codes: np.ndarray, counts: np.ndarray, expected: np.ndarray) -> None:

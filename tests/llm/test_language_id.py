@@ -27,6 +27,13 @@ def test_sums_all_segmentations():
     assert model.score([word])[0, 0] == pytest.approx(math.log(total))
 
 
+def test_pieces_of_any_length():
+    long = START + "international"
+    model = PieceModel.fit({"x": {long: 5}, "y": {START + "nation": 5}}, [START, long, *"aeilnort"])
+    # Seen as one piece, the word is as likely as that piece; letter by letter it would be far less so.
+    assert model.score([long])[0, 0] > math.log(0.9)
+
+
 def test_odd_texts(spark, documents):
     texts = ["the cat and the dog", "der hund und die katze", None, "", "123 !? \U0001f600", "the " * 50_000, "x" * 5000, "the cat and the dog"]
     df = documents(texts, ["en", "de", "en", None, "en", "en", None, "en"]).selectExpr("*", "1 AS score", "2 AS lang_pred")
