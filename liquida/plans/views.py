@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liquida.session import run_dir
 from liquida.sources.sinks import append_new
 from liquida.sources.tables import Tables
 
@@ -44,6 +45,8 @@ def store_view_rows(wide: DataFrame, out_dir: str) -> None:
 
 
 def member_boat_view_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parent member rows routed from the wide member-and-boat rows, with their boat counts."""
-    parent, _ = split_view_rows(wide_member_boats(Tables(spark, data_dir)))
-    return parent.select("rut_socio", "nombre_socio", "apellido_socio", "boats")
+    """Store the wide member-and-boat rows in both tables; the stored members with their stored boats' count."""
+    out = run_dir(spark, "member_boats")
+    store_view_rows(wide_member_boats(Tables(spark, data_dir)), out)
+    boats = spark.read.parquet(f"{out}/embarcacion").groupBy("rut_socio").agg(F.count(F.lit(1)).alias("boats"))
+    return spark.read.parquet(f"{out}/socio").join(boats, "rut_socio").select("rut_socio", "nombre_socio", "apellido_socio", "boats")

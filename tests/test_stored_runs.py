@@ -78,6 +78,16 @@ def test_appends_skip_stored_keys(spark, sf001):
     assert spark.read.parquet(f"{out}/socio").count() == views.member_boat_view_split(spark, sf001).count()
 
 
+def test_view_split_stores_both_tables(spark, test_data_dir, monkeypatch):
+    for size in ("sf0.01", "odd"):
+        data, out = f"{test_data_dir}/{size}", run_dir(spark, "view_test")
+        monkeypatch.setattr(views, "run_dir", lambda *_, out=out: out)
+        routed = views.member_boat_view_split(spark, data)
+        parent, child = views.split_view_rows(views.wide_member_boats(Tables(spark, data)))
+        assert sorted(map(tuple, routed.collect()), key=str) == sorted(map(tuple, parent.select(routed.columns).collect()), key=str)
+        assert spark.read.parquet(f"{out}/embarcacion").count() == child.count()
+
+
 def test_error_log_appends_continue_ids(spark, sf001):
     t = Tables(spark, sf001)
     path = run_dir(spark, "error_log_test")
