@@ -120,9 +120,8 @@ def parse_day_month_year(text: str | Column, sep: str = "-") -> Column:
     return F.try_to_date(col(text), f"d{sep}M{sep}yyyy")
 
 
-def stamp_context(df, routine: str, user: str | None = None, at: dt.datetime | None = None):
-    """Add who, when and which routine produced the rows (audit columns)."""
-    return df.withColumns({
-        "registrado_en": F.lit(at) if at is not None else F.current_timestamp(),
-        "usuario": F.lit(user) if user is not None else F.current_user(),
-        "rutina": F.lit(routine)})
+def stamp_context(df, routine: str | None = None, user: str | None = None, at: dt.datetime | None = None):
+    """Add who and when, and which routine if given, to the rows that it produced (audit columns)."""
+    stamps = {"registrado_en": F.lit(at) if at is not None else F.current_timestamp(),
+              "usuario": F.lit(user) if user is not None else F.current_user()}
+    return df.withColumns(stamps if routine is None else {**stamps, "rutina": F.lit(routine)})

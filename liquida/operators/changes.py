@@ -38,6 +38,27 @@ def accumulate_totals(rows: DataFrame, key: str, amount: str, total: str,
         .otherwise(F.col(total) + F.col("_add")).cast(totals.schema[total].dataType).alias(total))
 
 
+SHARE = "suma decimal(28,2), nulos bigint, filas bigint"
+# The total that a share stands for: NULL as soon as one amount was.
+SHARE_TOTAL = "CASE WHEN nulos = 0 THEN suma END"
+
+
+def shares(rows: DataFrame, key: str, amount: str) -> DataFrame:
+    """What ``rows`` add to each key's total, in a form that can be taken back: sum, NULL amounts and rows."""
+    c = F.col(amount)
+    return rows.groupBy(key).agg(F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias("suma"),
+                                 F.count_if(c.isNull()).alias("nulos"), F.count(F.lit(1)).alias("filas"))
+
+
+def exchange_share(totals: DataFrame, old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """``totals`` (in the form of ``shares``) after a batch's ``old`` share is taken back and its ``new`` one
+    added. A batch that runs again thus counts once; a key that has no rows left goes."""
+    parts = ["suma", "nulos", "filas"]
+    back = old.select(key, *[(-F.col(c)).alias(c) for c in parts])
+    merged = totals.unionByName(back).unionByName(new).groupBy(key).agg(*[F.sum(c).alias(c) for c in parts])
+    return merged.where("filas > 0").select(key, F.col("suma").cast("decimal(28,2)").alias("suma"), "nulos", "filas")
+
+
 def clamp_below(c: str | Column, floor: object) -> Column:
     """Raise values below ``floor`` to ``floor``; NULL stays NULL (``greatest`` would not)."""
     c = F.col(c) if isinstance(c, str) else c

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,10 @@ from liquida.functions.expressions import money, start_of_day
 from liquida.operators.changes import clamp_below, update_where
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.intervals import interval_min
+from liquida.operators.joins import join_dimension
+from liquida.operators.runs import PIECE, value_runs
 from liquida.session import cut_lineage, run_dir
+from liquida.sources.commits import CommittedTables
 from liquida.sources.sinks import append_new, replace_table
 from liquida.sources.tables import Tables
 
@@ -174,6 +178,20 @@ def credit_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("despues.limite_credito").alias("limite_nuevo"), "cambiado"))
 
 
+def limit_history(changes: DataFrame, piece: int = PIECE) -> DataFrame:
+    """Every limit a customer had, with the time span in which it was in force."""
+    here = F.col("op") != "D"
+    value = F.struct(here.alias("present"), F.when(here, F.col("despues.limite_credito")).alias("limit"))
+    runs = value_runs(changes, "id_cliente", "seq", "cambiado", value, piece)
+    return runs.where("value.present").select("id_cliente", F.col("first").alias("seq_desde"), F.col("value.limit").alias("limite_credito"),
+                                              F.col("since").alias("desde"), F.col("until").alias("hasta"), F.col("rows").alias("cambios"))
+
+
+def credit_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of every customer's credit limit."""
+    return limit_history(_feed(spark, data_dir))
+
+
 def customer_insert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit row per insert: name and time."""
     return (_changes(spark, data_dir, "I")
@@ -266,7 +284,8 @@ def credit_cap_batch(spark: SparkSession, data_dir: str, day: dt.date | None = N
     next_day = day + dt.timedelta(days=1)
     prior = merge_state(as_state_rows(changes.where(_before(day))))
     on_day = changes.where(~_before(day) & _before(next_day))
-    after = present(merge_state(prior, on_day))
+    today = merge_state(as_state_rows(on_day))
+    after = present(prior.join(today.select("id_cliente"), "id_cliente", "left_anti").unionByName(today))
     smallest = after.where(F.col("limite_credito") > 0).agg(F.min("limite_credito")).scalar()
     cap = smallest * F.lit(CAP_FACTOR)
     touched = on_day.where(F.col("op").isin("I", "U")).select("id_cliente").distinct()
@@ -284,10 +303,19 @@ def _daily_last(changes: DataFrame, base: dt.date) -> DataFrame:
     return latest_per_key(daily, ["id_cliente", "dia"], ["seq"])
 
 
-def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass
+class CapReplay:
+    """Every customer's last change of each day (``dia`` counts from ``first_day``), with its limit as asked for
+    (``limite``) and the day's cap (``tope``)."""
+
+    days: DataFrame
+    first_day: dt.date
+
+
+def replay_caps(changes: DataFrame) -> CapReplay | None:
     """Replay the feed day by day: after each day's changes, customers inserted or updated that
     day and still present with a limit above five times the smallest positive limit get that
-    cap; capped values carry into later days. Returns the final state.
+    cap; capped values carry into later days. None for an empty feed.
 
     A customer's value only changes on days it is touched, so the state is a set of segments
     ``[day set, next own change)`` whose value is the raw limit, capped with the smallest
@@ -296,38 +324,126 @@ def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     fixpoint of "minimum over segments capped with the series". Starting from the uncapped
     minimum, each round is one distributed aggregation and fixes at least the earliest wrong
     day; the series is bounded by the day span and lives on the driver."""
-    changes = _feed(spark, data_dir)
-    first_day = changes.agg(F.to_date(F.min("cambiado"))).first()[0]
+    first_day, last_day = changes.agg(F.to_date(F.min("cambiado")), F.to_date(F.max("cambiado"))).first()
     if first_day is None:
-        return spark.createDataFrame([], "id_cliente bigint, nombre string, limite_credito decimal(18,2)")
-    daily = _daily_last(changes, first_day)
-    days = daily.agg(F.max("dia")).first()[0] + 1
+        return None
+    days = (last_day - first_day).days + 1
     following = Window.partitionBy("id_cliente").orderBy("dia")
-    segments = (daily.withColumn("fin", F.coalesce(F.lead("dia").over(following), F.lit(days)))
-                .where(F.col("op") != "D"))
-    segments = cut_lineage(segments)
+    segments = cut_lineage(_daily_last(changes, first_day).withColumn("fin", F.coalesce(F.lead("dia").over(following), F.lit(days))))
+    positive = segments.where((F.col("op") != "D") & (F.col("limite") > 0))
 
-    def capped(series: list) -> F.Column:
+    def cap(series: list) -> F.Column:
         literal = F.array(*[F.lit(v).cast("decimal(18,2)") for v in series])
-        cap = F.element_at(literal, F.col("dia") + 1) * F.lit(CAP_FACTOR)
-        return F.when(cap.isNotNull() & (F.col("limite") > cap), cap).otherwise(F.col("limite"))
+        return money(F.element_at(literal, F.col("dia") + 1) * F.lit(CAP_FACTOR))
 
     series: list = [None] * days
     for rounds in range(days + 1):
-        positive = segments.where(F.col("limite") > 0)
         intervals = (positive.select(F.col("dia").alias("a"), (F.col("dia") + 1).alias("b"),
                                      F.col("limite").alias("v"))
                      .unionByName(positive.select((F.col("dia") + 1).alias("a"), F.col("fin").alias("b"),
-                                                  capped(series).alias("v"))))
+                                                  F.least("limite", cap(series)).alias("v"))))
         updated = interval_min(intervals, "a", "b", "v", days)
         if updated == series:
             break
         series = updated
     log.info("credit cap replay converged after %d rounds over %d days", rounds + 1, days)
-    last = latest_per_key(segments.select("id_cliente", "dia", "fin", "nombre", "limite"),
-                          ["id_cliente"], ["dia"])
-    final = last.where(F.col("fin") == F.lit(days))
-    return final.select("id_cliente", "nombre", money(capped(series)).alias("limite_credito"))
+    return CapReplay(segments.withColumn("tope", cap(series)), first_day)
+
+
+def after_cap() -> F.Column:
+    """The limit after the day's cut; a NULL limit or cap cuts nothing."""
+    return money(F.when(F.col("limite") > F.col("tope"), F.col("tope")).otherwise(F.col("limite")))
+
+
+def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final customer state after capping the touched limits of each day of the whole feed."""
+    replay = replay_caps(_feed(spark, data_dir))
+    if replay is None:
+        return spark.createDataFrame([], "id_cliente bigint, nombre string, limite_credito decimal(18,2)")
+    last = latest_per_key(replay.days.drop("fin"), ["id_cliente"], ["dia"])
+    return last.where(F.col("op") != "D").select("id_cliente", "nombre", after_cap().alias("limite_credito"))
+
+
+# ---------------------------------------------------------------- daily cap run on stored state
+
+CAP_STATE = "id_cliente bigint, dia date, nombre string, limite_credito decimal(18,2), eliminado boolean"
+LIMIT_COUNTS = "limite_credito decimal(18,2), clientes bigint"
+LIMIT_CUTS = "dia date, id_cliente bigint, limite_pedido decimal(18,2), limite_credito decimal(18,2)"
+
+
+class DailyCaps:
+    """Credit cap runs that each start from the state stored the day before.
+
+    ``estado`` gets a row for every customer that a day touches, so it holds the state after each day.
+    ``conteos`` has the number of customers for every limit: from it the smallest positive limit follows
+    without reading the customers, also after updates and deletions. ``cortes`` are the limits that were cut. A day
+    changes all three at once or not at all."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = CommittedTables(spark, root)
+
+    def last_day(self) -> dt.date | None:
+        """The latest day that has been run."""
+        return max((dt.date.fromisoformat(period) for table, period, _ in self.tables.listed()[1] if table == "cortes"), default=None)
+
+    def state(self, day: dt.date | None = None, of: DataFrame | None = None) -> DataFrame:
+        """The customers (only those ``of`` the given ids) as stored after ``day`` (default: the last one)."""
+        rows = self.tables.read("estado", CAP_STATE)
+        rows = rows if day is None else rows.where(F.col("dia") <= F.lit(day))
+        rows = rows if of is None else join_dimension(rows, of, ["id_cliente"], "left_semi")
+        return latest_per_key(rows, ["id_cliente"], ["dia"]).where(~F.col("eliminado")).drop("eliminado")
+
+    def cuts(self) -> DataFrame:
+        return self.tables.read("cortes", LIMIT_CUTS)
+
+    def _store(self, touched: DataFrame, counts: DataFrame, day: dt.date) -> None:
+        """``touched``: customer, day, name, limit asked for (``limite``), ``op`` and ``tope``."""
+        change = self.tables.change()
+        gone = F.col("op") == "D"
+        change.append("estado", touched.select("id_cliente", "dia", "nombre", after_cap().alias("limite_credito"), gone.alias("eliminado")), day.isoformat())
+        change.replace("conteos", counts)
+        change.append("cortes", touched.where(~gone & (F.col("limite") > F.col("tope"))).select(
+            "dia", "id_cliente", F.col("limite").alias("limite_pedido"), after_cap().alias("limite_credito")), day.isoformat())
+        change.commit()
+
+    def backfill(self, changes: DataFrame) -> None:
+        """Start from a past feed: run all its days in one pass."""
+        replay = replay_caps(changes)
+        if replay is None:
+            return
+        touched = replay.days.withColumn("dia", F.date_add(F.lit(replay.first_day), F.col("dia")))
+        final = latest_per_key(touched.drop("fin"), ["id_cliente"], ["dia"]).where(F.col("op") != "D")
+        counts = final.groupBy(after_cap().alias("limite_credito")).agg(F.count(F.lit(1)).alias("clientes"))
+        self._store(touched, counts, touched.agg(F.max("dia")).first()[0])
+
+    def run_day(self, changes: DataFrame, day: dt.date) -> None:
+        """Apply the changes of ``day`` to the stored state and cut what exceeds the cap. A day that was run
+        already, or lies before one that was, changes nothing."""
+        last = self.last_day()
+        if last is not None and day <= last:
+            return
+        today = _daily_last(changes.where(~_before(day) & _before(day + dt.timedelta(days=1))), day)
+        today = cut_lineage(today.withColumn("dia", F.lit(day)))
+        known = self.state(of=today.select("id_cliente"))
+        counted = lambda df, limit, n: df.select(limit.alias("limite_credito"), F.lit(n).cast("bigint").alias("clientes"))
+        total = lambda df: df.groupBy("limite_credito").agg(F.sum("clientes").cast("bigint").alias("clientes")).where("clientes > 0")
+        rest = cut_lineage(self.tables.read("conteos", LIMIT_COUNTS).unionByName(counted(known, F.col("limite_credito"), -1)))
+        here = today.where(F.col("op") != "D")
+        smallest = total(rest.unionByName(counted(here, F.col("limite"), 1))).where("limite_credito > 0").agg(F.min("limite_credito")).first()[0]
+        touched = today.withColumn("tope", money(F.lit(None if smallest is None else smallest * CAP_FACTOR)))
+        after = counted(touched.where(F.col("op") != "D"), after_cap(), 1)
+        self._store(touched, total(rest.unionByName(after)), day)
+
+
+def credit_cap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every limit that a daily run cut: the past in one pass, then the feed's last day from the stored state."""
+    changes = _feed(spark, data_dir)
+    caps = DailyCaps(spark, run_dir(spark, "credit_cap_daily"))
+    day = changes.agg(F.to_date(F.max("cambiado"))).first()[0]
+    if day is not None:
+        caps.backfill(changes.where(_before(day)))
+        caps.run_day(changes, day)
+    return caps.cuts()
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -405,3 +521,15 @@ FROM b FULL OUTER JOIN c ON b.id_cliente = c.id_cliente
 WHERE b.id_cliente IS NULL OR c.id_cliente IS NULL
    OR b.nombre IS DISTINCT FROM c.nombre OR b.limite_credito IS DISTINCT FROM c.limite_credito
 """
+
+CREDIT_LIMIT_HISTORY_SQL = """
+WITH c AS (SELECT id_cliente, seq, cambiado, op <> 'D' AS aqui, CASE WHEN op <> 'D' THEN despues.limite_credito END AS limite
+           FROM (SELECT DISTINCT * FROM cambio_credito)),
+b AS (SELECT *, lag(seq) OVER w IS NULL OR aqui <> lag(aqui) OVER w OR limite IS DISTINCT FROM lag(limite) OVER w AS nuevo
+      FROM c WINDOW w AS (PARTITION BY id_cliente ORDER BY seq)),
+r AS (SELECT *, sum(nuevo::INT) OVER (PARTITION BY id_cliente ORDER BY seq) AS n FROM b),
+g AS (SELECT id_cliente, n, min(seq) AS seq_desde, any_value(aqui) AS aqui, min(limite) AS limite_credito, arg_min(cambiado, seq) AS desde,
+             count(*) AS cambios FROM r GROUP BY ALL)
+SELECT id_cliente, seq_desde, limite_credito, desde, hasta, cambios
+FROM (SELECT *, lead(desde) OVER (PARTITION BY id_cliente ORDER BY n) AS hasta FROM g) WHERE aqui
+"""

@@ -16,19 +16,19 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liquida.functions.expressions import concat_text, start_of_day, tenure_years
+from liquida.functions.expressions import PERIOD_LABEL_PATTERN, concat_text, stamp_context, start_of_day, tenure_years
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code, strict_value
 from liquida.operators.quality import insert_or_reject
+from liquida.operators.runs import missing_stretches
 from liquida.session import cut_lineage, run_dir
-from liquida.sources.sinks import append_new
+from liquida.sources.commits import Change, CommittedTables
 from liquida.sources.tables import Tables
 
 DEFAULT_PERIOD = "02-2024"
@@ -235,46 +235,44 @@ def report_run(summary: DataFrame, bands: DataFrame, prior: ReportState | None,
 
 
 class ReportStore:
-    """Append-only Parquet tables of the member report below ``root``."""
+    """The stored tables of the member report below ``root``; a run adds to all of them at once."""
 
-    NAMES = ("summary", "grades", "errors")
+    TABLES = {"summary": "member_report", "grades": "member_usage_grades", "errors": "member_report_errors"}
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+        self.tables = CommittedTables(spark, root)
 
     def load(self) -> ReportState:
-        empty = ReportState.empty(self.spark)
-        tables = {}
-        for name in self.NAMES:
-            schema = getattr(empty, name).schema
-            try:
-                tables[name] = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-            except AnalysisException:  # the table has not been written yet
-                tables[name] = getattr(empty, name)
-        return ReportState(**tables)
-
-    def append(self, summary: DataFrame, grades: DataFrame, errors: DataFrame) -> None:
-        """Summaries come last: they tell a rerun what is done, so a run that stopped before is repeated
-        whole. Grades are keyed and not added twice; errors logged before the stop are logged again."""
-        append_new(grades, f"{self.root}/grades", ["rut_socio", "periodo_consulta"])
-        for name, df in (("errors", errors), ("summary", summary)):
-            df.write.mode("append").parquet(f"{self.root}/{name}")
+        empty = ReportState.empty(self.tables.spark)
+        return ReportState(**{name: self.tables.read(table, getattr(empty, name).schema) for name, table in self.TABLES.items()})
 
+    @staticmethod
+    def append(change: Change, added: ReportState, period: str) -> None:
+        """Write what a run adds, the errors with who ran it and when."""
+        for name, table in ReportStore.TABLES.items():
+            rows = getattr(added, name)
+            change.append(table, stamp_context(rows) if name == "errors" else rows, period)
 
-def run_member_report(t: Tables, store: ReportStore, period: str = DEFAULT_PERIOD,
-                      as_of: dt.date = DEFAULT_AS_OF, consumo: DataFrame | None = None,
-                      on_error: str = "log") -> ReportState:
-    """Run the report for ``period`` against ``store`` and append what it adds.
 
-    Everything the run adds is computed against the stored state as it was before the run
-    (materialised in the checkpoint folder) before anything is appended. With ``on_error="raise"`` a
-    member without a single usage grade fails the run, which then stores nothing."""
-    prior = store.load()
+def report_additions(t: Tables, prior: ReportState, period: str = DEFAULT_PERIOD, as_of: dt.date = DEFAULT_AS_OF,
+                     consumo: DataFrame | None = None, on_error: str = "log") -> ReportState:
+    """What a run for ``period`` adds to the ``prior`` state. With ``on_error="raise"`` a member without a
+    single usage grade fails the run."""
     summary = cut_lineage(member_summary(t, period, as_of, consumo))
     run = report_run(summary, t.band_set(USAGE_BANDS), prior, on_error)
     last_id = prior.errors.agg(F.coalesce(F.max("id_error"), F.lit(0))).first()[0]
-    added = ReportState(cut_lineage(run.summary), cut_lineage(run.grades), run.errors(after=last_id))
-    store.append(added.summary, added.grades, added.errors)
+    return ReportState(cut_lineage(run.summary), cut_lineage(run.grades), run.errors(after=last_id))
+
+
+def run_member_report(t: Tables, store: ReportStore, period: str = DEFAULT_PERIOD,
+                      as_of: dt.date = DEFAULT_AS_OF, consumo: DataFrame | None = None,
+                      on_error: str = "log") -> ReportState:
+    """Run the report for ``period`` against ``store``, commit what it adds and return it. A run that
+    fails or stops before its commit leaves the store as it was."""
+    change = store.tables.change()
+    added = report_additions(t, store.load(), period, as_of, consumo, on_error)
+    store.append(change, added, period)
+    change.commit()
     return added
 
 
@@ -394,6 +392,16 @@ def member_period_usage_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_period_usage(counted_readings(Tables(spark, data_dir).consumo))
 
 
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without a reading between two months with one, per berth: the report counts them as no usage."""
+    readings = Tables(spark, data_dir).consumo.where(F.col("numero_amarre").isNotNull() & F.col("periodo").rlike(PERIOD_LABEL_PATTERN))
+    part = lambda start, length: F.substring("periodo", start, length).cast("int")
+    gaps = missing_stretches(readings, "numero_amarre", part(4, 4) * 12 + part(1, 2) - 1)
+    label = lambda c: F.format_string("%02d-%04d", F.col(c) % 12 + 1, F.floor(F.col(c) / 12))
+    return gaps.select("numero_amarre", label("first").alias("desde"), label("last").alias("hasta"),
+                       (F.col("last") - F.col("first") + 1).alias("meses"))
+
+
 def member_boat_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boat-count class per member, with the band lookup outcome."""
     return boat_class(Tables(spark, data_dir))
@@ -487,3 +495,12 @@ FROM g GROUP BY periodo
 MEMBER_PERIOD_TOTALS_SQL = f"""
 SELECT rut_socio, periodo, consumo_total FROM ({MEMBER_PERIOD_USAGE_SQL})
 """
+
+READING_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT numero_amarre, CAST(periodo[4:] AS INT) * 12 + CAST(periodo[:2] AS INT) - 1 AS n FROM consumo
+           WHERE regexp_full_match(periodo, '(0[1-9]|1[0-2])-[0-9]{4}')),
+g AS (SELECT *, lead(n) OVER (PARTITION BY numero_amarre ORDER BY n) AS siguiente FROM m)
+SELECT numero_amarre, printf('%02d-%04d', (n + 1) % 12 + 1, (n + 1) // 12) AS desde,
+       printf('%02d-%04d', (siguiente - 1) % 12 + 1, (siguiente - 1) // 12) AS hasta, siguiente - n - 1 AS meses
+FROM g WHERE siguiente > n + 1
+"""

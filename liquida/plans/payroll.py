@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from liquida.functions.expressions import (apply_rate, as_rate, concat_text, money, number_to_text,
                                            parse_period, percent_to_rate, start_of_day, tenure_years)
 from liquida.operators.errors import number_errors
+from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import band_lookup, key_lookup, match_code
 from liquida.operators.sequence import assign_sequence
 from liquida.session import run_dir
@@ -101,32 +102,45 @@ def pay(t: Tables, period: str = DEFAULT_PERIOD, transport: int = DEFAULT_TRANSP
     rated = with_education(with_seniority(employees, t.band_set("antiguedad"), as_of, tenure_rounding),
                            t.catalog("escolaridad"))
     rated = band_lookup(rated, "ventas", t.band_set("comision_venta"), ["valor"], "_n_com", prefix="_com_")
-    return rated.select(
-        F.lit(p.month).alias("mes"), F.lit(p.year).alias("anno"), "run_empleado",
-        full_name().alias("nombre"), "sueldo_base",
-        money(F.lit(meal)).alias("colacion"), money(F.lit(transport)).alias("movilizacion"),
-        apply_rate("ventas", "_sen_rate").alias("asig_antiguedad"),
-        apply_rate("sueldo_base", "_edu_rate").alias("asig_escolaridad"),
-        apply_rate("ventas", percent_to_rate("_com_valor")).alias("comision"),
-        "_n_sen", "_n_edu", "_n_com")
+    return rated.select(F.lit(p.month).alias("mes"), F.lit(p.year).alias("anno"), *_amounts(transport, meal))
 
 
-def paid(rows: DataFrame) -> DataFrame:
+def _amounts(transport: int, meal: int) -> list[str | Column]:
+    """The columns of a pay row that follow from an employee's rates and sales."""
+    return ["run_empleado", full_name().alias("nombre"), "sueldo_base",
+            money(F.lit(meal)).alias("colacion"), money(F.lit(transport)).alias("movilizacion"),
+            apply_rate("ventas", "_sen_rate").alias("asig_antiguedad"),
+            apply_rate("sueldo_base", "_edu_rate").alias("asig_escolaridad"),
+            apply_rate("ventas", percent_to_rate("_com_valor")).alias("comision"),
+            "_n_sen", "_n_edu", "_n_com"]
+
+
+def pay_history(t: Tables, sales: DataFrame, *keep: str, transport: int = DEFAULT_TRANSPORT, meal: int = DEFAULT_MEAL,
+                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Pay rows before rejection for all of ``sales`` (run_empleado, anno, mes, ventas and the columns to
+    ``keep``), whatever their months: an employee's own rates are looked up once."""
+    rated = with_education(with_seniority(t.empleado, t.band_set("antiguedad"), as_of), t.catalog("escolaridad"))
+    rows = join_dimension(sales, rated, ["run_empleado"])
+    rows = band_lookup(rows, "ventas", t.band_set("comision_venta"), ["valor"], "_n_com", prefix="_com_")
+    return rows.select("mes", "anno", *_amounts(transport, meal), *keep)
+
+
+def paid(rows: DataFrame, *keep: str) -> DataFrame:
     """Accepted pay rows (a single commission band), with the total."""
     total = (F.col("sueldo_base") + F.col("colacion") + F.col("movilizacion") + F.col("asig_antiguedad")
              + F.col("asig_escolaridad") + F.col("comision"))
-    return rows.where(F.col("_n_com") == 1).withColumn("total_haberes", money(total)).select(PAY_COLUMNS)
+    return rows.where(F.col("_n_com") == 1).withColumn("total_haberes", money(total)).select(*PAY_COLUMNS, *keep)
 
 
-def pay_faults(rows: DataFrame) -> DataFrame:
-    """One row per (employee, routine) fault: rutina, run_empleado, codigo, mensaje."""
+def pay_faults(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per (employee, routine) fault: rutina, run_empleado, codigo, mensaje, and the columns to ``keep``."""
     faults = F.array(
         F.struct(F.lit("education_rate").alias("rutina"), match_code("_n_edu").alias("codigo")),
         F.struct(F.lit("sales_commission").alias("rutina"), match_code("_n_com").alias("codigo")),
         F.struct(F.lit("seniority_rate").alias("rutina"), match_code("_n_sen").alias("codigo")))
-    errors = (rows.select("run_empleado", F.explode(F.filter(faults, lambda f: f["codigo"].isNotNull()))
+    errors = (rows.select("run_empleado", *keep, F.explode(F.filter(faults, lambda f: f["codigo"].isNotNull()))
                           .alias("f"))
-              .select("f.rutina", "run_empleado", "f.codigo"))
+              .select("f.rutina", "run_empleado", "f.codigo", *keep))
     errors = errors.withColumn("mensaje", concat_text(F.lit("Empleado "), F.col("run_empleado"),
                                                       F.lit(": "), F.col("rutina"),
                                                       F.lit(" sin fila única"), sep=""))
@@ -152,6 +166,36 @@ def grades(pay_rows: DataFrame, ranges: list[tuple] = GRADE_RANGES) -> DataFrame
             .select("mes", "anno", "run_empleado", "total_haberes", text.alias("calificacion")))
 
 
+# Day of the following month on which a month's pay is worked out.
+PAY_DAY = 10
+
+
+def sales_on_pay_day(boleta: DataFrame, pay_day: int = PAY_DAY) -> DataFrame:
+    """Monthly sales as they were on pay day (``_on_time``) and as they are now: a row for each of the
+    two where they differ. A month without receipts on pay day has no row for it."""
+    due = F.date_add(F.add_months(F.trunc("fecha", "month"), 1), pay_day - 1).cast("timestamp_ntz")
+    early = F.coalesce(F.col("registrado") < due, F.lit(False))
+    sums = (unique_receipts(boleta).groupBy("run_empleado", F.year("fecha").alias("anno"), F.month("fecha").alias("mes"))
+            .agg(F.count_if(early).alias("_n"), *[money(F.coalesce(F.sum(amount), F.lit(0))).alias(name) for name, amount in (
+                ("_early", F.when(early, F.col("monto_total_boleta"))), ("_all", F.col("monto_total_boleta")))]))
+    versions = F.array(F.struct(F.lit(True).alias("_on_time"), F.col("_early").alias("ventas")),
+                       F.struct(F.lit(False).alias("_on_time"), F.col("_all").alias("ventas")))
+    versions = F.filter(versions, lambda v: ~v["_on_time"] | (F.col("_n") > 0))
+    return (sums.where("_n = 0 OR _early <> _all").select("run_empleado", "anno", "mes", F.explode(versions).alias("v"))
+            .select("run_empleado", "anno", "mes", "v.*"))
+
+
+def back_pay(t: Tables, pay_day: int = PAY_DAY) -> DataFrame:
+    """What late receipts changed: the total paid, the total due and the difference, for every employee and
+    month in which they differ. No pay row counts as 0."""
+    rows = paid(pay_history(t, sales_on_pay_day(t.boleta, pay_day), "_on_time"), "_on_time")
+    total = lambda on_time: F.max(F.when(F.col("_on_time") == on_time, F.struct("total_haberes")))
+    both = rows.groupBy("run_empleado", "anno", "mes").agg(total(True).alias("_paid"), total(False).alias("_due"))
+    known = lambda c: F.when(F.col(c).isNull(), money(F.lit(0))).otherwise(F.col(f"{c}.total_haberes"))
+    return (both.select("run_empleado", "anno", "mes", known("_paid").alias("pagado"), known("_due").alias("debido"))
+            .where(~F.col("pagado").eqNullSafe(F.col("debido"))).withColumn("diferencia", money(F.col("debido") - F.col("pagado"))))
+
+
 def report_lines(pay_rows: DataFrame) -> DataFrame:
     """Printable pay lines numbered in ascending employee order."""
     lines = pay_rows.select("run_empleado", concat_text(*PAY_COLUMNS).alias("linea"))
@@ -226,6 +270,11 @@ def payroll_rerun_after_late_receipts(spark: SparkSession, data_dir: str,
             .select(*[F.col(c).cast("int") if c in ("mes", "anno") else F.col(c) for c in PAY_COLUMNS]))
 
 
+def payroll_back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back pay owed for every month because receipts arrived after its pay day."""
+    return back_pay(Tables(spark, data_dir))
+
+
 def employee_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per employee per month over the whole receipt history."""
     return monthly_sales(Tables(spark, data_dir).boleta)
@@ -384,6 +433,26 @@ SELECT count(*) FILTER (WHERE sueldo_base > 0) AS empleados,
 FROM empleado
 """
 
+PAYROLL_BACK_PAY_SQL = f"""
+WITH r AS (SELECT DISTINCT *, date_trunc('month', fecha) AS m FROM boleta),
+v AS (SELECT run_empleado, m, 'due' AS v, coalesce(sum(monto_total_boleta), 0) AS ventas FROM r GROUP BY ALL
+      UNION ALL SELECT run_empleado, m, 'paid', coalesce(sum(monto_total_boleta), 0) FROM r
+      WHERE registrado < m + INTERVAL 1 MONTH + INTERVAL 9 DAY GROUP BY ALL),
+p AS (SELECT v.*, e.sueldo_base, (SELECT CASE WHEN count(*) = 1 THEN min(valor) * 0.01 ELSE 0 END FROM tramo
+             WHERE tabla = 'antiguedad' AND {_YEARS_OF_SERVICE} BETWEEN minimo AND maximo) AS sen,
+             (SELECT CASE WHEN count(*) = 1 THEN min(tasa) * 0.01 ELSE 0 END FROM catalogo
+              WHERE tabla = 'escolaridad' AND codigo = e.cod_escolaridad) AS edu,
+             (SELECT min(valor) * 0.01 FROM tramo WHERE tabla = 'comision_venta' AND v.ventas BETWEEN minimo AND maximo) AS com
+      FROM v JOIN empleado e USING (run_empleado)
+      WHERE (SELECT count(*) FROM tramo WHERE tabla = 'comision_venta' AND v.ventas BETWEEN minimo AND maximo) = 1),
+t AS (SELECT run_empleado, m, v, sueldo_base + 135000 + round(ventas * sen) + round(sueldo_base * edu) + round(ventas * com) AS total FROM p),
+b AS (SELECT run_empleado, m, CASE WHEN count(*) FILTER (v = 'paid') = 0 THEN 0 ELSE max(total) FILTER (v = 'paid') END AS pagado,
+             CASE WHEN count(*) FILTER (v = 'due') = 0 THEN 0 ELSE max(total) FILTER (v = 'due') END AS debido
+      FROM t GROUP BY ALL)
+SELECT run_empleado, year(m) AS anno, month(m) AS mes, pagado, debido, debido - pagado AS diferencia
+FROM b WHERE pagado IS DISTINCT FROM debido
+"""
+
 PAYROLL_GRADES_SQL = f"""
 SELECT mes, anno, run_empleado, total_haberes,
        'Total haberes: ' || rtrim(rtrim(CAST(total_haberes AS VARCHAR), '0'), '.')

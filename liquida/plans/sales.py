@@ -15,16 +15,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liquida.functions.expressions import (apply_rate, as_rate, concat_text, money, parse_period)
-from liquida.operators.changes import accumulate_totals, guarded_sum
+from liquida.operators.changes import SHARE, SHARE_TOTAL, exchange_share, guarded_sum, shares
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import band_lookup, key_lookup, match_code
 from liquida.session import cut_lineage, run_dir
+from liquida.sources.commits import Change, CommittedTables
 from liquida.sources.sinks import read_stored, replace_partitions, replace_period
 from liquida.sources.tables import Tables
 
@@ -113,8 +113,8 @@ def settle_all_sellers(t: Tables, period: str = DEFAULT_PERIOD) -> DataFrame:
     return settle(t, period, terms).unionByName(idle, allowMissingColumns=True)
 
 
-def settlement_faults(settled: DataFrame) -> DataFrame:
-    """One row per (order, routine) fault: rutina, clave (order id), codigo, mensaje."""
+def settlement_faults(settled: DataFrame, *keep: str) -> DataFrame:
+    """One row per (order, routine) fault: rutina, clave (order id), codigo, mensaje, and the columns to ``keep``."""
     faults = F.array(
         F.struct(F.lit("order_allowance").alias("rutina"), match_code("_n_band").alias("codigo")),
         F.struct(F.lit("status_commission").alias("rutina"),
@@ -122,9 +122,9 @@ def settlement_faults(settled: DataFrame) -> DataFrame:
         F.struct(F.lit("store_address").alias("rutina"), match_code("_n_store").alias("codigo")))
     subject = F.when(F.col("id_orden").isNull(), concat_text(F.lit("Vendedor"), "numvendedor")).otherwise(
         concat_text(F.lit("Orden"), "id_orden"))
-    errors = (settled.select(F.col("id_orden").alias("clave"), subject.alias("_subject"),
+    errors = (settled.select(F.col("id_orden").alias("clave"), subject.alias("_subject"), *keep,
                              F.explode(F.filter(faults, lambda f: f["codigo"].isNotNull())).alias("f"))
-              .select("f.rutina", "clave", "f.codigo", "_subject"))
+              .select("f.rutina", "clave", "f.codigo", "_subject", *keep))
     return errors.withColumn("mensaje", concat_text(F.col("_subject"), F.lit(": "), F.col("rutina"),
                                                     F.lit(" sin fila única"), sep="")).drop("_subject")
 
@@ -134,48 +134,41 @@ def settlement_errors(settled: DataFrame) -> DataFrame:
     return number_errors(settlement_faults(settled), ["clave", "rutina"])
 
 
-def seller_totals_from(settled: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Upsert the order totals of ``settled`` into per-seller ``totals``."""
-    summed = accumulate_totals(settled, "runvendedor", "total", "total_asignaciones", totals)
-    return summed.withColumn("total_asignaciones", money("total_asignaciones"))
+SELLER_SHARE = f"runvendedor string, {SHARE}"
 
 
-def report_lines(settled: DataFrame) -> DataFrame:
-    """One printable line per settlement row; NULL prints as empty text."""
-    return settled.select(concat_text(*SETTLEMENT_COLUMNS).alias("linea"))
+def change_seller_totals(change: Change, settled: DataFrame, batch: str) -> None:
+    """Add the order totals of newly stored detail rows to the stored seller totals.
 
+    What each ``batch`` (a month) added is kept next to the totals, and a batch that runs again first takes
+    its old share back, so a replay changes nothing."""
+    new = change.replace("aportes", shares(settled, "runvendedor", "total"), batch)
+    old = change.tables.read("aportes", SELLER_SHARE, batch)
+    totals = change.tables.read("totales", SELLER_SHARE)
+    change.replace("totales", exchange_share(totals, old, new, "runvendedor"))
 
-def stored_totals(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """The latest stored version of the seller totals table and its version number (0: none)."""
-    try:
-        versions = spark.read.parquet(root)
-    except AnalysisException:  # nothing stored yet
-        return None, 0
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(latest)).drop("version"), latest
 
+def stored_seller_totals(tables: CommittedTables) -> DataFrame:
+    """The total of every seller over all months stored so far."""
+    return tables.read("totales", SELLER_SHARE).select("runvendedor", money(F.expr(SHARE_TOTAL)).alias("total_asignaciones"))
 
-def upsert_seller_totals(settled: DataFrame, root: str) -> int:
-    """Add the order totals of newly stored detail rows to the stored seller totals.
 
-    Each upsert writes the merged table as a new version folder and never rewrites the
-    version it reads; readers take the highest version. Returns the version written."""
-    spark = settled.sparkSession
-    current, version = stored_totals(spark, root)
-    merged = seller_totals_from(settled, current)
-    merged.write.mode("overwrite").parquet(f"{root}/version={version + 1}")
-    return version + 1
+def report_lines(settled: DataFrame) -> DataFrame:
+    """One printable line per settlement row; NULL prints as empty text."""
+    return settled.select(concat_text(*SETTLEMENT_COLUMNS).alias("linea"))
 
 
 def run_seller_settlement(t: Tables, out_dir: str, period: str = DEFAULT_PERIOD, all_sellers: bool = False) -> None:
-    """Store the month's detail rows (replacing that month), its errors and printable lines,
-    and the seller totals of the month. ``all_sellers`` settles idle sellers too, with zero amounts."""
+    """Store the month's detail rows (replacing that month), its errors and printable lines, and add them to
+    the seller totals of all months. ``all_sellers`` settles idle sellers too, with zero amounts."""
     settled = cut_lineage(settle_all_sellers(t, period) if all_sellers else settle(t, period))
     p = parse_period(period, "MMYYYY")
     replace_period(settled.select("numvendedor", *SETTLEMENT_COLUMNS), f"{out_dir}/detalle", {"anno": p.year, "mes": p.month})
     replace_period(settlement_errors(settled), f"{out_dir}/errores", {"periodo": period})
     report_lines(settled).write.mode("overwrite").text(f"{out_dir}/lineas/periodo={period}")
-    replace_period(seller_totals_from(settled), f"{out_dir}/totales", {"periodo": period})
+    change = CommittedTables(t.spark, f"{out_dir}/vendedores").change()
+    change_seller_totals(change, settled, period)
+    change.commit()
 
 
 # ---------------------------------------------------------------- queries over a table folder
@@ -205,8 +198,8 @@ def seller_settlement_errors(spark: SparkSession, data_dir: str,
 
 
 def seller_totals(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Stored allowance totals per seller for the month."""
-    return spark.read.parquet(f"{_settled_folder(spark, data_dir, period)}/totales").drop("periodo")
+    """Stored allowance totals per seller after the month's settlement on empty tables."""
+    return stored_seller_totals(CommittedTables(spark, f"{_settled_folder(spark, data_dir, period)}/vendedores"))
 
 
 def seller_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from liquida.plans import credit, ingest, marina, payroll, quality, sales
+from liquida.plans import closing, credit, errors, ingest, marina, payroll, quality, sales
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -51,13 +51,18 @@ CASES = [
     (sales.seller_totals_by_month, sales.SELLER_TOTALS_BY_MONTH_SQL),
     (ingest.reading_insert_or_reject, ingest.READING_INSERT_OR_REJECT_SQL),
     (ingest.reading_rejects, ingest.READING_REJECTS_SQL),
+    (payroll.payroll_back_pay, payroll.PAYROLL_BACK_PAY_SQL),
+    (closing.month_close, closing.MONTH_CLOSE_SQL),
+    (credit.credit_limit_history, credit.CREDIT_LIMIT_HISTORY_SQL),
+    (marina.reading_gaps, marina.READING_GAPS_SQL),
 ]
 
-# Error logs: compared without the free-text message column.
+# Error logs: compared without message, user and time.
 ERROR_CASES = [
     (marina.member_report_errors, marina.MEMBER_REPORT_ERRORS_SQL),
     (sales.seller_settlement_errors, sales.SELLER_SETTLEMENT_ERRORS_SQL),
     (payroll.payroll_errors, payroll.PAYROLL_ERRORS_SQL),
+    (errors.error_journal, errors.ERROR_JOURNAL_SQL),
 ]
 
 
@@ -73,9 +78,9 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, query, sql):
 
 @pytest.mark.parametrize("query,sql", ERROR_CASES, ids=[q.__name__ for q, _ in ERROR_CASES])
 def test_error_logs_match_reference_sql(spark, sf001, query, sql):
-    assert_same_rows(query(spark, sf001).drop("mensaje").collect(), duckdb_rows(sf001, sql))
+    assert_same_rows(query(spark, sf001).drop("mensaje", "usuario", "registrado").collect(), duckdb_rows(sf001, sql))
 
 
 @pytest.mark.parametrize("query,sql", ERROR_CASES, ids=[q.__name__ for q, _ in ERROR_CASES])
 def test_error_logs_on_odd_tables(spark, odd, query, sql):
-    assert_same_rows(query(spark, odd).drop("mensaje").collect(), duckdb_rows(odd, sql))
+    assert_same_rows(query(spark, odd).drop("mensaje", "usuario", "registrado").collect(), duckdb_rows(odd, sql))

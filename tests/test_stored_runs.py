@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from liquida.plans import credit, errors, ingest, payroll, sales, views
+from liquida.operators.changes import guarded_sum
 from liquida.session import run_dir
+from liquida.sources.commits import CommittedTables
 from liquida.sources.tables import Tables
+from tests.oracle import assert_same_rows
 
 
 def snapshot(spark, path):
@@ -27,14 +30,25 @@ def test_seller_run_is_idempotent_and_totals_upsert(spark, sf001):
     lines = spark.read.text(f"{out}/lineas/periodo=062024").count()
     assert lines == len(first[0])
 
-    root = run_dir(spark, "totals_test")
-    settled = sales.settle(t, "062024")
-    half_a, half_b = settled.where(F.col("id_orden") % 2 == 0), settled.where(F.col("id_orden") % 2 == 1)
-    sales.upsert_seller_totals(half_a, root)
-    assert sales.upsert_seller_totals(half_b, root) == 2
-    stored, _ = sales.stored_totals(spark, root)
-    assert sorted(map(tuple, stored.collect()), key=str) == sorted(
-        map(tuple, sales.seller_totals(spark, sf001).collect()), key=str)
+    totals = CommittedTables(spark, f"{out}/vendedores")
+    by_month = sales.seller_totals_by_month(spark, sf001).where("anno = 2024 AND mes IN (5, 6)").groupBy("runvendedor").agg(
+        guarded_sum("total_asignaciones").alias("t"))
+    assert_same_rows(sales.stored_seller_totals(totals).collect(), by_month.collect())
+
+
+def test_seller_totals_take_back_what_a_replayed_batch_added(spark, sf001, scratch):
+    tables, settled = CommittedTables(spark, scratch), sales.settle(Tables(spark, sf001), "062024")
+    half = lambda rest: settled.where(F.col("id_orden") % 2 == rest)
+    for rows, batch in ((half(0), "a"), (settled, "b"), (half(0), "a"), (half(1), "b")):
+        change = tables.change()
+        sales.change_seller_totals(change, rows, batch)
+        change.commit()
+    assert_same_rows(sales.stored_seller_totals(tables).collect(), sales.seller_totals(spark, sf001).collect())
+    change = tables.change()
+    sales.change_seller_totals(change, settled.limit(0), "b")
+    change.commit()
+    sellers = {r.runvendedor for r in half(0).collect()}
+    assert {r.runvendedor for r in sales.stored_seller_totals(tables).collect()} == sellers
 
 
 def test_payroll_rerun_replaces_only_its_month(spark, sf001):
