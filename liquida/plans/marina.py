@@ -504,3 +504,10 @@ SELECT numero_amarre, printf('%02d-%04d', (n + 1) % 12 + 1, (n + 1) // 12) AS de
        printf('%02d-%04d', (siguiente - 1) % 12 + 1, (siguiente - 1) // 12) AS hasta, siguiente - n - 1 AS meses
 FROM g WHERE siguiente > n + 1
 """
+
+PERIOD_USAGE_GRADES_SQL = f"""
+SELECT u.rut_socio, u.periodo, u.consumo_total, CASE WHEN count(t.id_tramo) = 1 THEN min(t.etiqueta) END AS calificacion,
+       CASE WHEN count(t.id_tramo) = 0 THEN 'NO_DATA_FOUND' WHEN count(t.id_tramo) > 1 THEN 'TOO_MANY_ROWS' END AS codigo
+FROM ({MEMBER_PERIOD_TOTALS_SQL}) u LEFT JOIN tramo t ON t.tabla = 'consumo_socio' AND u.consumo_total BETWEEN t.minimo AND t.maximo
+GROUP BY u.rut_socio, u.periodo, u.consumo_total
+"""

@@ -25,10 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 from liquida.functions.expressions import money
 from liquida.operators.dedup import first_per_key, latest_per_key, repeat_rows, row_copies
 from liquida.operators.joins import join_dimension
-from liquida.operators.lookups import DUPLICATE_KEY
+from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code
 from liquida.operators.quality import mark_winners
 from liquida.plans.credit import STATE_COLUMNS
-from liquida.session import run_dir
+from liquida.plans.marina import USAGE_BANDS
+from liquida.session import cut_lineage, run_dir
 from liquida.sources.tables import CREDIT_IMAGE, SCHEMAS, Tables
 from liquida.streaming.sources import BatchTable, table_stream
 
@@ -48,6 +49,11 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "update",
     return writer.format("parquet").option("path", path).start()
 
 
+def start_sink(df: DataFrame, checkpoint: str, trigger: dict, sink) -> StreamingQuery:
+    """Call ``sink(rows, batch id)`` with what each micro-batch changes in ``df``."""
+    return _start(df, checkpoint, trigger, sink=sink)
+
+
 # ---------------------------------------------------------------- credit state
 
 CREDIT_LAST = T.StructType([T.StructField("id_cliente", T.LongType()), T.StructField("seq", T.LongType()),
@@ -71,6 +77,47 @@ def credit_state_result(spark: SparkSession, out: str) -> DataFrame:
         F.col("seq").alias("ultimo_seq"), F.col("cambiado").alias("ultimo_cambio")).select(STATE_COLUMNS)
 
 
+CREDIT_TOTAL = T.StructType([T.StructField("total_limites", T.DecimalType(28, 2)), T.StructField("clientes", T.LongType())])
+
+
+def start_credit_total(changes: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
+                       compact_every: int = COMPACT_EVERY):
+    """Keep the sum of all current limits, and the number of customers, in a one-row summary.
+
+    A micro-batch takes back what its customers added before and adds what they have after their latest change, so
+    a change that arrives after a later one of its customer adds nothing. Every ``compact_every`` batches the
+    stored customers are compacted (0: never)."""
+    spark = changes.sparkSession
+    last = changes.groupBy("id_cliente").agg(F.max(F.struct("seq", "op", "cambiado", "despues")).alias("last"))
+    customers = BatchTable(spark, f"{out}/clientes", CREDIT_LAST)
+    totals = BatchTable(spark, f"{out}/total", CREDIT_TOTAL)
+
+    def share(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.where(F.col("op") != "D").select((F.col("despues.limite_credito") * sign).alias("total_limites"), F.lit(sign).alias("clientes"))
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        rows = cut_lineage(df.select("id_cliente", "last.*"))
+        stored = customers.read(before=batch_id).drop("batch").join(rows.select("id_cliente"), "id_cliente", "left_semi")
+        parts = (_last_total(totals, batch_id).unionByName(share(rows, 1))
+                 .unionByName(share(latest_per_key(stored, ["id_cliente"], ["seq"]), -1)))
+        totals.write(parts.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in CREDIT_TOTAL.fields]), batch_id)
+        customers.write(rows, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            customers.compact(batch_id, lambda df: latest_per_key(df, ["id_cliente"], ["seq"]))
+
+    return _start(last, checkpoint, trigger, sink=sink)
+
+
+def _last_total(totals: BatchTable, before: int | None = None) -> DataFrame:
+    last = totals.read(before=before).agg(F.max_by(F.struct("total_limites", "clientes"), "batch").alias("t"))
+    return last.select(F.coalesce("t.total_limites", F.lit(0)).alias("total_limites"), F.coalesce("t.clientes", F.lit(0)).alias("clientes"))
+
+
+def credit_total_result(spark: SparkSession, out: str) -> DataFrame:
+    """The summary row after the last micro-batch; zeros before the first."""
+    return _last_total(BatchTable(spark, f"{out}/total", CREDIT_TOTAL)).select(money("total_limites").alias("total_limites"), "clientes")
+
+
 # ---------------------------------------------------------------- per-row derivations
 
 def start_derive(stream: DataFrame, transform, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW,
@@ -146,6 +193,8 @@ READING = T.StructType([T.StructField(f.name, f.dataType) for f in SCHEMAS["cons
 def touched_periods(batch: DataFrame) -> list[str]:
     """The periods present in one micro-batch: at most one per month of the calendar span."""
     return [r[0] for r in batch.select("periodo").where(F.col("periodo").isNotNull()).distinct().collect()]
+
+
 USAGE = T.StructType([T.StructField("rut_socio", T.StringType()), T.StructField("periodo", T.StringType()),
                       T.StructField("consumo_total", T.LongType())])
 
@@ -162,6 +211,7 @@ def start_member_usage(readings: DataFrame, out: str, checkpoint: str, trigger:
     totals = BatchTable(spark, f"{out}/totales", USAGE)
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        df = cut_lineage(df)  # read several times: the stateful plan behind it runs once
         stored.write(df.select(*READING_KEY, "r.consumo_agua", "r.consumo_luz", "r.registrado"), batch_id)
         touched = df.select("rut_socio", "periodo").distinct()
         periods = touched_periods(df)
@@ -184,6 +234,31 @@ def member_usage_result(spark: SparkSession, out: str) -> DataFrame:
     return latest.drop("batch")
 
 
+GRADE = T.StructType([*USAGE.fields, T.StructField("calificacion", T.StringType()), T.StructField("codigo", T.StringType()),
+                      T.StructField("origen", T.LongType())])
+
+
+def start_usage_grades(usage_out: str, bands: DataFrame, out: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
+    """Grade the totals that the member usage stream stores below ``usage_out``, as they are stored.
+
+    A late reading or correction makes that stream store a new total, whose grade takes the place of the old one.
+    ``bands`` are read once, at the start."""
+    spark = bands.sparkSession
+    usage = BatchTable(spark, f"{usage_out}/totales", USAGE)
+    usage.write(spark.createDataFrame([], USAGE), -1)  # the folder must exist before it can be followed
+    totals = spark.readStream.schema(usage.stored_schema).parquet(usage.root)
+    graded = band_lookup(totals, "consumo_total", bands, ["etiqueta"], "_n").select(
+        "rut_socio", "periodo", "consumo_total", F.col("etiqueta").alias("calificacion"), match_code("_n").alias("codigo"), F.col("batch").alias("origen"))
+    table = BatchTable(spark, out, GRADE)
+    return _start(graded, checkpoint, trigger, mode="append", sink=table.write)
+
+
+def usage_grades_result(spark: SparkSession, out: str) -> DataFrame:
+    """The grade of the latest total of every member and period."""
+    graded = BatchTable(spark, out, GRADE).read().drop("batch")
+    return latest_per_key(graded, ["rut_socio", "periodo"], ["origen"]).drop("origen")
+
+
 # ---------------------------------------------------------------- reading acceptance
 
 REJECT = T.StructType([*READING.fields, T.StructField("codigo", T.StringType()),
@@ -205,7 +280,7 @@ def start_reading_accept(readings: DataFrame, out: str, checkpoint: str, trigger
     cols = [f.name for f in READING.fields]
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*cols)
+        rows = cut_lineage(df.select(*cols))
         stored = accepted.read(before=batch_id, where=F.col("periodo").isin(touched_periods(rows)))
         prior = first_per_key(stored.drop("batch"), READING_KEY, ACCEPT_ORDER)
         prior = prior.join(rows.select(*READING_KEY).distinct(), READING_KEY, "left_semi").cache()
@@ -275,6 +350,13 @@ def stream_credit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit_state_result(spark, f"{base}/out")
 
 
+def stream_credit_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of all current credit limits, kept current as the change feed streams in."""
+    base = run_dir(spark, "stream_credit_total")
+    _run(start_credit_total(table_stream(spark, data_dir, "cambio_credito"), f"{base}/out", f"{base}/chk"))
+    return credit_total_result(spark, f"{base}/out")
+
+
 def stream_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows of every distinct credit change, written as the feed streams in."""
     base = run_dir(spark, "stream_credit_audit")
@@ -303,6 +385,14 @@ def stream_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_usage_result(spark, f"{base}/out")
 
 
+def stream_usage_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage grade per member and period, corrected as readings arrive."""
+    base = run_dir(spark, "stream_usage_grades")
+    _run(start_member_usage(table_stream(spark, data_dir, "consumo"), f"{base}/usage", f"{base}/chk/usage"))
+    _run(start_usage_grades(f"{base}/usage", Tables(spark, data_dir).band_set(USAGE_BANDS), f"{base}/grades", f"{base}/chk/grades"))
+    return usage_grades_result(spark, f"{base}/grades")
+
+
 def stream_reading_accept(spark: SparkSession, data_dir: str) -> DataFrame:
     """First reading per berth, member and period, accepted as readings stream in."""
     base = run_dir(spark, "stream_reading_accept")

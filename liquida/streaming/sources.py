@@ -19,12 +19,12 @@ from liquida.sources.tables import SCHEMAS, table_path
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``data_dir`` with its declared schema.
+    """Stream the files of table ``name`` in ``data_dir`` with its declared schema (other tables: file schema).
 
     A table stored as a folder of files streams file by file; a table stored as one file is
     picked out of its folder by name."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name] if name in SCHEMAS else spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):

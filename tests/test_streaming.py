@@ -123,3 +123,25 @@ def test_compacted_streams_equal_batch(spark, sf001, scratch, base):
     batch = marina.member_period_usage(marina.counted_readings(Tables(spark, sf001).consumo)).drop("lecturas")
     assert_same_rows(jobs.member_usage_result(spark, f"{base}/u").collect(), batch.collect())
     assert spark.read.parquet(f"{base}/a/aceptadas_snapshots_index").count() == 2
+
+
+def test_credit_total_follows_late_changes_and_a_restart(spark, odd, scratch, base):
+    split_table(odd, scratch, "cambio_credito", 5, only=[2, 3, 4])
+    start = lambda: run(jobs.start_credit_total(table_stream(spark, scratch, "cambio_credito", 1), f"{base}/o", f"{base}/c", compact_every=2))
+    assert [tuple(r) for r in jobs.credit_total_result(spark, f"{base}/o").collect()] == [(0, 0)]
+    start()
+    split_table(odd, scratch, "cambio_credito", 5, only=[0, 1])
+    start()
+    assert_same_rows(jobs.credit_total_result(spark, f"{base}/o").collect(), duckdb_rows(odd, credit.CREDIT_TOTAL_SQL))
+
+
+def test_a_late_reading_changes_a_stored_grade(spark, odd, scratch, base):
+    bands = Tables(spark, odd).band_set(marina.USAGE_BANDS)
+    stored = []
+    for only in ([1, 2], [0]):
+        split_table(odd, scratch, "consumo", 3, only=only)
+        run(jobs.start_member_usage(table_stream(spark, scratch, "consumo", 1), f"{base}/u", f"{base}/cu"))
+        run(jobs.start_usage_grades(f"{base}/u", bands, f"{base}/g", f"{base}/cg"))
+        stored.append({(r.rut_socio, r.periodo): tuple(r)[2:] for r in jobs.usage_grades_result(spark, f"{base}/g").collect()})
+    assert any(stored[0][key] != stored[1][key] for key in stored[0])
+    assert_same_rows(jobs.usage_grades_result(spark, f"{base}/g").collect(), duckdb_rows(odd, marina.PERIOD_USAGE_GRADES_SQL))
