@@ -62,6 +62,11 @@ def start_of_day(day: dt.date) -> Column:
     return F.to_timestamp_ntz(F.lit(f"{day.isoformat()} 00:00:00"))
 
 
+def following_month_day(date: str | Column, day: int) -> Column:
+    """Midnight of ``day`` in the month after ``date``, as a wall-clock timestamp."""
+    return F.date_add(F.add_months(F.trunc(col(date), "month"), 1), day - 1).cast("timestamp_ntz")
+
+
 def tenure_years(as_of: dt.date, start: str | Column, rounding: str = "trunc") -> Column:
     """Whole years between ``start`` and ``as_of``: months_between / 12, truncated toward zero
     (``rounding="trunc"``) or rounded half up (``rounding="round"``)."""

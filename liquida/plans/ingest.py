@@ -18,8 +18,8 @@ from liquida.operators.joins import join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY
 from liquida.operators.quality import insert_or_reject, mark_winners
 from liquida.session import cut_lineage, run_dir
-from liquida.sources.sinks import read_stored, replace_partitions
-from liquida.sources.tables import Tables
+from liquida.sources.sinks import read_stored, replace_partitions, replace_table
+from liquida.sources.tables import Tables, read_text_rows
 
 READING_KEY = ["numero_amarre", "rut_socio", "periodo"]
 READING_ORDER = ["registrado", "consumo_agua", "consumo_luz"]
@@ -134,6 +134,25 @@ def receipts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, f"{out}/boleta", t.boleta).select(t.boleta.columns)
 
 
+TEXT_RECEIPT = ["nro_boleta", "run_empleado", "fecha", "monto_total_boleta"]
+
+
+def load_receipts_text(spark: SparkSession, path: str, out_dir: str) -> None:
+    """Load a text export of receipts (number;employee;day-month-year;amount): lines whose values convert are
+    stored as typed receipts, the others in quarantine with their text and the first fault."""
+    rows = read_text_rows(spark, path, "boleta", TEXT_RECEIPT)
+    reason = F.when(F.array_contains("fallas", "fecha"), "BAD_DATE").when(F.size("fallas") > 0, "BAD_NUMBER")
+    rows = rows.withColumn("motivo", reason)
+    replace_table(rows.where("motivo IS NULL").select(TEXT_RECEIPT), f"{out_dir}/boleta")
+    replace_table(rows.where("motivo IS NOT NULL").drop("fallas"), f"{out_dir}/boleta_rechazos")
+
+
+def loaded_receipts_text(spark: SparkSession, out_dir: str) -> DataFrame:
+    """A row per line of the last load, faulty ones with their reason."""
+    good = spark.read.parquet(f"{out_dir}/boleta").withColumn("motivo", F.lit(None).cast("string"))
+    return good.unionByName(spark.read.parquet(f"{out_dir}/boleta_rechazos").drop("linea"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent formulations, used by the tests as an oracle.
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liquida.functions.expressions import PERIOD_LABEL_PATTERN, concat_text, stamp_context, start_of_day, tenure_years
+from liquida.functions.expressions import (PERIOD_LABEL_PATTERN, concat_text, following_month_day, stamp_context, start_of_day,
+                                           tenure_years)
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
@@ -154,6 +155,39 @@ def member_summary_all_periods(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> Dat
         .alias("relacion_consumo_promedio"))
 
 
+# Day of the following month on which a period's summaries are issued.
+REPORT_DAY = 10
+
+
+def report_corrections(t: Tables, report_day: int = REPORT_DAY) -> DataFrame:
+    """Summaries that readings loaded after ``report_day`` have made wrong: usage, relation and grade of a member
+    and period as issued and as they are now. One pass over the readings yields both, as the counted reading
+    of a berth may be another one now. A member whose own usage is the same can still change sides of the mean."""
+    readings = t.consumo.where(F.col("periodo").rlike(PERIOD_LABEL_PATTERN))
+    early = F.col("registrado") < following_month_day(F.to_date(F.concat(F.lit("01-"), "periodo"), "dd-MM-yyyy"), report_day)
+    latest = F.struct("registrado", "consumo_agua", "consumo_luz")
+    counted = readings.groupBy(READING_KEY).agg(F.max(F.when(early, latest)).alias("_issued"), F.max(latest).alias("_now"))
+    total = lambda v: F.col(f"{v}.consumo_agua") + F.col(f"{v}.consumo_luz")
+    versions = ["_issued", "_now"]
+    # The sums of a member and of its period come from one grouped table.
+    usage = cut_lineage(counted.groupBy("rut_socio", "periodo").agg(*[a for v in versions for a in (
+        F.coalesce(F.sum(total(v)), F.lit(0)).cast("bigint").alias(f"{v}_use"), F.count(total(v)).alias(f"{v}_n"))]))
+    means = cut_lineage(usage.groupBy("periodo").agg(*[a for v in versions for a in (
+        F.sum(f"{v}_use").alias(f"{v}_sum"), F.sum(f"{v}_n").alias(f"{v}_readings"))]))
+    periods = means.agg(F.sort_array(F.collect_set("periodo"))).scalar()  # at most one for each month of the calendar
+    rows = t.socio.select("rut_socio", F.explode(periods).alias("periodo")).join(usage, ["rut_socio", "periodo"], "left")
+    rows = join_dimension(rows, means, ["periodo"])
+    for v in versions:
+        used = F.coalesce(f"{v}_use", F.lit(0))
+        rows = rows.withColumn(f"{v}_use", used).withColumn(f"{v}_side", relation_to_mean(F.col(f"{v}_use"), F.col(f"{v}_readings"), F.col(f"{v}_sum")))
+    rows = rows.where((F.col("_issued_use") != F.col("_now_use")) | (F.col("_issued_side") != F.col("_now_side")))
+    for v in versions:
+        rows = band_lookup(rows, f"{v}_use", t.band_set(USAGE_BANDS), ["etiqueta"], f"{v}_bands", prefix=v)
+    return rows.select("rut_socio", F.col("periodo").alias("periodo_consulta"), *[F.col(f"{v}{c}").alias(f"{name}_{when}") for c, name in (
+        ("_use", "consumo"), ("_side", "relacion"), ("etiqueta", "calificacion")) for v, when in zip(
+            versions, ("emitido" if name == "consumo" else "emitida", "actual"))])
+
+
 def boat_class(t: Tables) -> DataFrame:
     """Boat-count class per member from the ``embarcaciones_socio`` bands, with the outcome."""
     boats, _ = _counts(t)
@@ -392,6 +426,11 @@ def member_period_usage_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_period_usage(counted_readings(Tables(spark, data_dir).consumo))
 
 
+def member_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issued member summaries that late or corrected readings have made wrong, over all periods."""
+    return report_corrections(Tables(spark, data_dir))
+
+
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months without a reading between two months with one, per berth: the report counts them as no usage."""
     readings = Tables(spark, data_dir).consumo.where(F.col("numero_amarre").isNotNull() & F.col("periodo").rlike(PERIOD_LABEL_PATTERN))
@@ -511,3 +550,19 @@ SELECT u.rut_socio, u.periodo, u.consumo_total, CASE WHEN count(t.id_tramo) = 1
 FROM ({MEMBER_PERIOD_TOTALS_SQL}) u LEFT JOIN tramo t ON t.tabla = 'consumo_socio' AND u.consumo_total BETWEEN t.minimo AND t.maximo
 GROUP BY u.rut_socio, u.periodo, u.consumo_total
 """
+
+MEMBER_REPORT_CORRECTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT periodo, strptime('01-' || periodo, '%d-%m-%Y') + INTERVAL 1 MONTH + INTERVAL 9 DAY AS corte FROM consumo
+           WHERE regexp_full_match(periodo, '(0[1-9]|1[0-2])-[0-9]{{4}}')),
+c AS (SELECT true AS hoy, * FROM ({COUNTED_READINGS_SQL}) UNION ALL
+      SELECT false, * FROM ({COUNTED_READINGS_SQL.replace("FROM consumo", "FROM consumo JOIN p USING (periodo) WHERE registrado < corte").replace("SELECT *,", "SELECT consumo.*,")})),
+u AS (SELECT hoy, rut_socio, periodo, sum(consumo_agua + consumo_luz) AS uso FROM c GROUP BY ALL),
+m AS (SELECT hoy, periodo, count(consumo_agua + consumo_luz) AS n, coalesce(sum(consumo_agua + consumo_luz), 0) AS s FROM c GROUP BY ALL),
+r AS (SELECT h.hoy, s.rut_socio, p.periodo, coalesce(u.uso, 0) AS uso, coalesce(m.n, 0) AS n, coalesce(m.s, 0) AS s
+      FROM socio s CROSS JOIN p CROSS JOIN (VALUES (true), (false)) h(hoy)
+      LEFT JOIN u ON u.hoy = h.hoy AND u.rut_socio = s.rut_socio AND u.periodo = p.periodo LEFT JOIN m ON m.hoy = h.hoy AND m.periodo = p.periodo),
+g AS (SELECT *, CASE WHEN uso * greatest(n, 1) > s THEN 'Mayor al promedio' WHEN uso * greatest(n, 1) < s THEN 'Menor al promedio' ELSE 'Igual al promedio' END AS lado,
+             (SELECT CASE WHEN count(*) = 1 THEN min(etiqueta) END FROM tramo WHERE tabla = 'consumo_socio' AND uso BETWEEN minimo AND maximo) AS nota FROM r)
+SELECT a.rut_socio, a.periodo, a.uso, b.uso, a.lado, b.lado, a.nota, b.nota
+FROM g a JOIN g b USING (rut_socio, periodo) WHERE NOT a.hoy AND b.hoy AND (a.uso <> b.uso OR a.lado <> b.lado)
+"""

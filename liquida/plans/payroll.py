@@ -21,14 +21,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liquida.functions.expressions import (apply_rate, as_rate, concat_text, money, number_to_text,
+from liquida.functions.expressions import (apply_rate, as_rate, concat_text, following_month_day, money, number_to_text,
                                            parse_period, percent_to_rate, start_of_day, tenure_years)
+from liquida.operators.changes import delete_where
 from liquida.operators.errors import number_errors
 from liquida.operators.joins import join_dimension
-from liquida.operators.lookups import band_lookup, key_lookup, match_code
+from liquida.operators.lookups import band_lookup, key_lookup, match_code, split_strict
 from liquida.operators.sequence import assign_sequence
-from liquida.session import run_dir
-from liquida.sources.sinks import replace_period, write_lines
+from liquida.session import cut_lineage, run_dir
+from liquida.sources.sinks import read_stored, replace_partitions, replace_period, write_lines
 from liquida.sources.tables import Tables
 
 DEFAULT_PERIOD = "062024"
@@ -173,8 +174,7 @@ PAY_DAY = 10
 def sales_on_pay_day(boleta: DataFrame, pay_day: int = PAY_DAY) -> DataFrame:
     """Monthly sales as they were on pay day (``_on_time``) and as they are now: a row for each of the
     two where they differ. A month without receipts on pay day has no row for it."""
-    due = F.date_add(F.add_months(F.trunc("fecha", "month"), 1), pay_day - 1).cast("timestamp_ntz")
-    early = F.coalesce(F.col("registrado") < due, F.lit(False))
+    early = F.coalesce(F.col("registrado") < following_month_day("fecha", pay_day), F.lit(False))
     sums = (unique_receipts(boleta).groupBy("run_empleado", F.year("fecha").alias("anno"), F.month("fecha").alias("mes"))
             .agg(F.count_if(early).alias("_n"), *[money(F.coalesce(F.sum(amount), F.lit(0))).alias(name) for name, amount in (
                 ("_early", F.when(early, F.col("monto_total_boleta"))), ("_all", F.col("monto_total_boleta")))]))
@@ -196,6 +196,24 @@ def back_pay(t: Tables, pay_day: int = PAY_DAY) -> DataFrame:
             .where(~F.col("pagado").eqNullSafe(F.col("debido"))).withColumn("diferencia", money(F.col("debido") - F.col("pagado"))))
 
 
+def run_strict_payrolls(t: Tables, out_dir: str) -> DataFrame:
+    """Pay every month in which each receipt names a known employee; an unknown one stops its month, as the
+    lookup of the employee has no fallback. Returns a row per month with the outcome, the rows paid, the
+    unknown employees and the first of them."""
+    known = key_lookup(monthly_sales(t.boleta), t.empleado, "run_empleado", "run_empleado", {}, "_n_employee")
+    found, unknown = split_strict(cut_lineage(known), "_n_employee")
+    month = ["anno", "mes"]
+    missed = unknown.groupBy(*month).agg(F.count(F.lit(1)).alias("faltas"), F.min("run_empleado").alias("empleado_falta"))
+    stopped = cut_lineage(missed)
+    rows = paid(pay_history(t, join_dimension(found, stopped, month, "left_anti")))
+    replace_partitions(rows, f"{out_dir}/haberes", month)
+    counts = read_stored(t.spark, f"{out_dir}/haberes", rows).groupBy(*month).agg(F.count(F.lit(1)).alias("pagos"))
+    return (t.boleta.select(F.year("fecha").alias("anno"), F.month("fecha").alias("mes")).distinct()
+            .join(stopped, month, "left").join(counts, month, "left")
+            .select(*month, F.when(F.col("faltas") > 0, F.lit("STOPPED")).otherwise(F.lit("COMPLETED")).alias("resultado"),
+                    F.coalesce("pagos", F.lit(0)).alias("pagos"), F.coalesce("faltas", F.lit(0)).alias("faltas"), "empleado_falta"))
+
+
 def report_lines(pay_rows: DataFrame) -> DataFrame:
     """Printable pay lines numbered in ascending employee order."""
     lines = pay_rows.select("run_empleado", concat_text(*PAY_COLUMNS).alias("linea"))
@@ -270,6 +288,11 @@ def payroll_rerun_after_late_receipts(spark: SparkSession, data_dir: str,
             .select(*[F.col(c).cast("int") if c in ("mes", "anno") else F.col(c) for c in PAY_COLUMNS]))
 
 
+def payroll_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of a payroll run that an unknown employee stops, for every month."""
+    return run_strict_payrolls(Tables(spark, data_dir), run_dir(spark, "payroll_strict"))
+
+
 def payroll_back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back pay owed for every month because receipts arrived after its pay day."""
     return back_pay(Tables(spark, data_dir))
@@ -344,7 +367,7 @@ def employee_period_receipts(spark: SparkSession, data_dir: str, run: str | None
 def purge_headcount(empleado: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove employees without a positive base salary; return (remaining rows, head count)."""
     keep = F.coalesce(F.col("sueldo_base") > 0, F.lit(False))
-    remaining = empleado.where(keep)
+    remaining = delete_where(empleado, ~keep)
     counts = empleado.agg(F.count_if(keep).alias("empleados"), F.count_if(~keep).alias("eliminados"))
     return remaining, counts
 
@@ -479,3 +502,15 @@ SELECT row_number() OVER (ORDER BY run_empleado, rutina) AS id_error, rutina, ru
        CASE WHEN n = 0 THEN 'NO_DATA_FOUND' ELSE 'TOO_MANY_ROWS' END AS codigo
 FROM f WHERE n <> 1
 """
+
+PAYROLL_STRICT_SQL = """
+WITH v AS (SELECT run_empleado, year(fecha) AS anno, month(fecha) AS mes, coalesce(sum(monto_total_boleta), 0) AS ventas,
+                  run_empleado IN (SELECT run_empleado FROM empleado) AS conocido
+           FROM (SELECT DISTINCT * FROM boleta) GROUP BY ALL),
+g AS (SELECT anno, mes, count(*) FILTER (NOT conocido) AS faltas, min(run_empleado) FILTER (NOT conocido) AS empleado_falta,
+             count(*) FILTER ((SELECT count(*) FROM tramo WHERE tabla = 'comision_venta' AND ventas BETWEEN minimo AND maximo) = 1) AS pagables
+      FROM v GROUP BY ALL)
+SELECT anno, mes, CASE WHEN faltas > 0 THEN 'STOPPED' ELSE 'COMPLETED' END AS resultado, CASE WHEN faltas > 0 THEN 0 ELSE pagables END AS pagos,
+       faltas, empleado_falta
+FROM g
+"""

@@ -66,23 +66,24 @@ def unique_orders(orden: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- settlement
 
-def _terms(t: Tables, sellers: DataFrame) -> DataFrame:
+def seller_terms(t: Tables, sellers: DataFrame, *keep: str) -> DataFrame:
     """What a seller's settlement rows have in common: name, store, status and commission rate."""
     found = with_store(with_status(sellers, t.catalog("estado_vendedor")), t.catalog("tienda"))
     return found.select("numvendedor", "runvendedor", "nombrevendedor", "tienda", "_n_status", "_n_store",
-                        F.col("_status_name").alias("estado"), commission_rate().alias("_rate"))
+                        F.col("_status_name").alias("estado"), commission_rate().alias("_rate"), *keep)
 
 
-def settle(t: Tables, period: str | None = DEFAULT_PERIOD, terms: DataFrame | None = None) -> DataFrame:
+def settle(t: Tables, period: str | None = DEFAULT_PERIOD, terms: DataFrame | None = None,
+           orders: DataFrame | None = None) -> DataFrame:
     """Settlement rows for ``period`` (``None``: every month), with lookup counts kept as
     ``_n_band``, ``_n_status`` and ``_n_store`` for the error log. ``terms`` of the sellers to settle
-    default to those of all registered sellers with a known status."""
-    orders = t.orden
+    default to those of all registered sellers with a known status, ``orders`` to the stored ones."""
+    orders = t.orden if orders is None else orders
     if period is not None:
         orders = orders.where(parse_period(period, "MMYYYY").contains("fec_orden"))
     orders = unique_orders(orders.select("id_orden", "numvendedor", "fec_orden", "subtotal"))
     if terms is None:
-        terms = _terms(t, t.vendedor).where(F.col("_n_status") >= 1)
+        terms = seller_terms(t, t.vendedor).where(F.col("_n_status") >= 1)
     rows = join_dimension(orders, terms, ["numvendedor"])
     rows = band_lookup(rows, F.coalesce(F.col("subtotal"), F.lit(0)), t.band_set(ALLOWANCE_BANDS),
                        ["valor"], "_n_band")
@@ -103,7 +104,7 @@ def settle_all_sellers(t: Tables, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Settlement rows of every seller, also those registered late or without a known status. A seller
     without orders in the month has one row without an order and with zero amounts."""
     late = t.vendedor_alta.join(t.vendedor.select("numvendedor"), "numvendedor", "left_anti")
-    terms = cut_lineage(_terms(t, t.vendedor.unionByName(late)))
+    terms = cut_lineage(seller_terms(t, t.vendedor.unionByName(late)))
     p = parse_period(period, "MMYYYY")
     active = t.orden.where(p.contains("fec_orden")).select("numvendedor").distinct()
     zero = money(F.lit(0))

@@ -113,3 +113,21 @@ def load_typed(spark: SparkSession, rows: list[tuple], columns: list[str], name:
             value = text.try_cast(field.dataType)
         out.append(value.alias(field.name))
     return raw.select(out)
+
+
+def read_text_rows(spark: SparkSession, path: str, name: str, columns: list[str], sep: str = ";",
+                   date_format: str = "d-M-yyyy") -> DataFrame:
+    """The lines of a text export as typed ``columns`` of table ``name``, with ``linea`` (the original line) and
+    ``fallas`` (the columns whose text does not convert, which are NULL). Empty text is NULL and no fault."""
+    fields = [SCHEMAS[name][c] for c in columns]
+    lines = spark.read.text(path).select(F.col("value").alias("linea"), F.from_csv(
+        "value", ", ".join(f"`{c}` string" for c in columns), {"sep": sep, "nullValue": ""}).alias("t"))
+
+    def value(field: T.StructField) -> F.Column:
+        text = F.col("t")[field.name]
+        if isinstance(field.dataType, T.StringType):
+            return text
+        return F.try_to_date(text, date_format) if isinstance(field.dataType, T.DateType) else text.try_cast(field.dataType)
+
+    failed = F.array(*[F.when(F.col("t")[f.name].isNotNull() & value(f).isNull(), F.lit(f.name)) for f in fields])
+    return lines.select(*[value(f).alias(f.name) for f in fields], "linea", F.filter(failed, lambda c: c.isNotNull()).alias("fallas"))

@@ -22,16 +22,16 @@ def test_key_lookup_counts_matches_and_keeps_single_null_value(spark):
 
 
 def _boat_case(spark):
-    # overlapping bands with a gap, as in the boat-count classes
-    bands = spark.createDataFrame([(Decimal(1), Decimal(3), "A"), (Decimal(3), Decimal(5), "B"),
-                                   (Decimal(8), Decimal(10), "C")], BANDS)
-    df = spark.createDataFrame([(1, 2), (2, 3), (3, 6), (4, None)], "id int, x bigint")
+    # made-up size classes: two of them share 20, and nothing covers 31 to 49
+    bands = spark.createDataFrame([(Decimal(11), Decimal(20), "small"), (Decimal(20), Decimal(30), "large"),
+                                   (Decimal(50), Decimal(70), "huge")], BANDS)
+    df = spark.createDataFrame([(1, 12), (2, 20), (3, 40), (4, None)], "id int, x bigint")
     out = band_lookup(df, "x", bands, ["etiqueta"], "n")
     return {r.id: (r.n, r.etiqueta, r.c) for r in out.select("id", "n", "etiqueta", match_code("n").alias("c")).collect()}
 
 
 def test_band_lookup_overlap_gap_and_null(spark):
-    assert _boat_case(spark) == {1: (1, "A", None), 2: (2, None, "TOO_MANY_ROWS"),
+    assert _boat_case(spark) == {1: (1, "small", None), 2: (2, None, "TOO_MANY_ROWS"),
                                  3: (0, None, "NO_DATA_FOUND"), 4: (0, None, "NO_DATA_FOUND")}
 
 
@@ -49,10 +49,8 @@ def test_wide_bands_in_a_large_table(spark, monkeypatch):
     assert got == {1: (1, "a"), 3: (1, "b"), 4: (1, "c"), 5000: (1, "c"), 10 ** 12: (1, "c"), -1: (0, None)}
 
 
-@pytest.mark.parametrize("usage,expected", [(Decimal("300.5"), 0), (Decimal("1501"), 0), (Decimal("300"), 1)])
-def test_usage_between_bands_matches_nothing(spark, usage, expected):
-    bands = spark.createDataFrame([(Decimal(0), Decimal(300), "NORMAL"), (Decimal(301), Decimal(500), "EXCESO"),
-                                   (Decimal(501), Decimal(800), "SUPER EXCESO"),
-                                   (Decimal(801), Decimal(1500), "SOBRE CONSUMO")], BANDS)
-    df = spark.createDataFrame([(usage,)], "x decimal(18,2)")
-    assert band_lookup(df, "x", bands, ["etiqueta"], "n").first().n == expected
+@pytest.mark.parametrize("weight,matches", [(Decimal("2.25"), 0), (Decimal("9.01"), 0), (Decimal("2.2"), 1), (Decimal("2.3"), 1)])
+def test_a_fraction_between_bands_matches_nothing(spark, weight, matches):
+    bands = spark.createDataFrame([(Decimal("0.5"), Decimal("2.2"), "letter"), (Decimal("2.3"), Decimal(9), "parcel")], BANDS)
+    df = spark.createDataFrame([(weight,)], "x decimal(18,2)")
+    assert band_lookup(df, "x", bands, ["etiqueta"], "n").first().n == matches

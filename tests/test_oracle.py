@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from liquida.plans import closing, credit, errors, ingest, marina, payroll, quality, sales
+from liquida.plans import closing, credit, errors, ingest, late_settlement, marina, marina_load, payroll, quality, sales
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -55,6 +55,10 @@ CASES = [
     (closing.month_close, closing.MONTH_CLOSE_SQL),
     (credit.credit_limit_history, credit.CREDIT_LIMIT_HISTORY_SQL),
     (marina.reading_gaps, marina.READING_GAPS_SQL),
+    (marina.member_report_corrections, marina.MEMBER_REPORT_CORRECTIONS_SQL),
+    (marina_load.marina_load, marina_load.MARINA_LOAD_SQL),
+    (late_settlement.seller_late_settlement, late_settlement.SELLER_LATE_SETTLEMENT_SQL),
+    (payroll.payroll_strict, payroll.PAYROLL_STRICT_SQL),
 ]
 
 # Error logs: compared without message, user and time.
