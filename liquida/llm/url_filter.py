@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liquida.session import cut_lineage
+
 # (verdict, host, path): the rule fits the host and its subdomains where the path starts so.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
@@ -92,11 +94,13 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, key
     parts = parts.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules or RULES)).withColumn(
         "codes", F.when(F.instr("_url", "://") > 0, symbol_codes(F.col("_url"))))
     labelled = parts.where(F.col("fit").isNotNull()).select("codes", (F.col("fit.verdict") == "allow").alias("accepted"))
-    # N ** 3 numbers, whatever the input; as text they become one constant of the plan.
-    table = likelihood_ratios(labelled).agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("run", "ratio"))), lambda x: x["ratio"].cast("string")), ",").alias("t")).first().t
-    table = F.split(F.lit(table), ",").cast("array<double>")
-    means = labelled.groupBy("accepted").agg(F.avg(mean_ratio(F.col("codes"), table)).alias("mean")).collect()
-    score = mean_ratio(F.col("codes"), table) - F.lit(sum(r["mean"] for r in means) / 2) if len(means) == 2 else F.lit(0.0)
+    # N ** 3 numbers, whatever the input, stored as one row. Plans only refer to it: as a constant it would be written into each.
+    ratios = F.transform(F.array_sort(F.collect_list(F.struct("run", "ratio"))), lambda x: x["ratio"])
+    table = cut_lineage(likelihood_ratios(labelled).agg(ratios.alias("ratios"))).scalar()
+    ratio = lambda df: df.withColumn("_table", table).withColumn("ratio", mean_ratio(F.col("codes"), F.col("_table"))).drop("_table")
+    means = ratio(labelled).groupBy("accepted").agg(F.avg("ratio").alias("mean")).collect()
+    score = F.col("ratio") - F.lit(sum(r["mean"] for r in means) / 2) if len(means) == 2 else F.lit(0.0)
+    parts = ratio(parts)
     scored = parts.withColumn("score", F.coalesce(score, F.lit(0.0)))
     verdict = F.coalesce("fit.verdict", F.when(F.col("score") >= 0, "allow").otherwise("block"))
     return scored.select(key, "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"), "score")

@@ -1,6 +1,7 @@
 """URL rules against SQL, the character models against a plain computation."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -55,3 +56,50 @@ def test_similar_urls_follow_the_listed_ones(spark):
     listed = [f"http://good{i}.org/fr/garden/{i}" for i in range(50)] + [f"http://b{i}.example.com/de/casino-win/{i}" for i in range(50)]
     df = spark.createDataFrame(list(enumerate([*listed, "http://x.info/garden/7", "http://y.info/casino-win/7"])), "page_id long, url string")
     assert [r.verdict for r in judge(df).where(F.col("page_id") >= 100).orderBy("page_id").collect()] == ["allow", "block"]
+
+
+def by_counting(urls, rules):
+    """Scores from plain counts: each context's successors smoothed with those of the shorter context."""
+    symbols = "^abcdefghijklmnopqrstuvwxyz0*/.-_?=&$"
+
+    def coded(url):
+        shown = ["0" if c.isascii() and c.isdigit() else c.lower() if c.isascii() else "*" for c in url.split("://", 1)[1]]
+        return ["^", "^", *[c if c in symbols[1:-1] else "*" for c in shown], "$"]
+
+    def verdict(url):
+        host, _, path = url.split("://", 1)[1].partition("/")
+        return next((v for v, h, p in rules if host == h and f"/{path}".startswith(p)), None)
+
+    counts = {"allow": Counter(), "block": Counter()}
+    for url in urls:
+        if verdict(url):
+            text = coded(url)
+            counts[verdict(url)].update(tuple(text[i - k:i + 1]) for i in range(2, len(text)) for k in range(3))
+
+    def chance(seen, run):
+        if not run:
+            return 1 / len(symbols)
+        after = [n for other, n in seen.items() if len(other) == len(run) and other[:-1] == run[:-1]]
+        shorter = chance(seen, run[1:])
+        return (seen[run] + len(after) * shorter) / (sum(after) + len(after)) if after else shorter
+
+    def ratio(url):
+        text = coded(url)
+        logs = [math.log(chance(counts["allow"], tuple(text[i - 2:i + 1])) / chance(counts["block"], tuple(text[i - 2:i + 1]))) for i in range(2, len(text))]
+        return sum(logs) / len(logs)
+
+    means = [[ratio(u) for u in urls if verdict(u) == v] for v in ("allow", "block")]
+    threshold = sum(sum(m) / len(m) for m in means) / 2
+    return {i: ratio(u) - threshold for i, u in enumerate(urls)}
+
+
+def test_scores_and_threshold_equal_plain_counts(spark):
+    draw = random.Random(5)
+    words = ["news", "Garden", "cheap", "pills", "é", "42", "a-b", "q=1&r", "$^"]
+    urls = [f"http://{draw.choice(['good.test', 'bad.test', 'other.test'])}/{'/'.join(draw.choices(words, k=draw.randint(0, 4)))}" for _ in range(120)]
+    rules = [("allow", "good.test", "/"), ("block", "bad.test", "/")]
+    got = judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    expected = by_counting(urls, rules)
+    assert all(abs(r.score - expected[r.page_id]) < 1e-9 for r in got) and len(got) == len(urls)
+    judged = [(r.verdict, r.score >= 0) for r in got if r.rule is None]
+    assert judged and set(judged) <= {("allow", True), ("block", False)}
