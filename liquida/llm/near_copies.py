@@ -7,8 +7,9 @@ holds a bitmap of all shingles below it and the range of their sets' sizes, and
 further only if the shingles that both may hold could suffice for a link. Only documents that pass
 this test, on small bitmaps, are compared by their sets.
 
-Groups of copies don't grow into pairs. Equal sets are one member, documents that are already
-connected aren't compared again, and a block too large for a task is split into a grid.
+Groups of copies don't grow into pairs. Equal sets are one member. Each document first meets those of its
+largest block, which connects most copies; then only blocks whose documents are still apart are searched, for
+links between what is apart. A block too large for a task is split into a grid.
 """
 
 from __future__ import annotations
@@ -179,8 +180,8 @@ class SignatureTree:
             stack += [(level - 1, a[i:i + at_once], b[i:i + at_once]) for i in range(0, len(a), at_once)]
 
 
-def may_link(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets may link to another one, by their bitmaps."""
+def may_link(bitmaps: list[bytes], sizes: np.ndarray, percent: int, group: np.ndarray | None = None) -> np.ndarray:
+    """Which sets may link to another one, of another ``group`` if given, by their bitmaps."""
     found = np.zeros(len(sizes), bool)
     width = np.array([*map(len, bitmaps)])
     for narrow in np.unique(width):  # linked sets differ too little in size for more than the next width
@@ -188,7 +189,9 @@ def may_link(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarra
         rows = rows[np.argsort(sizes[rows], kind="stable")]
         if len(rows) > 1:
             for a, b in SignatureTree([bitmaps[i] for i in rows], sizes[rows]).candidates(percent):
-                found[rows[a]] = found[rows[b]] = True
+                a, b = rows[a], rows[b]
+                apart = slice(None) if group is None else group[a] != group[b]
+                found[a[apart]] = found[b[apart]] = True
     return found
 
 
@@ -240,21 +243,23 @@ def _by_cell(rows: DataFrame, work, schema: str) -> DataFrame:
 
 
 def _possible(members: DataFrame, bitmaps: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """The members of blocks that may link to another one there."""
+    """The members of blocks that may link there to one of another component."""
 
-    def work(block, n, ids, sizes, bits) -> pa.RecordBatch:
-        rows = np.flatnonzero(may_link(bits, np.array(sizes), percent))
-        return pa.RecordBatch.from_arrays([pa.array([c[i] for i in rows], pa.int64()) for c in (block, n, ids)], ["block", "n", "id"])
+    def work(block, n, ids, group, sizes, bits) -> pa.RecordBatch:
+        group = np.array(group)
+        rows = np.flatnonzero(may_link(bits, np.array(sizes), percent, group)) if (group != group[0]).any() else []
+        return pa.RecordBatch.from_arrays([pa.array([c[i] for i in rows], pa.int64()) for c in (block, n, ids, group.tolist())], names)
 
-    rows = _cells(members, block_sets).join(bitmaps, "id").select("cell", "block", "n", "id", "size", "bits")
-    return _by_cell(rows, work, "block long, n long, id long").distinct()
+    names = ["block", "n", "id", "component_id"]
+    rows = _cells(members, block_sets).join(bitmaps, "id").select("cell", *names, "size", "bits")
+    return _by_cell(rows, work, "block long, n long, id long, component_id long").distinct()
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """Links found in blocks. ``members``: ``block``, ``n``, ``id`` and the ``component_id`` known so far."""
 
     def work(ids, group, shingles) -> pa.RecordBatch:
-        pairs = links_within([np.frombuffer(s, np.uint32) for s in shingles], np.array(group), percent)
+        pairs = links_within([np.frombuffer(s, np.uint64) for s in shingles], np.array(group), percent)
         pairs = np.array(ids)[np.array(pairs, np.int64).reshape(-1, 2)]
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -272,21 +277,35 @@ def connect_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     # Documents with equal sets are one member of the search, under their smallest id.
     equal = described.where("size > 0").groupBy("digest").agg(F.min("id").alias("component_id"), F.count("*").alias("n")).where("n > 1")
     copies = cut_lineage(join_dimension(described.select("id", "digest"), equal.select("digest", "component_id"), ["digest"]).where("id <> component_id").select("id", "component_id"))
-    blocks = _shared_first(join_dimension(described.select("id", "own", "first"), copies.select("id"), ["id"], "left_anti"))
-    shared = cut_lineage(_possible(cut_lineage(blocks), described.select("id", "size", "bits"), percent, block_sets))
-    sets = cut_lineage(_sets(documents, shared.select("id").distinct(), key, text, words, common))
-    # First each document in its largest block only, which connects most copies; then all blocks still apart.
-    alone = shared.groupBy("id").agg(F.max(F.struct("n", "block")).alias("b")).select("b.block", "b.n", "id", F.col("id").alias("component_id"))
-    links = cut_lineage(_links(alone, sets, percent, block_sets))
-    near = connect(links)
-    members = join_dimension(shared, near, ["id"], "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    apart = cut_lineage(members).groupBy("block").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).where("a <> b").select("block")
-    links = cut_lineage(links.union(_links(members.join(apart, "block"), sets, percent, block_sets)))
-    near = connect(links.union(copies))
+    blocks = cut_lineage(_shared_first(join_dimension(described.select("id", "own", "first"), copies.select("id"), ["id"], "left_anti")))
+
+    def search(members: DataFrame) -> DataFrame:
+        """Links between members of one block that aren't connected yet."""
+        possible = _put_together(cut_lineage(_possible(members, described.select("id", "size", "bits"), percent, block_sets)), block_sets)
+        sets = _sets(documents, possible.select("id").distinct(), key, text, words, common)
+        return cut_lineage(_links(possible, sets, percent, block_sets))
+
+    links = search(blocks.groupBy("id").agg(F.max(F.struct("n", "block")).alias("b")).select("b.block", "b.n", "id", F.col("id").alias("component_id")))
+    members = cut_lineage(join_dimension(blocks, connect(links), ["id"], "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    apart = members.groupBy("block").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).where("a <> b").select("block")
+    near = connect(links.union(search(members.join(apart, "block"))).union(copies))
     return (join_dimension(described.select("id", "size"), near, ["id"], "left")
             .select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
 
+def _put_together(members: DataFrame, block_sets: int) -> DataFrame:
+    """Blocks that share documents as one block where a task can hold it, so that each document's set is sent once
+    and not once for each of its blocks. Larger ones stay as they are."""
+    ties = members.join(members.groupBy("block").agg(F.min("id").alias("b")), "block").select(F.col("id").alias("a"), "b")
+    whole = connect(ties).withColumnRenamed("component_id", "whole")
+    members = cut_lineage(join_dimension(members, whole, ["id"], "left").withColumn("whole", F.coalesce("whole", "id")))
+    sizes = members.select("whole", "id").distinct().groupBy("whole").agg(F.count("*").alias("documents"))
+    members = join_dimension(members, sizes, ["whole"])
+    held = F.col("documents") <= block_sets
+    return cut_lineage(members.select(F.when(held, F.col("whole")).otherwise(F.col("block")).alias("block"),
+                                      F.when(held, F.col("documents")).otherwise(F.col("n")).alias("n"), "id", "component_id").distinct())
+
+
 def _shared_first(described: DataFrame) -> DataFrame:
     """``block``, ``n`` and ``id``: documents that share one of their first shingles, each group of documents once."""
     rows = (described.select("id", "own", F.posexplode("first").alias("place", "shingle"))
@@ -297,12 +316,12 @@ def _shared_first(described: DataFrame) -> DataFrame:
 
 
 def _sets(documents: DataFrame, ids: DataFrame, key: str, text: str, words: int, common) -> DataFrame:
-    """The shingle sets of some documents, as sorted 32-bit hashes in bytes: ``id`` and ``shingles``."""
+    """The shingle sets of some documents, as sorted 64-bit hashes in bytes: ``id`` and ``shingles``."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SET_BYTES):
-            sets = [np.unique(s.astype(np.uint32)).tobytes() for s in ordered_sets(batch.column("text"), words, shared.value)]
+            sets = [s.tobytes() for s in ordered_sets(batch.column("text"), words, shared.value)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     rows = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
