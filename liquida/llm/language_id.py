@@ -2,7 +2,8 @@
 
 A word may be cut into pieces in many ways. Its probability in a language is the sum over all of
 them, which a forward pass over the word gives without listing them. The piece probabilities are
-fitted by expectation maximisation on the words of a bounded sample of labelled documents.
+fitted by expectation maximisation on all words of a bounded sample of labelled documents: tasks
+work out the expected counts of their words, and only their sums by piece reach the driver.
 
 Only letters count: texts are lower-cased and cut into runs of letters, and each distinct run of a
 slice is scored once for all languages.
@@ -11,26 +12,31 @@ slice is scored once for all languages.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from liquida.llm.batches import slices, split_words
+from liquida.session import cut_lineage
 
-# Labelled documents per language, and words of each language, that a model is fitted on at most.
+# Labelled documents per language that a model is fitted on, about.
 SAMPLE_DOCUMENTS = 2000
-SAMPLE_WORDS = 20_000
 FITTING_ROUNDS = 4
+# Distinct words that one task fits.
+FITTED_WORDS = 20_000
 # Bytes of text that are scored at once.
 SCORED_BYTES = 4 << 20
-# Longer runs of letters are scored in parts of this length.
-LONGEST_RUN = 32
+# Characters of words of one length that are worked on at once.
+HELD_CHARACTERS = 1 << 15
+# The sums over a word are scaled after so many characters, so that they stay within a double's range.
+SCALED_CHARACTERS = 24
 # Probability of a letter that the vocabulary lacks, and of a piece never seen in a language.
 RARE = 1e-7
 UNDETERMINED = "und"
@@ -48,8 +54,7 @@ def read_vocabulary(name: str = "piece_bpe_32k.model", folder: str | None = None
 def letter_runs(texts: pa.Array) -> pa.Array:
     """The texts as lower-case runs of letters, each with the mark of a word's start, between spaces."""
     letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL]+", " ")
-    parts = pc.replace_substring_regex(letters, rf"(\pL{{{LONGEST_RUN}}})", r"\1 ")
-    return pc.replace_substring_regex(parts, r"(\pL+)", START + r"\1")
+    return pc.replace_substring_regex(letters, r"(\pL+)", START + r"\1")
 
 
 def _hashes(codes: np.ndarray) -> np.ndarray:
@@ -76,62 +81,79 @@ class PieceModel:
     longest: int
 
     @classmethod
-    def fit(cls, words: dict[str, dict[str, int]], vocabulary: list[str], rounds: int = FITTING_ROUNDS) -> PieceModel:
-        """From the word counts of each language."""
-        languages = sorted(words)
+    def unfitted(cls, languages: list[str], vocabulary: list[str]) -> PieceModel:
+        """All pieces equally likely in every language."""
         by_length: dict[int, list[str]] = {}
         for piece in vocabulary:
             by_length.setdefault(len(piece), []).append(piece)
-        hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *(_hashes(_codes("".join(p), n)) for n, p in by_length.items())]))
-        model = cls(languages, hashes, np.full((len(hashes) + 1, len(languages)), 1 / max(1, len(hashes))), max(by_length, default=1))
-        model.chances[-1] = RARE
-        seen = sorted({w for counts in words.values() for w in counts})
-        counts = np.array([[words[x].get(w, 0) for x in languages] for w in seen], float)
-        for _ in range(rounds if seen else 0):
-            expected = np.zeros_like(model.chances)
-            for rows, codes in _grouped(seen):
-                model._expect(codes, counts[rows], expected)
-            expected[-1] = 0
-            model.chances = np.maximum(expected / np.maximum(expected.sum(axis=0), 1), RARE)
-        return model
+        hashes = np.unique(np.concatenate([_hashes(_codes("".join(p), n)) for n, p in by_length.items()]))
+        chances = np.full((len(hashes) + 1, len(languages)), 1 / len(hashes))
+        chances[-1] = RARE
+        return cls(languages, hashes, chances, max(by_length))
+
+    def fitted(self, expected: np.ndarray) -> PieceModel:
+        """The model under which pieces are as frequent as ``expected``."""
+        expected = np.append(expected[:-1], np.zeros((1, len(self.languages))), axis=0)
+        return replace(self, chances=np.maximum(expected / np.maximum(expected.sum(axis=0), 1), RARE))
 
     def _lattice(self, codes: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
         """The piece between each two places of the words; single characters always count as one."""
         found = {}
-        for start in range(codes.shape[1]):
-            value = np.zeros(len(codes), np.uint64)
-            for stop in range(start + 1, min(start + self.longest, codes.shape[1]) + 1):
-                value = _longer(value, codes[:, stop - 1])
-                at = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
-                there = self.hashes[at] == value
-                if stop == start + 1 or there.any():
-                    found[start, stop] = np.where(there, at, len(self.hashes) if stop == start + 1 else -1).astype(np.int32)
+        columns = np.ascontiguousarray(codes.T)
+        value = np.zeros(columns.shape, np.uint64)
+        for width in range(1, min(self.longest, len(columns)) + 1):
+            value = _longer(value[:len(columns) - width + 1], columns[width - 1:])
+            at = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
+            there = self.hashes[at] == value
+            piece = np.where(there, at, len(self.hashes) if width == 1 else -1).astype(np.int32)
+            for start in np.flatnonzero(there.any(axis=1) | (width == 1)).tolist():
+                found[start, start + width] = piece[start]
         return found
 
-    def _sums(self, codes: np.ndarray, lattice: dict, ends: bool) -> np.ndarray:
-        """By place: the summed probability of all ways to reach it from the start, or from it to the end."""
-        length = codes.shape[1]
-        total = np.zeros((length + 1, len(codes), len(self.languages)))
-        total[length if ends else 0] = 1
+    def _sums(self, lattice: dict, total: np.ndarray, ends: bool = False) -> np.ndarray:
+        """By place: the summed probability of all ways to reach it from the start, or from it to the end.
+
+        ``total`` holds what is known before, and is filled."""
         for (start, stop), piece in sorted(lattice.items(), reverse=ends):
             there = np.flatnonzero(piece >= 0)
             before, after = (stop, start) if ends else (start, stop)
             total[after, there] += self.chances[piece[there]] * total[before, there]
         return total
 
-    def _expect(self, codes: np.ndarray, counts: np.ndarray, expected: np.ndarray) -> None:
-        lattice = self._lattice(codes)
-        before, after = self._sums(codes, lattice, False), self._sums(codes, lattice, True)
-        weight = counts / np.maximum(after[0], 1e-300)
-        for (start, stop), piece in lattice.items():
-            there = piece >= 0
-            np.add.at(expected, piece[there], (before[start] * self.chances[piece] * after[stop] * weight)[there])
+    def expect(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in words that occur ``counts`` times in each language.
+
+        Words of more than ``SCALED_CHARACTERS`` count as several, each with its share of the characters."""
+        parts = [[w[i:i + SCALED_CHARACTERS] for i in range(0, len(w), SCALED_CHARACTERS)] for w in words]
+        counts = np.repeat(counts, [len(p) for p in parts], axis=0)
+        expected = np.zeros_like(self.chances)
+        for rows, codes in _grouped([p for word in parts for p in word]):
+            lattice = self._lattice(codes)
+            before, after = np.zeros((2, codes.shape[1] + 1, len(codes), len(self.languages)))
+            before[0], after[-1] = 1, 1
+            self._sums(lattice, before)
+            weight = counts[rows] / self._sums(lattice, after, ends=True)[0]
+            for (start, stop), piece in lattice.items():
+                there = piece >= 0
+                np.add.at(expected, piece[there], (before[start] * self.chances[piece] * after[stop] * weight)[there])
+        return expected
 
     def score(self, words: list[str]) -> np.ndarray:
-        """Each word's log-probability in every language."""
+        """Each word's log-probability in every language, whatever its length."""
         out = np.zeros((len(words), len(self.languages)))
         for rows, codes in _grouped(words):
-            out[rows] = np.log(np.maximum(self._sums(codes, self._lattice(codes), False)[-1], 1e-300))
+            # The sums at the places that pieces from here on can start at; they go on from part to part.
+            known = np.ones((1, len(codes), len(self.languages)))
+            for first in range(0, codes.shape[1], SCALED_CHARACTERS):
+                part = codes[:, first:first + SCALED_CHARACTERS + self.longest]
+                total = np.zeros((part.shape[1] + 1, len(codes), len(self.languages)))
+                total[:len(known)] = known
+                begun = {at: piece for at, piece in self._lattice(part).items() if at[0] < SCALED_CHARACTERS}
+                known = self._sums(begun, total)[min(SCALED_CHARACTERS, codes.shape[1] - first):]
+                most = known.max(axis=0)
+                known = known / most
+                out[rows] += np.log(most)
+            out[rows] += np.log(known[0])
         return out
 
 
@@ -139,11 +161,12 @@ def _codes(text: str, width: int) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, width)
 
 
-def _grouped(words: list[str], most: int = 20_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grouped(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and character codes of words of one length at a time."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.unique(lengths[lengths > 0]):
         places = np.flatnonzero(lengths == length)
+        most = max(1, HELD_CHARACTERS // int(length))
         for start in range(0, len(places), most):
             rows = places[start:start + most]
             yield rows, _codes("".join([words[i] for i in rows]), int(length))
@@ -167,20 +190,48 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", k
             of, word = np.divmod(pairs, max(1, len(words.distinct)))
             yield pa.RecordBatch.from_arrays([languages.dictionary.take(pa.array(of)), words.distinct.take(pa.array(word)), pa.array(n)], ["lang", "word", "n"])
 
-    totals = chosen.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    words = {x: {r.word: r.n for r in totals.where(F.col("lang") == x).orderBy(F.desc("n"), "word").limit(SAMPLE_WORDS).collect()} for x in sizes}
-    return PieceModel.fit(words, vocabulary or read_vocabulary())
-
-
-def identify(documents: DataFrame, model: PieceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``lang_pred`` and ``score`` for every row: the likeliest language of the whole text and its
-    share of the probability of all. Null texts and those without a letter give ``und`` and 0."""
+    model = PieceModel.unfitted(sorted(sizes), vocabulary or read_vocabulary())
+    if not sizes:
+        return model
+    in_each = F.array(*[F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)) for x in model.languages])
+    words = cut_lineage(chosen.mapInArrow(count, "lang string, word string, n long").groupBy("word").agg(in_each.alias("counts")))
+    words = cut_lineage(words.repartition(words.count() // FITTED_WORDS + 1))
+    for _ in range(FITTING_ROUNDS):
+        model = model.fitted(_expected(words, model))
+    return model
+
+
+def _expected(words: DataFrame, model: PieceModel) -> np.ndarray:
+    """How often each piece of the model is expected in all ``words``, by language."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(shared.value.chances)
+        for batch in batches:
+            counts = batch.column("counts").flatten().to_numpy().reshape(batch.num_rows, -1)
+            total += shared.value.expect(batch.column("word").to_pylist(), counts)
+        piece, language = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(language), pa.array(total[piece, language])], ["piece", "language", "n"])
+
+    # At most one row for each piece and language, as the model itself has.
+    sums = words.mapInArrow(expect, "piece long, language long, n double").groupBy("piece", "language").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros_like(model.chances)
+    total[sums["piece"].to_numpy(), sums["language"].to_numpy()] = sums["n"].to_numpy()
+    shared.unpersist()
+    return total
+
+
+def identify(documents: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), text: str = "text",
+             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``keep`` of every row, with the likeliest language of the whole text and its share of the
+    probability of all, under ``names``. Null texts and those without a letter give ``und`` and 0; of equally
+    likely languages the first by name counts."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    key_type = documents.schema[key].dataType.simpleString()
+    schema = T.StructType([*[documents.schema[c] for c in keep], T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        names = np.array([*model.languages, UNDETERMINED], object)
+        languages = np.array([*model.languages, UNDETERMINED], object)
         for batch in slices(batches, text, SCORED_BYTES):
             words = split_words(letter_runs(batch.column(text)))
             scores = model.score(words.distinct.to_pylist())
@@ -194,9 +245,9 @@ def identify(documents: DataFrame, model: PieceModel, key: str = "doc_id", text:
             if model.languages:
                 best = np.where(none, len(model.languages), total.argmax(axis=1))
                 share = np.where(none, 0, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1))
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(names[best], pa.string()), pa.array(share)], [key, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(languages[best], pa.string()), pa.array(share)], schema.fieldNames())
 
-    return documents.select(key, text).mapInArrow(predict, f"{key} {key_type}, lang_pred string, score double")
+    return documents.select(*dict.fromkeys([*keep, text])).mapInArrow(predict, schema)
 
 
 def held_out(key: str = "doc_id"):

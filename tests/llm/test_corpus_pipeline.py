@@ -37,6 +37,14 @@ def test_documents_without_labels(spark, documents):
         assert sorted(r.text for r in stage(spark, same, "").collect()) == sorted([texts[0], texts[1], texts[5]])
 
 
+def test_missing_labels_are_predicted(spark, documents):
+    texts = ["the cat and the dog", "der hund und die katze", "the dog and the cat", "die katze und der hund", "123 !?"]
+    docs = documents(texts, ["en", "de", None, None, None]).selectExpr("*", "'x' AS lang_pred", "1 AS score")
+    rows = dict(STAGES)["language_id"](spark, docs, "").collect()
+    assert {r.text: r.lang for r in rows} == dict(zip(texts[:4], ["en", "de", "en", "de"], strict=True))
+    assert {(r.lang_pred, r.score) for r in rows} == {("x", 1)}
+
+
 def test_repeated_rows_and_missing_ids(spark, documents):
     # Made-up texts, long enough to count as repeated passages if a copy stayed.
     text = lambda name: " ".join(f"{name}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
