@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Documents without a letter go, then exact copies, then near copies, then long
+Documents without a letter go and the others get a language, then go exact copies, then near copies, then long
 passages that repeat across documents; what is left is tokenised and packed. Every stage is stored
 before the next one reads it.
 """
@@ -25,14 +25,14 @@ def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFr
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without a letter go.
-
-    Where no document is labelled no language is known, and texts with letters stay undetermined. A key of
-    the id and whether there are letters tells rows of one id apart, and equals itself where the id is null."""
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.withColumn("_row", F.struct("doc_id", letters.alias("letters")))
-    undetermined = identify(rows, fit_languages(docs), key="_row").where(F.col("lang_pred") == UNDETERMINED)
-    return without(rows, undetermined.where(~F.col("_row.letters")), "_row").select(docs.columns)
+    """Documents with a language; where ``lang`` is null, it becomes the predicted one. Those without a letter go.
+
+    Where no document is labelled no language is known, and texts with letters stay without one."""
+    names = ("_predicted", "_share")
+    told = identify(docs, fit_languages(docs), docs.columns, names=names)
+    predicted = F.nullif(F.col(names[0]), F.lit(UNDETERMINED))
+    return (told.where(predicted.isNotNull() | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns))
 
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
