@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +28,12 @@ from liquida.session import cut_lineage
 
 LENGTH = 400
 # Bytes of text that are hashed at once, and stretches that are sorted at once, about.
-HASHED_BYTES = 1 << 20
-SORTED_STRETCHES = 20_000
+HASHED_BYTES = 1 << 18
+SORTED_STRETCHES = 5_000
 # Distinct stretches of one anchor that are compared in one task at most; passages of more are counted.
 ANCHOR_STRETCHES = 1_000
+# Equal stretches that are matched by a shuffle on them at most; more are found where they are stored.
+EQUAL_STRETCHES = 10_000
 # Places in texts that are sent to all tasks at most; more are joined by document.
 SENT_PLACES = 500_000
 
@@ -185,8 +187,7 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     # One row per distinct stretch; those that occur once are still to be compared with the others of their anchor.
     distinct = cut_lineage(found.groupBy("piece", "whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "anchor", "count")).alias("one")))
     anchors = distinct.groupBy("piece").agg(F.count("*").alias("stretches"), F.min("n").alias("least"), F.max("n").alias("most")).where("stretches > 1 OR most > 1")
-    equal = (found.join(distinct.where("n > 1").select("piece", "whole"), ["piece", "whole"])
-             .select("id", "start", F.col("count").alias("starts")))
+    equal = _equal_stretches(found, distinct.where("n > 1").select("piece", "whole", "n")).select("id", "start", F.col("count").alias("starts"))
     anchors = cut_lineage(anchors.where("stretches > 1 AND least = 1").select("piece", "stretches"))
     many = anchors.where(F.col("stretches") > ANCHOR_STRETCHES).select("piece")
 
@@ -226,6 +227,19 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     return equal.union(shared).groupBy("id").agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
 
 
+def _equal_stretches(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose stretch is in ``repeated``, where ``n`` is the number of such rows.
+
+    Stretches that very many rows share are few, and are taken out before the others are shuffled."""
+    keys, often = ["piece", "whole"], F.col("n") > EQUAL_STRETCHES
+    frequent = cut_lineage(repeated.where(often).select(keys))
+    rare = repeated.where(~often).select(keys)
+    if frequent.isEmpty():
+        return found.join(rare, keys)
+    return (join_dimension(found, frequent, keys, "left_semi")
+            .unionByName(join_dimension(found, frequent, keys, "left_anti").join(rare, keys).select(found.columns)))
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows that end where ``column``, by which the rows are sorted, changes."""
     held: list[pa.RecordBatch] = []
@@ -245,18 +259,27 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int) ->
         yield pa.Table.from_batches(held)
 
 
+def _row_id(documents: DataFrame, key: str, text: str) -> Column:
+    """What tells the texts of ``documents`` apart: their ids, or hashes of id and text if an id is null or repeated.
+
+    Rows equal in both share it, which is right: all their passages occur more than once."""
+    unique = documents.groupBy(key).agg(F.count("*").alias("n")).where(F.col(key).isNull() | (F.col("n") > 1)).isEmpty()
+    return F.col(key).cast("bigint") if unique else F.xxhash64(key, text)
+
+
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
                    whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Strings are judged on the input, overlaps count, and no string crosses documents. Returns all
     columns, ``text`` replaced by the remaining bytes (binary), with ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (removed runs) added; columns of these names are replaced. Null texts count as empty
-    and ids should be unique integers. With ``whole_characters``, a character that loses a byte goes as
-    a whole, so that the rest stays valid text."""
-    runs = cut_lineage(repeated_passages(documents, key, text, length)).withColumnRenamed("id", "_id").withColumnRenamed("runs", "_runs")
+    ``n_spans`` (removed runs) added; columns of these names are replaced. Null texts count as empty.
+    Ids are integers; every row counts as a document of its own, also where its id is null or repeated.
+    With ``whole_characters``, a character that loses a byte goes as a whole, so that the rest stays
+    valid text."""
     added = ["n_bytes", "n_removed", "n_spans"]
-    rows = documents.drop(*added).withColumn("_id", F.col(key).cast("bigint"))
+    rows = documents.drop(*added).withColumn("_id", _row_id(documents, key, text))
+    runs = cut_lineage(repeated_passages(rows, "_id", text, length)).withColumnRenamed("id", "_id").withColumnRenamed("runs", "_runs")
     joined = _with_places(rows, runs, "_runs", "left").select(*[c for c in documents.columns if c not in added], "_runs")
     schema = T.StructType([*[T.StructField(f.name, T.BinaryType()) if f.name == text else f for f in joined.schema if f.name != "_runs"],
                            *[T.StructField(c, T.LongType()) for c in added]])

@@ -55,6 +55,25 @@ def test_anchors_with_many_stretches(documents, monkeypatch):
     assert min(sizes) > 5 and max(sizes) > 20
 
 
+def test_stretches_with_many_copies(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "EQUAL_STRETCHES", 3)
+    rng = random.Random(5)
+    line = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    texts = [line(50)] * 9 + [line(60)] * 2 + [line(40) for _ in range(9)]
+    assert found(remove_repeats(documents(texts), length=20)) == brute_force(texts, 20)
+
+
+def test_repeated_and_missing_ids(spark, documents):
+    rng = random.Random(9)
+    line = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = line(30)
+    # Made-up rows: one id with several texts, equal rows, and no id at all.
+    rows = [(1, line(80) + shared), (1, line(9)), (1, shared), (2, twice := line(70)), (2, twice), (None, line(50)), (None, line(20) + shared), (None, None), (3, line(60))]
+    df = spark.createDataFrame([(i, t, "en", "made-up", place) for place, (i, t) in enumerate(rows)], documents([]).schema)
+    result = {r.n_chars: (bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(df, length=20).collect()}
+    assert result == brute_force([t for _, t in rows], 20)
+
+
 def test_stored_documents(spark, sf001):
     df = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id")
     texts = [r.text for r in df.collect()]
