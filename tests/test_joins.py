@@ -30,3 +30,14 @@ def test_salted_join_equals_plain_join(spark, monkeypatch, how):
 def test_queries_on_the_salted_path(spark, sf001, monkeypatch, query, sql):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert_same_rows(query(spark, sf001).collect(), duckdb_rows(sf001, sql))
+
+
+def test_large_dimension_is_not_broadcast(spark, monkeypatch):
+    # Spark itself would broadcast this small table: its files say that it is small
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 49)
+    joined = join_dimension(fact, dim, ["k"], "left_semi")
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert joined.count() == 50
