@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liquida.operators.dedup import first_per_key, repeat_rows, row_copies
+from liquida.operators.joins import by_sorting
 
 
 def _failed_names(tests: dict[str, Column]) -> Column:
@@ -59,7 +60,7 @@ def mark_winners(rows: DataFrame, winners: DataFrame, keys: list[str], flag: str
     NULL keys included). ``winners`` holds at most one row per key."""
     w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns], F.lit(True).alias("_w_found"))
     on = [rows[k].eqNullSafe(w[f"_w_{k}"]) for k in keys]
-    joined = rows.join(w, on, "left")
+    joined = rows.join(by_sorting(w), on, "left")
     same = F.coalesce(joined["_w_found"], F.lit(False))
     for c in winners.columns:
         same = same & joined[c].eqNullSafe(joined[f"_w_{c}"])
@@ -75,7 +76,7 @@ def insert_or_reject(rows: DataFrame, keys: list[str], order: list[str],
     Rows are reduced to distinct rows with copy counts before anything is compared, so a
     key or row repeated many times costs one aggregate row, never a task of its own."""
     cols = rows.columns
-    stored = None if target is None else target.select(*keys).distinct()
+    stored = None if target is None else by_sorting(target.select(*keys).distinct())
     fresh = rows if stored is None else rows.join(stored, keys, "left_anti")
     winners = first_per_key(fresh, keys, order)
     marked = mark_winners(row_copies(fresh, "_copies"), winners, keys, "_won")

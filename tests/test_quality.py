@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from liquida.operators.quality import check_max_length, check_not_null, check_primary_key, insert_or_reject
 
 SCHEMA = "k bigint, p string, t int, v bigint"
@@ -36,3 +38,14 @@ def test_primary_key_check_prefers_null_key(spark):
     df = spark.createDataFrame([(1, "x"), (1, "x"), (None, "y"), (2, "z")], "k bigint, p string")
     got = {(r.k, r.p): (r.filas, r.motivo) for r in check_primary_key(df, ["k", "p"]).collect()}
     assert got == {(1, "x"): (2, "DUPLICATE"), (None, "y"): (1, "NULL_KEY")}
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_winners_are_not_broadcast(spark, stored):
+    # there are about as many winners as rows, so they are never small where the rows are many
+    rows = spark.createDataFrame([(k % 7, k) for k in range(20)], "k bigint, v bigint")
+    accepted, rejected = insert_or_reject(rows, ["k"], ["v"], rows.where("k = 3") if stored else None)
+    for part in accepted, rejected:
+        plan = part._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert (accepted.count(), rejected.count()) == ((6, 14) if stored else (7, 13))
