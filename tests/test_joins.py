@@ -7,6 +7,7 @@ import pytest
 from liquida.operators import joins
 from liquida.operators.joins import join_dimension
 from liquida.plans import ingest, payroll, sales
+from liquida.sources.tables import Tables
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -41,3 +42,9 @@ def test_large_dimension_is_not_broadcast(spark, monkeypatch):
     plan = joined._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert joined.count() == 50
+
+
+def test_readings_load_broadcasts_no_large_table(spark, sf001, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    kept, _ = ingest.ingest_readings(Tables(spark, sf001))
+    assert "Broadcast" not in kept._jdf.queryExecution().sparkPlan().toString()
