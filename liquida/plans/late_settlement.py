@@ -44,7 +44,8 @@ def settle_late(t: Tables, tables: CommittedTables) -> DataFrame:
     of sellers that are still unknown are kept in quarantine."""
     late_sellers = t.vendedor_alta.join(t.vendedor.select("numvendedor"), "numvendedor", "left_anti").withColumn("motivo", F.lit("LATE_SELLER"))
     sellers = t.vendedor.withColumn("motivo", F.lit("LATE_ORDER")).unionByName(late_sellers)
-    missed = join_dimension(t.orden, tables.read("seller_settlement", SETTLED).select("id_orden"), ["id_orden"], "left_anti")
+    settled = tables.read("seller_settlement", SETTLED).select("id_orden")
+    missed = join_dimension(t.orden, settled, ["id_orden"], "left_anti", salts=1)  # an order has few rows, so none is hot
     unknown = join_dimension(sales.unique_orders(missed), sellers.select("numvendedor"), ["numvendedor"], "left_anti")
     terms = cut_lineage(sales.seller_terms(t, sellers, "motivo").where("_n_status >= 1"))
     return _store(tables, sales.settle(t, None, terms, missed), f"late {tables.listed()[0]}", unknown)

@@ -1,5 +1,6 @@
 """The late run completes stored settlements once."""
 
+from liquida.operators import joins
 from liquida.plans import late_settlement, sales
 from liquida.session import cut_lineage
 from liquida.sources.commits import CommittedTables
@@ -24,3 +25,14 @@ def test_a_second_late_run_finds_nothing(spark, odd, scratch):
     assert_same_rows(stored.select(columns).collect(), whole.select(columns).collect())
     unknown = spark.read.parquet(*[f"{scratch}/{folder}" for name, _, folder in tables.listed()[1] if name == "ordenes_sin_vendedor"])
     assert unknown.count() == t.orden.join(every, "numvendedor", "left_anti").select("id_orden").distinct().count()
+
+
+def test_stored_orders_are_neither_broadcast_nor_repeated(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    joined = []
+    monkeypatch.setattr(late_settlement, "join_dimension", lambda *a, **k: joined.append(joins.join_dimension(*a, **k)) or joined[-1])
+    t, tables = Tables(spark, odd), CommittedTables(spark, scratch)
+    late_settlement.settle_on_time(t, tables)
+    assert not late_settlement.settle_late(t, tables).isEmpty()
+    plan = joined[0]._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "explode([0,1" not in plan
