@@ -24,7 +24,7 @@ from liquida.functions.expressions import (PERIOD_LABEL_PATTERN, concat_text, fo
                                            tenure_years)
 from liquida.operators.dedup import latest_per_key
 from liquida.operators.errors import number_errors
-from liquida.operators.joins import join_dimension
+from liquida.operators.joins import by_sorting, join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY, band_lookup, match_code, strict_value
 from liquida.operators.quality import insert_or_reject
 from liquida.operators.runs import missing_stretches
@@ -143,7 +143,8 @@ def member_summary_all_periods(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> Dat
                .join(boats, "rut_socio", "left")
                .join(berths, "rut_socio", "left")
                .withColumn("periodo_consulta", F.explode(periods)))
-    summary = join_dimension(members.join(usage, ["rut_socio", "periodo_consulta"], "left"),
+    # Every member in every period: many rows of a table that looks small.
+    summary = join_dimension(by_sorting(members).join(usage, ["rut_socio", "periodo_consulta"], "left"),
                              means, ["periodo_consulta"], "left")
     used = F.coalesce(F.col("total_consumo_agua_luz"), F.lit(0)).cast("bigint")
     return summary.select(

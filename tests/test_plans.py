@@ -3,6 +3,8 @@ query runs row-at-a-time Python."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from liquida.plans import credit, ingest, marina, payroll, quality, sales
@@ -35,3 +37,9 @@ def test_kind_of_change_is_pushed_to_the_scan(spark, sf001):
 def test_no_python_evaluation(spark, sf001, rows):
     text = plan(rows(Tables(spark, sf001)))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_members_by_period_are_not_broadcast(spark, sf001):
+    # with usage required, Spark may pick either side of the join to broadcast
+    used = marina.member_summary_all_periods(Tables(spark, sf001)).where("total_consumo_agua_luz > 0")
+    assert re.search(r"SortMergeJoin \[rut_socio#\d+, periodo", plan(used))
