@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liquida.llm.batches import bound_batches
 from liquida.llm.digest_index import deduplicate, new_index, text_digest
 from liquida.llm.language_id import UNDETERMINED, fit_languages, identify
 from liquida.llm.near_copies import connect_near_copies
@@ -28,6 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents with a language; where ``lang`` is null, it becomes the predicted one. Those without a letter go.
 
     Where no document is labelled no language is known, and texts with letters stay without one."""
+    bound_batches(spark)
     names = ("_predicted", "_share")
     told = identify(docs, fit_languages(docs), docs.columns, names=names)
     predicted = F.nullif(F.col(names[0]), F.lit(UNDETERMINED))
@@ -60,17 +62,20 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    bound_batches(spark)
     return without(docs, connect_near_copies(docs).where(F.col("component_id") != F.col("doc_id")))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that occur more than once."""
+    bound_batches(spark)
     kept = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("text").cast("string"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their places in training sequences."""
+    bound_batches(spark)
     return pack(token_pieces(docs))
 
 

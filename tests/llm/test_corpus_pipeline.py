@@ -1,6 +1,9 @@
 """The stages one after another on stored documents."""
 
-from corpus_pipeline import STAGES, run
+import pyarrow as pa
+
+from corpus_pipeline import STAGES, repeated_passages, run
+from liquida.llm.batches import BATCH_BYTES, BATCH_SETTING
 from liquida.session import cut_lineage
 
 
@@ -60,3 +63,11 @@ def test_repeated_rows_and_missing_ids(spark, documents):
             assert docs.count() == (10 if name == "language_id" else 5)
     assert kept[a] == 1 and kept[b] == 2 and kept[c] >= 1 << 62
     assert {r.doc_id for r in docs.collect()} == set(kept.values())
+
+
+def test_texts_reach_python_in_small_batches(spark, documents):
+    spark.conf.unset(BATCH_SETTING)
+    repeated_passages(spark, documents([]), "")
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('a', 10000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches), "n long").collect()
+    assert sum(r.n for r in sizes) >= 30_000_000 and max(r.n for r in sizes) < 2 * BATCH_BYTES
