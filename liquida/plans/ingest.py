@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from liquida.functions.expressions import PERIOD_LABEL_PATTERN
 from liquida.operators.dedup import latest_per_key, repeat_rows, row_copies
 from liquida.operators.errors import number_errors
-from liquida.operators.joins import join_dimension
+from liquida.operators.joins import by_sorting, join_dimension
 from liquida.operators.lookups import DUPLICATE_KEY
 from liquida.operators.quality import insert_or_reject, mark_winners
 from liquida.session import cut_lineage, run_dir
@@ -29,36 +29,63 @@ def _known(keys: DataFrame, column: str, flag: str) -> DataFrame:
     return keys.select(column).where(F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
+def _mark_unknown(rows: DataFrame, known: DataFrame, column: str, flag: str) -> DataFrame:
+    """``rows`` with boolean ``flag``: whether ``column`` is NULL or no value of it in ``known``.
+
+    Every value is looked up once, however many rows have it, and rows meet only the values not found."""
+    used = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    missing = cut_lineage(used.join(by_sorting(known.select(column)), [column], "left_anti"))
+    absent = F.col(column).isNull()
+    if missing.isEmpty():
+        return rows.withColumn(flag, absent)
+    marked = join_dimension(rows, missing.withColumn("_missing", F.lit(True)), [column], "left")
+    return marked.select(*rows.columns, (absent | F.col("_missing").isNotNull()).alias(flag))
+
+
 def reading_checks(t: Tables) -> DataFrame:
     """Raw readings with ``motivo``: the first failing check, NULL when the row passes."""
     consumo = t.consumo
-    checked = join_dimension(consumo, _known(t.amarre, "numero_amarre", "_berth"), ["numero_amarre"], "left")
-    checked = join_dimension(checked, _known(t.socio, "rut_socio", "_member"), ["rut_socio"], "left")
+    checked = _mark_unknown(consumo, t.amarre, "numero_amarre", "_no_berth")
+    checked = _mark_unknown(checked, t.socio, "rut_socio", "_no_member")
     reason = (F.when(F.col("consumo_agua").isNull() | F.col("consumo_luz").isNull(), F.lit("NULL_VALUE"))
               .when(~F.coalesce(F.col("periodo").rlike(PERIOD_LABEL_PATTERN), F.lit(False)), F.lit("BAD_PERIOD"))
-              .when(F.col("_berth").isNull(), F.lit("UNKNOWN_BERTH"))
-              .when(F.col("_member").isNull(), F.lit("UNKNOWN_MEMBER")))
+              .when(F.col("_no_berth"), F.lit("UNKNOWN_BERTH"))
+              .when(F.col("_no_member"), F.lit("UNKNOWN_MEMBER")))
     return checked.select(*consumo.columns, reason.alias("motivo"))
 
 
+def _passing(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("motivo").isNull()).drop("motivo")
+
+
+def kept_readings(checked: DataFrame) -> DataFrame:
+    """The latest passing row of every key."""
+    return latest_per_key(_passing(checked), READING_KEY, READING_ORDER)
+
+
+def rejected_readings(checked: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every checked row that is not in ``kept``, with the reason."""
+    marked = mark_winners(row_copies(_passing(checked), "_copies"), kept, READING_KEY, "_kept")
+    extra = marked.withColumn("_times", F.col("_copies") - F.when(F.col("_kept"), 1).otherwise(0))
+    superseded = repeat_rows(extra, "_times").select(
+        *kept.columns, F.when(F.col("_kept"), F.lit("DUPLICATE")).otherwise(F.lit("SUPERSEDED")).alias("motivo"))
+    return checked.where(F.col("motivo").isNotNull()).unionByName(superseded)
+
+
 def ingest_readings(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(kept readings, one per key: the latest passing row; every other raw row with a reason)."""
     checked = reading_checks(t)
-    cols = [c for c in checked.columns if c != "motivo"]
-    passing = checked.where(F.col("motivo").isNull()).select(*cols)
-    kept = latest_per_key(passing, READING_KEY, READING_ORDER)
-    marked = mark_winners(row_copies(passing, "_copies"), kept, READING_KEY, "_kept")
-    extra = marked.withColumn("_times", F.col("_copies") - F.when(F.col("_kept"), 1).otherwise(0))
-    superseded = repeat_rows(extra, "_times").select(
-        *cols, F.when(F.col("_kept"), F.lit("DUPLICATE")).otherwise(F.lit("SUPERSEDED")).alias("motivo"))
-    rejects = checked.where(F.col("motivo").isNotNull()).unionByName(superseded)
-    return kept, rejects
+    kept = kept_readings(checked)
+    return kept, rejected_readings(checked, kept)
 
 
 def store_readings(t: Tables, out_dir: str) -> None:
     """Store kept readings by period and the quarantine by period, replacing all that was stored."""
-    kept, rejects = ingest_readings(t)
-    replace_partitions(kept, f"{out_dir}/consumo", ["periodo"])
+    checked = reading_checks(t)
+    replace_partitions(kept_readings(checked), f"{out_dir}/consumo", ["periodo"])
+    # Read back, so that the rows to keep are chosen once.
+    kept = read_stored(t.spark, f"{out_dir}/consumo", t.consumo).select(t.consumo.columns)
+    rejects = rejected_readings(checked, kept)
     replace_partitions(rejects.withColumn("periodo_carga", F.coalesce("periodo", F.lit("sin_periodo"))),
                          f"{out_dir}/consumo_rechazos", ["periodo_carga"])
 

@@ -7,7 +7,7 @@ import pytest
 from liquida.operators import joins
 from liquida.operators.joins import join_dimension
 from liquida.plans import ingest, payroll, sales
-from liquida.sources.tables import Tables
+from liquida.sources.tables import SCHEMAS, Tables
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -48,3 +48,20 @@ def test_readings_load_broadcasts_no_large_table(spark, sf001, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     kept, _ = ingest.ingest_readings(Tables(spark, sf001))
     assert "Broadcast" not in kept._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_readings_meet_only_the_keys_not_found(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    row = lambda berth, member, water=1, period="01-2024": (berth, member, period, water, 1, None)
+    readings = [row(1, "m1"), row(1, "m9"), row(9, "m1"), row(None, "m1"), row(2, None), row(9, "m9"), row(9, "m9", None), row(2, "m2", 1, "13-2024")]
+
+    class Loaded:
+        consumo = spark.createDataFrame(readings, SCHEMAS["consumo"])
+        amarre = spark.range(1, 9).withColumnRenamed("id", "numero_amarre")
+        socio = spark.range(1, 9).selectExpr("concat('m', id) AS rut_socio")
+
+    checked = ingest.reading_checks(Loaded)
+    assert "SortMergeJoin" not in checked._jdf.queryExecution().sparkPlan().toString()
+    found = sorted(((r.numero_amarre, r.rut_socio, r.motivo) for r in checked.collect()), key=str)
+    assert found == sorted([(1, "m1", None), (1, "m9", "UNKNOWN_MEMBER"), (9, "m1", "UNKNOWN_BERTH"), (None, "m1", "UNKNOWN_BERTH"), (2, None, "UNKNOWN_MEMBER"),
+                            (9, "m9", "UNKNOWN_BERTH"), (9, "m9", "NULL_VALUE"), (2, "m2", "BAD_PERIOD")], key=str)
