@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from liquida.llm import repeats
-from liquida.llm.repeats import remove_repeats
+from liquida.llm.batches import BATCH_BYTES, BATCH_SETTING
+from liquida.llm.repeats import document_repeats, remove_repeats, repeated_passages
 
 
 def brute_force(texts, length):
@@ -84,3 +85,20 @@ def test_stored_documents(spark, sf001):
 def test_empty_table(documents):
     assert remove_repeats(documents([])).columns == ["doc_id", "text", "lang", "source", "n_chars", "n_bytes", "n_removed", "n_spans"]
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_a_copied_text_is_one_run(documents):
+    rng = random.Random(3)
+    line = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    copied = line(900)
+    texts = [copied, copied, line(50) + copied[:300] + line(50) + copied[300:], line(90)]
+    runs = {r.id: [tuple(x) for x in r.runs] for r in repeated_passages(documents(texts), length=20).collect()}
+    # The third text is cut in two, and no string across the cut occurs again in it.
+    assert set(runs) == {0, 1, 2} and runs[0] == runs[1] == [(0, 881)] and len(runs[2]) == 2
+
+
+def test_texts_reach_python_in_small_batches(spark, documents, tmp_path):
+    documents(["some words"]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.conf.unset(BATCH_SETTING)
+    assert document_repeats(spark, str(tmp_path)).count() == 1
+    assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
