@@ -19,6 +19,9 @@ from liquida.llm.repeats import remove_repeats
 from liquida.operators.joins import join_dimension
 from liquida.session import cut_lineage
 
+# Bytes of a passage that goes if it occurs more than once: some 40 words of prose, so that one of over 50 is not missed.
+PASSAGE_BYTES = 240
+
 
 def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` but for those whose ``key`` is in ``rejected``."""
@@ -69,7 +72,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that occur more than once."""
     bound_batches(spark)
-    kept = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("text").cast("string"))
+    kept = remove_repeats(docs, length=PASSAGE_BYTES, whole_characters=True).withColumn("text", F.col("text").cast("string"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

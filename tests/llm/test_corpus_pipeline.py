@@ -71,3 +71,12 @@ def test_texts_reach_python_in_small_batches(spark, documents):
     texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('a', 10000) AS text")
     sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches), "n long").collect()
     assert sum(r.n for r in sizes) >= 30_000_000 and max(r.n for r in sizes) < 2 * BATCH_BYTES
+
+
+def test_repeated_passages_of_over_fifty_words_go(spark, documents):
+    # Made-up words of four letters, of which each text has its own, and two texts share 52.
+    words = lambda first, n: "".join(f"{first}{chr(97 + i // 26)}{chr(97 + i % 26)}x " for i in range(n))
+    shared = words("s", 52)
+    docs = documents([words("a", 60) + "!" + shared + "?" + words("b", 60), words("c", 60) + "." + shared, words("d", 60)])
+    kept = {r.doc_id: r.text for r in repeated_passages(spark, docs, "").collect()}
+    assert kept == {0: words("a", 60) + "!?" + words("b", 60), 1: words("c", 60) + ".", 2: words("d", 60)}
