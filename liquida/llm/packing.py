@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liquida.llm.batches import slices, split_words
-from liquida.llm.word_bpe import read_tokenizer, word_bpe
+from liquida.llm.word_bpe import WordBpe, read_tokenizer, word_bpe
 from liquida.session import cut_lineage
 
 CAPACITY = 4096
 END_OF_TEXT = 1
+# Bytes of text that are tokenised at once.
+TOKENISED_BYTES = 1 << 20
 # Room that a sequence may leave and still be let go before the last round.
 NEARLY_FULL = 8
 # Items that one task packs in a round, about.
@@ -40,26 +42,30 @@ def token_pieces(documents: DataFrame, key: str = "doc_id", text: str = "text",
     key_type = documents.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = word_bpe(shared.value)
-        for batch in slices(batches, text):
-            words = split_words(batch.column(text))
-            ids = bpe.encode(words.distinct).take(words.codes)
-            ends = np.append(0, np.cumsum(ids.lengths))[words.offsets].tolist()
-            close, flat = np.array([end], "<u4").tobytes(), memoryview(ids.flat.astype("<u4")).cast("B")
-            rows = []
-            for row, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                for piece, start in enumerate(range(a, b + 1, capacity)):
-                    stop = min(start + capacity, b)
-                    crc, last = zlib.crc32(flat[4 * start:4 * stop]), start + capacity > b
-                    rows.append((row, piece, start - a, stop - start + last, zlib.crc32(close, crc) if last else crc))
-            row, *values = (pa.array(x) for x in zip(*rows, strict=True))
-            yield pa.RecordBatch.from_arrays([batch.column(key).take(row), values[0].cast(pa.int32()), *values[1:]],
-                                             [key, "piece", "start", "length", "ids_crc32"])
+        return cut_texts(batches, word_bpe(shared.value), key, text, capacity, end)
 
     return documents.select(key, text).mapInArrow(
         cut, f"{key} {key_type}, piece int, start long, length long, ids_crc32 long")
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], bpe: WordBpe, key: str, text: str, capacity: int, end: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of all texts of ``batches``, as ``token_pieces`` returns them."""
+    for batch in slices(batches, text, TOKENISED_BYTES):
+        words = split_words(batch.column(text))
+        ids = bpe.encode(words.distinct).take(words.codes)
+        ends = np.append(0, np.cumsum(ids.lengths))[words.offsets].tolist()
+        close, flat = np.array([end], "<u4").tobytes(), memoryview(ids.flat.astype("<u4")).cast("B")
+        rows = []
+        for row, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+            for piece, start in enumerate(range(a, b + 1, capacity)):
+                stop = min(start + capacity, b)
+                crc, last = zlib.crc32(flat[4 * start:4 * stop]), start + capacity > b
+                rows.append((row, piece, start - a, stop - start + last, zlib.crc32(close, crc) if last else crc))
+        row, *values = (pa.array(x) for x in zip(*rows, strict=True))
+        yield pa.RecordBatch.from_arrays([batch.column(key).take(row), values[0].cast(pa.int32()), *values[1:]],
+                                         [key, "piece", "start", "length", "ids_crc32"])
+
+
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     """Indices of the items in each bin: largest item first, each into the fullest bin with room for it."""
     bins: list[list[int]] = []

@@ -35,7 +35,7 @@ from liquida.llm.batches import slices, split_words
 LEXICON_WORDS = 50_000
 FREQUENT = 4
 # Words remembered by a worker process at most.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 # Longer words are left to the tokenizers library, whose merging is linear in their length.
 LONG_WORD = 64
 # Words with later characters are left to it too, as their classes and composition depend on the

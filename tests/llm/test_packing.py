@@ -1,15 +1,17 @@
 """Pieces against a document-by-document computation; sequences against the rules of packing."""
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from liquida.llm.packing import best_fit, pack, token_pieces
-from liquida.llm.word_bpe import read_tokenizer
+from liquida.llm.packing import best_fit, cut_texts, pack, token_pieces
+from liquida.llm.word_bpe import WordBpe, read_tokenizer
 
 
 def test_pieces(documents):
@@ -24,6 +26,23 @@ def test_pieces(documents):
     assert sorted(map(tuple, token_pieces(documents(texts), capacity=8).collect())) == want
 
 
+def test_memory_does_not_grow_with_the_batch():
+    texts = [" ".join(f"w{(row * 300 + i) % 5000:x}" for i in range(1000)) for row in range(1000)]  # made-up words
+    bpe = WordBpe(read_tokenizer())
+
+    def peak(count):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(count)), pa.array(texts[:count])], ["doc_id", "text"])
+        bpe.seen, bpe.seen_words = bpe.seen.none(), bpe.seen_words.slice(0, 0)
+        tracemalloc.start()
+        try:
+            assert sum(b.num_rows for b in cut_texts(iter([batch]), bpe, "doc_id", "text", 1 << 20, 1)) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(1000) < 1.5 * peak(200)
+
+
 def sequences(rows, capacity):
     """The lengths in each sequence, after checking that its pieces leave no gap and fit."""
     held = defaultdict(list)
