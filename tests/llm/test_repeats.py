@@ -56,6 +56,17 @@ def test_anchors_with_many_stretches(documents, monkeypatch):
     assert min(sizes) > 5 and max(sizes) > 20
 
 
+def test_runs_join_up_without_python(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "ANCHOR_STRETCHES", 5)
+    rng = random.Random(11)
+    line = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    licence = line(60)
+    runs = repeated_passages(documents([line(30) + licence + line(30) for _ in range(40)]), length=20)
+    assert sorted(r.id for r in runs.collect() if any(x.start <= 30 and x.start + x.starts >= 71 for x in r.runs)) == list(range(40))
+    # Python only cuts stretches from texts and compares them: starting it for every small partition takes long.
+    assert runs._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+
+
 def test_stretches_with_many_copies(documents, monkeypatch):
     monkeypatch.setattr(repeats, "EQUAL_STRETCHES", 3)
     rng = random.Random(5)
